@@ -15,6 +15,7 @@ from ondine.operators import airings as A
 from ondine.operators import index as I
 from ondine.operators import schedule as P
 from ondine.operators import transitions as TR
+from ondine.plans.reference_queries import AIRINGS_CTE
 from ondine.sources import tables as T
 
 
@@ -131,3 +132,104 @@ def next_content_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def schedule_adherence(spark: SparkSession, root: str) -> DataFrame:
     return P.schedule_adherence(airings(spark, root), T.read_schedule(spark, root))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+AIRINGS_SQL = "WITH " + AIRINGS_CTE + """
+SELECT station_id, step_id, start_time, end_time, content_type, title, show_title, themes,
+       has_podcast, artists, album, is_local_station, duration_s, first_seen, last_seen,
+       sightings
+FROM airings"""
+
+AIRING_METRICS_SQL = "WITH " + AIRINGS_CTE + """
+SELECT station_id, count(*) AS airings, count(*) FILTER (WHERE content_type = 'show') AS shows,
+       avg(duration_s) AS avg_duration_s
+FROM airings GROUP BY 1"""
+
+MUSIC_TALK_SQL = "WITH " + AIRINGS_CTE + """
+SELECT station_id,
+  count(*) FILTER (WHERE content_type = 'music') AS music,
+  count(*) FILTER (WHERE content_type = 'show') AS talk,
+  count(*) FILTER (WHERE content_type = 'blank') AS blank,
+  COALESCE(sum(duration_s) FILTER (WHERE content_type = 'music'), 0) AS music_s,
+  COALESCE(sum(duration_s) FILTER (WHERE content_type = 'show'), 0) AS talk_s,
+  COALESCE(sum(duration_s) FILTER (WHERE content_type = 'blank'), 0) AS blank_s,
+  CASE WHEN count(*) FILTER (WHERE content_type = 'show') = 0 THEN NULL
+       ELSE count(*) FILTER (WHERE content_type = 'music')
+            / count(*) FILTER (WHERE content_type = 'show') END AS count_ratio,
+  CASE WHEN COALESCE(sum(duration_s) FILTER (WHERE content_type = 'show'), 0) = 0 THEN NULL
+       ELSE COALESCE(sum(duration_s) FILTER (WHERE content_type = 'music'), 0)
+            / sum(duration_s) FILTER (WHERE content_type = 'show') END AS airtime_ratio
+FROM airings GROUP BY 1"""
+
+CONTENT_MIX_SQL = "WITH " + AIRINGS_CTE + """,
+c AS (SELECT station_id, content_type, count(*) AS airings, grouping(station_id, content_type) AS g
+      FROM airings GROUP BY CUBE (station_id, content_type))
+SELECT station_id, content_type, airings,
+  CASE g WHEN 0 THEN airings / max(CASE WHEN g = 1 THEN airings END)
+                               OVER (PARTITION BY station_id, g IN (0, 1))
+         WHEN 3 THEN 1.0
+         ELSE airings / max(CASE WHEN g = 3 THEN airings END) OVER () END AS share
+FROM c"""
+
+PODCAST_RATES_SQL = "WITH " + AIRINGS_CTE + """
+SELECT station_id, count(*) AS shows, count(*) FILTER (WHERE has_podcast) AS with_podcast,
+       count(*) FILTER (WHERE has_podcast) / count(*) AS podcast_rate,
+       avg(podcast_duration) FILTER (WHERE has_podcast) AS avg_episode_s
+FROM airings WHERE content_type = 'show' GROUP BY 1"""
+
+HOURLY_ARTISTS_SQL = "WITH " + AIRINGS_CTE + """,
+m AS (SELECT * FROM airings WHERE content_type = 'music' AND start_time IS NOT NULL)
+SELECT station_id, date_trunc('hour', start_time) AS hour_start, count(*) AS plays,
+       (SELECT count(DISTINCT a) FROM (SELECT unnest(flatten(list(artists))) AS a)) AS distinct_artists
+FROM m GROUP BY 1, 2"""
+
+TOP_TRACKS_SQL = "WITH " + AIRINGS_CTE + """,
+t AS (SELECT station_id, track_id, count(*) AS plays FROM airings
+      WHERE content_type = 'music' AND track_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY station_id ORDER BY plays DESC, track_id)
+                     AS INTEGER) AS rank FROM t)
+SELECT station_id, track_id, plays, rank FROM r WHERE rank <= 5"""
+
+THEME_PAIRS_SQL = "WITH " + AIRINGS_CTE + """,
+d AS (SELECT row_number() OVER () AS aid, list_distinct(themes) AS ts FROM airings),
+e AS (SELECT aid, unnest(ts) AS t FROM d)
+SELECT a.t AS theme_a, b.t AS theme_b, count(*) AS airings
+FROM e a JOIN e b ON a.aid = b.aid AND a.t < b.t GROUP BY 1, 2"""
+
+THEME_PREFIXES_SQL = "WITH " + AIRINGS_CTE + """,
+d AS (SELECT row_number() OVER () AS aid, list_distinct(themes) AS ts FROM airings),
+e AS (SELECT aid, unnest(ts) AS t FROM d),
+p AS (SELECT DISTINCT aid, array_to_string(string_split(t, '/')[1:i], '/') AS prefix, i AS depth
+      FROM e, LATERAL (SELECT unnest(range(1, len(string_split(t, '/')) + 1)) AS i))
+SELECT prefix, CAST(depth AS INTEGER) AS depth, count(*) AS airings FROM p GROUP BY 1, 2"""
+
+THEME_DAILY_CHANGE_SQL = "WITH " + AIRINGS_CTE + """,
+d AS (SELECT row_number() OVER () AS aid, CAST(timezone('UTC', start_time) AS DATE) AS day,
+             list_distinct(themes) AS ts FROM airings WHERE start_time IS NOT NULL),
+n AS (SELECT t AS theme, day, count(*) AS airings
+      FROM (SELECT aid, day, unnest(ts) AS t FROM d) GROUP BY 1, 2)
+SELECT a.theme, a.day, a.airings, COALESCE(b.airings, 0) AS prev_airings,
+       a.airings - COALESCE(b.airings, 0) AS change
+FROM n a LEFT JOIN n b ON a.theme = b.theme AND b.day = a.day - INTERVAL 1 DAY"""
+
+PLAN_VS_AIRED_SQL = "WITH " + AIRINGS_CTE + """
+SELECT s.station_id, s.step_id, to_timestamp(s.start) AS planned_start,
+       to_timestamp(s."end") AS planned_end, a.start_time, a.end_time,
+       epoch(a.start_time)::BIGINT - s.start AS start_delay_s,
+       epoch(a.end_time)::BIGINT - s."end" AS overrun_s
+FROM schedule s JOIN airings a ON s.station_id = a.station_id AND s.step_id = a.step_id
+WHERE s.step_id IS NOT NULL AND s.step_id <> ''"""
+
+TRANSITION_COUNTS_SQL = "WITH " + AIRINGS_CTE + """,
+o AS (SELECT station_id, content_type AS from_type,
+             lead(content_type) OVER (PARTITION BY station_id
+                                      ORDER BY start_time, step_id NULLS LAST) AS to_type,
+             lead(start_time) OVER (PARTITION BY station_id
+                                    ORDER BY start_time, step_id NULLS LAST) AS nxt
+      FROM airings WHERE start_time IS NOT NULL),
+c AS (SELECT station_id, from_type, to_type, count(*) AS transitions FROM o
+      WHERE nxt IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY station_id, from_type) AS probability
+FROM c"""

@@ -9,6 +9,7 @@ from ondine.operators import collect as CO
 from ondine.operators import messages as M
 from ondine.operators import monitoring as MO
 from ondine.operators import schedule as P
+from ondine.plans.reference_queries import OBSERVATIONS_CTE, TRIAGED_CTE
 from ondine.sources import tables as T
 
 
@@ -76,3 +77,65 @@ def lookback_grid(spark: SparkSession, root: str, lookback_s: int = 3600) -> Dat
     polls = (CO.distinct_responses(T.read_responses(spark, root))
              .filter(F.col("http_status") == 200).select("station_id", "polled_at"))
     return P.lookback_grid(polls, T.read_schedule(spark, root), lookback_s)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+TRIAGE_SQL = "WITH " + TRIAGED_CTE + """
+SELECT station_id, polled_at, cycle_id, http_status, status, counted_request,
+       CAST(CASE WHEN status = 'ok' THEN json_array_length(grid) ELSE 0 END AS INTEGER) AS n_steps
+FROM triaged"""
+
+OBSERVATIONS_SQL = "WITH " + OBSERVATIONS_CTE + """
+SELECT cycle_id, station_id, snapshot_time, step_pos, step_id,
+       array_to_string([CASE WHEN i = 1 OR NOT regexp_matches(substring(nm, i - 1, 1), '^\\p{L}$')
+                             THEN upper(substring(nm, i, 1)) ELSE lower(substring(nm, i, 1)) END
+                        FOR i IN range(1, length(nm) + 1)], '') AS station_name,
+       broadcast_start, broadcast_end, content_type,
+       is_local_station, lat, lon, episode_title, description, show_id, show_title,
+       track_title, album, artists, blank_title, themes, has_podcast, is_current
+FROM (SELECT *, replace(station_id, '_', ' ') AS nm FROM observations)"""
+
+DOCUMENTS_PER_STATION_SQL = "WITH " + OBSERVATIONS_CTE + """
+SELECT station_id, count(*) AS documents FROM observations GROUP BY ROLLUP (station_id)"""
+
+THEME_TAGGING_SQL = "WITH " + OBSERVATIONS_CTE + """
+SELECT count(*) AS documents, count(*) FILTER (WHERE len(themes) > 0) AS with_themes,
+       sum(len(themes)) AS associations,
+       (SELECT count(DISTINCT t) FROM (SELECT unnest(themes) AS t FROM observations)) AS distinct_themes
+FROM observations"""
+
+CYCLE_COUNTERS_SQL = "WITH " + OBSERVATIONS_CTE + """,
+per_cycle AS (SELECT cycle_id, count(*) AS stations_polled,
+                     count(*) FILTER (WHERE counted_request) AS requests
+              FROM triaged GROUP BY 1),
+produced AS (SELECT cycle_id, count(DISTINCT station_id) AS stations_with_docs,
+                    count(*) AS documents FROM observations GROUP BY 1)
+SELECT p.cycle_id, stations_polled, COALESCE(stations_with_docs, 0) AS stations_with_docs,
+       COALESCE(documents, 0) AS documents, requests,
+       sum(requests) OVER (ORDER BY p.cycle_id) AS running_requests
+FROM per_cycle p LEFT JOIN produced USING (cycle_id)"""
+
+LOOKBACK_PAIRS_SQL = """
+WITH polls AS (SELECT DISTINCT station_id, polled_at, CAST(floor(epoch(polled_at)) AS BIGINT) AS t
+               FROM responses WHERE http_status = 200)
+SELECT p.station_id, p.polled_at, s.start, s."end", s.step_id
+FROM polls p JOIN schedule s
+  ON p.station_id = s.station_id AND s.start <= p.t AND s."end" >= p.t - 3600"""
+
+OFFLINE_STATIONS_SQL = "WITH " + TRIAGED_CTE + """,
+ok AS (SELECT * FROM triaged WHERE status = 'ok'),
+as_of_t AS (SELECT max(polled_at) AS t FROM responses)
+SELECT s.station_id, count(ok.polled_at) AS ok_responses, max(ok.polled_at) AS last_ok,
+       count(ok.polled_at) FILTER (WHERE ok.polled_at > (SELECT t FROM as_of_t) - INTERVAL 1 HOUR
+                                   AND ok.polled_at <= (SELECT t FROM as_of_t)) = 0 AS offline
+FROM (SELECT DISTINCT station_id FROM stations) s LEFT JOIN ok USING (station_id)
+GROUP BY 1"""
+
+GAPS_SQL = "WITH " + TRIAGED_CTE + """,
+ok AS (SELECT station_id, polled_at,
+              lead(polled_at) OVER (PARTITION BY station_id ORDER BY polled_at) AS nxt
+       FROM triaged WHERE status = 'ok')
+SELECT station_id, polled_at AS gap_start, nxt AS gap_end,
+       (epoch_us(nxt) - epoch_us(polled_at)) / 1e6 AS gap_s
+FROM ok WHERE (epoch_us(nxt) - epoch_us(polled_at)) / 1e6 > 600"""

@@ -11,6 +11,7 @@ from ondine.operators import index as I
 from ondine.operators import monitoring as MO
 from ondine.operators import search as SE
 from ondine.plans.airings import airings, documents
+from ondine.plans.reference_queries import DECODED_RECORDS_CTE, DOCUMENTS_CTE
 from ondine.sources import tables as T
 
 
@@ -128,3 +129,120 @@ def retain_days(spark: SparkSession, root: str, as_of=None, days: int = 7) -> Da
 
 def index_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return D.index_daily_counts(history(spark, root))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+COUNT_DOCUMENTS_SQL = "SELECT count(*) AS documents FROM snapshot_history"
+
+TOP_BRANDS_SQL = """
+SELECT station_brand AS term, count(*) AS doc_count FROM snapshot_history
+WHERE station_brand IS NOT NULL GROUP BY 1 ORDER BY doc_count DESC, term LIMIT 10"""
+
+DOCUMENTS_WITH_LOCATION_SQL = """
+SELECT 'location' AS field, count(location) AS documents FROM snapshot_history"""
+
+INDEX_OVERVIEW_SQL = """
+WITH ct AS (SELECT 'content_type' AS facet, content_type AS term, count(*) AS doc_count
+            FROM snapshot_history WHERE content_type IS NOT NULL GROUP BY 2
+            ORDER BY doc_count DESC, term LIMIT 10),
+     br AS (SELECT 'station_brand' AS facet, station_brand AS term, count(*) AS doc_count
+            FROM snapshot_history WHERE station_brand IS NOT NULL GROUP BY 2
+            ORDER BY doc_count DESC, term LIMIT 10)
+SELECT * FROM ct UNION ALL SELECT * FROM br
+UNION ALL SELECT 'location', NULL, count(location) FROM snapshot_history"""
+
+RECENT_DOCUMENTS_SQL = """
+SELECT doc_id, event_time, station_id, content_type, station_brand FROM snapshot_history
+WHERE event_time >= (SELECT max(event_time) FROM snapshot_history) - INTERVAL 5 MINUTE"""
+
+BRAND_DOCUMENTS_SQL = """
+SELECT doc_id, station_id, station_brand, event_time FROM snapshot_history
+WHERE station_brand = 'Lumen Région'"""
+
+LATEST_DOCUMENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, event_time, station_id
+FROM snapshot_history ORDER BY event_time DESC, doc_id LIMIT 5"""
+
+RETAINED_DAYS_SQL = """
+SELECT doc_id, snapshot_date, station_id, snapshot_time FROM snapshot_history
+WHERE snapshot_date > (SELECT max(snapshot_date) FROM snapshot_history) - INTERVAL 7 DAY"""
+
+INDEX_DAILY_COUNTS_SQL = """
+SELECT snapshot_date, station_brand, count(*) AS documents,
+       count(DISTINCT station_id) AS stations,
+       count(*) FILTER (WHERE content_type = 'show') AS shows,
+       count(*) FILTER (WHERE content_type = 'music') AS music,
+       count(*) FILTER (WHERE content_type = 'blank') AS blanks,
+       count(location) AS with_location
+FROM snapshot_history GROUP BY 1, 2"""
+
+ENRICHED_RECORDS_SQL = "WITH " + DOCUMENTS_CTE + """
+SELECT "partition", "offset", doc_id, station_id, step_id, content_type, event_time,
+       snapshot_date, start_time, end_time, is_currently_live,
+       CAST(len(themes) AS INTEGER) AS theme_count,
+       list_distinct_ordered AS theme_categories,
+       CASE WHEN starts_with(station_id, 'LUMENDIRECT') THEN 'Lumen Direct'
+            WHEN starts_with(station_id, 'LUMENSAVOIRS') THEN 'Lumen Savoirs'
+            WHEN starts_with(station_id, 'LUMENFLASH') THEN 'Lumen Flash'
+            WHEN starts_with(station_id, 'LUMENCLASSIQUE') THEN 'Lumen Classique'
+            WHEN starts_with(station_id, 'ONDA') THEN 'Onda'
+            WHEN starts_with(station_id, 'LUMENREGION') THEN 'Lumen Région'
+            WHEN starts_with(station_id, 'RYTHME') THEN 'Rythme' END AS station_brand,
+       COALESCE(raw_group, CASE WHEN artists_type = 'ARRAY' THEN array_to_string(artists, ', ')
+                                ELSE json_extract_string(artists_json, '$') END) AS artist,
+       album,
+       CASE WHEN regexp_full_match(raw_year, '[0-9]+') THEN TRY_CAST(raw_year AS INTEGER) END
+         AS release_year
+FROM (SELECT *, list_filter(cats, lambda x, i: list_position(cats, x) = i) AS list_distinct_ordered
+      FROM (SELECT *, list_transform(themes, lambda t: split_part(t, '/', 1)) AS cats FROM docs))"""
+
+REJECTED_RECORDS_SQL = "WITH " + DECODED_RECORDS_CTE + """
+SELECT "partition", reason, count(*) AS records, min("offset") AS first_offset,
+       max("offset") AS last_offset
+FROM decoded WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+TOPIC_REPEATS_SQL = """
+WITH offs AS (SELECT DISTINCT ON ("partition", "offset") * FROM messages),
+rows_ AS (SELECT "partition", count(*) AS rows FROM messages GROUP BY 1),
+o AS (SELECT "partition", count(*) AS offsets FROM offs GROUP BY 1),
+firsts AS (SELECT "partition", value, min("offset") AS first_offset FROM offs
+           WHERE value IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT f."partition", count(*) AS resent FROM offs f JOIN firsts m
+        ON f."partition" = m."partition" AND f.value = m.value AND f."offset" > m.first_offset
+      GROUP BY 1)
+SELECT rows_."partition", rows, offsets, rows - offsets AS repeated_rows,
+       COALESCE(resent, 0) AS resent
+FROM rows_ JOIN o USING ("partition") LEFT JOIN r USING ("partition")"""
+
+LATE_RECORDS_SQL = "WITH " + DOCUMENTS_CTE + """
+SELECT station_id, snapshot_date, count(*) AS records,
+       count(*) FILTER (WHERE (epoch_us("timestamp") - epoch_us(snapshot_ts)) / 1e6 > 600) AS late,
+       max((epoch_us("timestamp") - epoch_us(snapshot_ts)) / 1e6) AS max_delay_s
+FROM docs GROUP BY 1, 2"""
+
+SNAPSHOT_LOSS_SQL = "WITH " + DOCUMENTS_CTE + """,
+o AS (SELECT DISTINCT station_id, snapshot_date, snapshot_time, step_id, broadcast_start FROM docs)
+SELECT station_id, snapshot_date, count(*) AS observations,
+       count(DISTINCT station_id || '_' || snapshot_time) AS snapshots,
+       count(*) - count(DISTINCT station_id || '_' || snapshot_time) AS lost,
+       (count(*) - count(DISTINCT station_id || '_' || snapshot_time)) / count(*) AS loss_rate
+FROM o GROUP BY 1, 2"""
+
+UNKNOWN_STATIONS_SQL = """
+WITH r AS (SELECT DISTINCT ON (station_id, polled_at) station_id, polled_at AS t FROM responses),
+m AS (SELECT DISTINCT ON ("partition", "offset") "key" AS station_id, "timestamp" AS t
+      FROM messages WHERE "key" IS NOT NULL),
+u AS (SELECT station_id, t, 1 AS r, 0 AS m FROM r UNION ALL SELECT station_id, t, 0, 1 FROM m)
+SELECT station_id, sum(r) AS responses, sum(m) AS messages, min(t) AS first_seen,
+       max(t) AS last_seen
+FROM u WHERE station_id NOT IN (SELECT station_id FROM stations) GROUP BY 1"""
+
+FIRST_PODCAST_SIGHTINGS_SQL = "WITH " + DOCUMENTS_CTE + """
+SELECT podcast_id AS episode_id, station_id, step_id, snapshot_ts AS first_seen,
+       podcast_duration AS duration, to_timestamp(podcast_created) AS created_at,
+       podcast_audio_url AS audio_url
+FROM (SELECT *, row_number() OVER (PARTITION BY podcast_id
+                                   ORDER BY snapshot_ts, "partition", "offset") AS rn
+      FROM docs WHERE podcast_id IS NOT NULL) WHERE rn = 1"""
