@@ -79,6 +79,15 @@ def local_roster(stations: DataFrame) -> DataFrame:
         .dropDuplicates(["station_id"]))
 
 
+def kept_step_count():
+    """Number of grid steps a usable response turns into observations (shows whose
+    diffusion is null or empty are not kept); 0 for any other status."""
+    steps = F.from_json("grid_raw", "array<string>")
+    kept = F.filter(steps, lambda s: ~(C.has_key(F.json_object_keys(s), "diffusion")
+                                       & ~C.is_nonempty_object(F.get_json_object(s, "$.diffusion"))))
+    return F.when(F.col("status") == "ok", F.size(kept)).otherwise(0)
+
+
 def explode_steps(triaged: DataFrame) -> DataFrame:
     """One row per grid step of each usable response, keeping its raw JSON and position."""
     return (triaged.filter(F.col("status") == "ok")
