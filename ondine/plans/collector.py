@@ -139,3 +139,46 @@ ok AS (SELECT station_id, polled_at,
 SELECT station_id, polled_at AS gap_start, nxt AS gap_end,
        (epoch_us(nxt) - epoch_us(polled_at)) / 1e6 AS gap_s
 FROM ok WHERE (epoch_us(nxt) - epoch_us(polled_at)) / 1e6 > 600"""
+
+
+# ------------------------------------------------------------------ jobs that write
+
+def write_observations(spark: SparkSession, root: str, observations_path: str,
+                       triage_path: str) -> int:
+    """Collect observations into a table partitioned by snapshot date, and record every
+    failed or empty response with its status. Rows already written are skipped, so a
+    rerun over the same responses leaves both tables unchanged. Returns rows added."""
+    from ondine.sources import sinks
+    t = triaged(spark, root)
+    failed = (t.filter(F.col("status") != "ok")
+              .select("station_id", "polled_at", "cycle_id", "http_status", "status",
+                      "counted_request").withColumn("snapshot_date", F.to_date("polled_at")))
+    sinks.append_new(failed, triage_path, ["station_id", "polled_at"])
+    obs = collect_observations(spark, root).withColumn("snapshot_date", F.to_date("snapshot_time"))
+    return sinks.append_new(obs, observations_path, ["station_id", "snapshot_time", "step_pos"])
+
+
+def write_station_sample(spark: SparkSession, root: str, path: str, stations=None,
+                         n: int = 2) -> None:
+    """Write the first ``n`` observations of the chosen stations as one JSON-lines file."""
+    from ondine.sources import sinks
+    if stations is None:
+        stations = default_sample_stations(spark, root)
+    obs = CO.observations_full(T.read_responses(spark, root), T.read_stations(spark, root))
+    w = M.first_observations(obs, stations, n).drop("step_id", "content_type")
+    sample = w.join(obs.select("station_id", "snapshot_time", "step_pos", "step_id",
+                               "content_type", "station_name", "episode_title",
+                               "track_title", "blank_title", "themes"),
+                    ["station_id", "snapshot_time", "step_pos"])
+    sinks.write_json_lines(sample.orderBy("station_id", "rank"), path)
+
+
+def publish(spark: SparkSession, root: str, topic: str | None = None, path: str | None = None,
+            kafka_options: dict | None = None) -> None:
+    """One collection cycle over landed responses: triage, normalise, encode, publish to a
+    Kafka topic keyed by station (or to a folder with the same columns), each poll's
+    messages in step order."""
+    from ondine.sources import sinks
+    msgs = M.encode_messages(observations(spark, root))
+    ordered = msgs.repartition("key").sortWithinPartitions("key", "snapshot_time", "step_pos")
+    sinks.write_topic(ordered, topic, path, kafka_options)

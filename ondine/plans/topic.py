@@ -246,3 +246,38 @@ SELECT podcast_id AS episode_id, station_id, step_id, snapshot_ts AS first_seen,
 FROM (SELECT *, row_number() OVER (PARTITION BY podcast_id
                                    ORDER BY snapshot_ts, "partition", "offset") AS rn
       FROM docs WHERE podcast_id IS NOT NULL) WHERE rn = 1"""
+
+
+# ------------------------------------------------------------------ jobs that write
+
+def write_index(spark: SparkSession, root: str, index_path: str, rejects_path: str) -> None:
+    """Upsert the topic's documents into the day-partitioned index at ``index_path``.
+
+    Only the days that receive documents are rewritten; rejected records are merged into
+    ``rejects_path`` by (partition, offset). Running it twice leaves both unchanged.
+    """
+    from ondine.sources import sinks
+    records = _records(spark, root)
+    decoded = I.with_decoded(records)
+    bad = (decoded.filter(F.col("reason").isNotNull())
+           .select("partition", "offset", "key", "value", "timestamp", "reason")
+           .withColumn("snapshot_date", F.to_date("timestamp")))
+    sinks.append_new(bad, rejects_path, ["partition", "offset"])
+    docs = I.as_index_document(I.latest_per_doc(I.enrich(decoded)))
+    sinks.upsert_by_key(docs, index_path, ["doc_id"])
+
+
+def rebuild_days(spark: SparkSession, root: str, index_path: str, days=None) -> list:
+    """Rebuild ``days`` of the index at ``index_path`` from the topic (other days untouched)."""
+    from ondine.sources import sinks
+    docs = I.as_index_document(I.latest_per_doc(documents(spark, root)))
+    if days is None:
+        days = [r[0] for r in docs.select("snapshot_date").distinct().collect()]
+    sinks.replace_days(docs, index_path, list(days))
+    return list(days)
+
+
+def expire_days(spark: SparkSession, index_path: str, as_of=None, days: int = 7) -> list:
+    """Delete day partitions older than ``days`` before ``as_of``; returns them."""
+    from ondine.sources import sinks
+    return sinks.drop_expired_days(spark, index_path, as_of, days)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ondine.plans import airings, collector, themes, topic
+from ondine.plans import airings, collector, stations, themes, topic
 from tests.compare import duck, duck_rows, spark_rows
 
 CASES = {
@@ -16,6 +16,7 @@ CASES = {
     "lookback_grid": (collector.lookback_grid, collector.LOOKBACK_PAIRS_SQL),
     "offline_stations": (collector.offline_stations, collector.OFFLINE_STATIONS_SQL),
     "coverage_gaps": (collector.coverage_gaps, collector.GAPS_SQL),
+    "stations_within_radius": (stations.stations_within_radius, stations.NEAR_FIRST_LOCAL_SQL),
     "count_documents": (topic.count_documents, topic.COUNT_DOCUMENTS_SQL),
     "top_terms": (topic.top_terms, topic.TOP_BRANDS_SQL),
     "count_existing": (topic.count_existing, topic.DOCUMENTS_WITH_LOCATION_SQL),
