@@ -24,40 +24,37 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def with_triage(responses: DataFrame) -> DataFrame:
-    """Add ``status``, ``counted_request``, ``n_steps`` and the raw ``grid_raw`` text.
+    """Add ``status``, ``counted_request``, ``n_steps`` and ``grid`` (raw step texts).
 
     Rules, first that applies: ``http_error`` when the status is null or not 200;
     ``api_error`` when the body is a JSON object with an ``errors`` key, whatever its
     value; ``no_data`` when the body is not an object, ``data`` is null or not an
     object, or ``grid`` is null or not an array; ``empty`` when ``grid`` is absent or
     ``[]``; otherwise ``ok``.
+
+    The body is parsed once into a ``map<string,string>`` (keys give presence, values
+    keep the raw JSON of each member), then ``data`` once and ``grid`` once: three
+    parses of shrinking text instead of one per question asked.
     """
-    df = responses.withColumns({
-        "_body_keys": C.json_keys("body"),
-        "_data_raw": F.get_json_object("body", "$.data"),
-    }).withColumn("_data_keys", F.json_object_keys("_data_raw")).withColumn(
-        "grid_raw", F.when(C.has_key("_data_keys", "grid"),
-                           F.get_json_object("_data_raw", "$.grid"))
-    ).withColumn("_grid_len", F.json_array_length("grid_raw"))
+    df = responses.withColumn("_body", F.from_json("body", "map<string,string>"))
+    df = df.withColumn("_data", F.from_json(F.col("_body")["data"], "map<string,string>"))
+    df = df.withColumn("grid", F.from_json(F.col("_data")["grid"], "array<string>"))
+    body_keys, data_keys = F.map_keys("_body"), F.map_keys("_data")
     http_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    has_data = C.has_key("_body_keys", "data")
-    has_grid = C.has_key("_data_keys", "grid")
     status = (
         F.when(~http_ok, "http_error")
-        .when(C.has_key("_body_keys", "errors"), "api_error")
-        .when(F.col("_body_keys").isNull(), "no_data")
-        .when(~has_data, "empty")
-        .when(F.col("_data_keys").isNull(), "no_data")  # data null or not an object
-        .when(~has_grid, "empty")
-        .when(F.col("_grid_len").isNull(), "no_data")   # grid null or not an array
-        .when(F.col("_grid_len") == 0, "empty")
+        .when(C.has_key(body_keys, "errors"), "api_error")
+        .when(F.col("_body").isNull(), "no_data")
+        .when(~C.has_key(body_keys, "data"), "empty")
+        .when(F.col("_data").isNull(), "no_data")        # data null or not an object
+        .when(~C.has_key(data_keys, "grid"), "empty")
+        .when(F.col("grid").isNull(), "no_data")         # grid null or not an array
+        .when(F.size("grid") == 0, "empty")
         .otherwise("ok")
     )
-    return (df.withColumns({
-        "status": status,
-        "counted_request": http_ok,
-    }).withColumn("n_steps", F.when(F.col("status") == "ok", F.col("_grid_len")).otherwise(0))
-        .drop("_body_keys", "_data_raw", "_data_keys", "_grid_len"))
+    return (df.withColumns({"status": status, "counted_request": http_ok})
+            .withColumn("n_steps", F.when(F.col("status") == "ok", F.size("grid")).otherwise(0))
+            .drop("_body", "_data"))
 
 
 def triage_responses(responses: DataFrame) -> DataFrame:
@@ -82,8 +79,7 @@ def local_roster(stations: DataFrame) -> DataFrame:
 def kept_step_count():
     """Number of grid steps a usable response turns into observations (shows whose
     diffusion is null or empty are not kept); 0 for any other status."""
-    steps = F.from_json("grid_raw", "array<string>")
-    kept = F.filter(steps, lambda s: ~(C.has_key(F.json_object_keys(s), "diffusion")
+    kept = F.filter("grid", lambda s: ~(C.has_key(F.json_object_keys(s), "diffusion")
                                        & ~C.is_nonempty_object(F.get_json_object(s, "$.diffusion"))))
     return F.when(F.col("status") == "ok", F.size(kept)).otherwise(0)
 
@@ -92,8 +88,7 @@ def explode_steps(triaged: DataFrame) -> DataFrame:
     """One row per grid step of each usable response, keeping its raw JSON and position."""
     return (triaged.filter(F.col("status") == "ok")
             .select("cycle_id", "station_id", "polled_at",
-                    F.posexplode(F.from_json("grid_raw", "array<string>"))
-                    .alias("step_pos", "step_raw")))
+                    F.posexplode("grid").alias("step_pos", "step_raw")))
 
 
 def normalize_steps(steps: DataFrame, stations: DataFrame) -> DataFrame:
@@ -102,22 +97,26 @@ def normalize_steps(steps: DataFrame, stations: DataFrame) -> DataFrame:
     Keeps the full nested payload (``current_show``, ``podcast_episode``,
     ``current_track``, ``artists_raw``) so that messages can be encoded from it.
     """
-    keys = C.json_keys("step_raw")
     s = F.col("_s")
     diff = s["diffusion"]
     track = s["track"]
-    df = steps.withColumns({"_keys": keys, "_s": F.from_json("step_raw", schemas.STEP)})
+    # One map parse gives the step's keys (absent and null told apart) and the raw
+    # diffusion text; the typed parse gives the fields.
+    df = steps.withColumns({"_m": F.from_json("step_raw", "map<string,string>"),
+                            "_s": F.from_json("step_raw", schemas.STEP)})
+    df = df.withColumns({"_keys": F.map_keys("_m"),
+                         "_diff": F.from_json(F.col("_m")["diffusion"], "map<string,string>")})
     content_type = (F.when(C.has_key("_keys", "diffusion"), "show")
                     .when(C.has_key("_keys", "track"), "music").otherwise("blank"))
     df = df.withColumn("content_type", content_type)
     # A show whose diffusion is null or {} carries nothing to publish.
     df = df.filter((F.col("content_type") != "show")
-                   | C.is_nonempty_object(F.get_json_object("step_raw", "$.diffusion")))
+                   | (F.coalesce(F.size("_diff"), F.lit(0)) > 0))
     is_show = F.col("content_type") == "show"
     is_music = F.col("content_type") == "music"
     is_blank = F.col("content_type") == "blank"
-    has_podcast = is_show & C.is_nonempty_object(
-        F.get_json_object("step_raw", "$.diffusion.podcastEpisode"))
+    podcast_keys = F.from_json(F.col("_diff")["podcastEpisode"], "map<string,string>")
+    has_podcast = is_show & (F.coalesce(F.size(podcast_keys), F.lit(0)) > 0)
     edges = diff["taxonomiesConnection"]["edges"]
     themes = F.when(is_show, F.coalesce(F.transform(
         F.filter(edges, lambda e: (e["node"]["type"] == "theme")
@@ -159,7 +158,7 @@ def normalize_steps(steps: DataFrame, stations: DataFrame) -> DataFrame:
     roster = local_roster(stations)
     df = df.join(roster, "station_id", "left")
     return df.withColumn("is_local_station", F.coalesce(F.col("_local"), F.lit(False))) \
-             .drop("_keys", "_s", "_local")
+             .drop("_keys", "_s", "_local", "_m", "_diff")
 
 
 OBSERVATION_COLUMNS = [
