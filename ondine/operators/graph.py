@@ -19,29 +19,36 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100,
+                         checkpoint_every: int = 5) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src, dst`` (undirected). Minimum
     label propagation: each round a node takes the least label among itself and its
-    neighbours; it stops when no label changes. Each round is checkpointed, so the
-    plan never grows with the number of rounds.
+    neighbours; it stops when no label changes. Each round is one job (materialise the
+    new labels and count changes); lineage is cut with a reliable checkpoint every
+    ``checkpoint_every`` rounds.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label"))
-    labels = _cut(labels)
-    for i in range(max_iter):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        new = _cut(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
+    both = _cut(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
+    cached = []
+    for i in range(1, max_iter + 1):
+        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
+                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
+        new = (labels.join(offered, "node", "left")
+               .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
+                       (F.coalesce("_offer", "label") < F.col("label")).alias("_changed")))
+        new = _cut(new) if i % checkpoint_every == 0 else new.cache()
+        changed = new.filter("_changed").count()
+        cached.append(new)
+        labels = new.drop("_changed")
         if changed == 0:
             break
-    return labels
+    result = _cut(labels)
+    for df in cached:
+        df.unpersist()
+    return result
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -54,7 +61,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     Nodes without edges all receive the same rank at every step (only the uniform
     share reaches them), so their common value is a scalar recurrence evaluated on the
-    driver; only nodes with edges are carried in the DataFrame.
+    driver; only nodes with edges are carried in the DataFrame. Every such node has a
+    neighbour, so each step is one join of the arcs with the ranks and one aggregation.
     """
     spark = nodes.sparkSession
     arcs = edges.select("src", "dst", "weight").unionByName(
@@ -62,25 +70,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     out_w = arcs.groupBy("src").agg(F.sum("weight").alias("_W"))
     arcs = _cut(arcs.join(out_w, "src").select(
         "src", "dst", (F.col("weight") / F.col("_W")).alias("_p")))
-    counts = nodes.agg(F.count("*").alias("n")).first()
-    n = counts["n"]
+    n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     linked = _cut(arcs.select(F.col("src").alias("node")).distinct())
-    n_linked = linked.count()
-    n_isolated = n - n_linked
+    n_isolated = n - linked.count()
     base = (1.0 - damping) / n
     iso = 1.0 / n                      # common rank of the nodes without edges
-    ranks = linked.withColumn("rank", F.lit(1.0 / n))
-    ranks = _cut(ranks)
+    ranks = _cut(linked.withColumn("rank", F.lit(1.0 / n)))
     prev = ranks
     for i in range(1, max_iter + 1):
         dangling = n_isolated * iso
-        contrib = (arcs.join(ranks.withColumnRenamed("node", "src"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_p")).alias("_c")))
-        ranks = (linked.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                 .select("node", (F.lit(base) + F.lit(damping) * (
-                     F.coalesce("_c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")))
+        ranks = (arcs.join(ranks.withColumnRenamed("node", "src"), "src")
+                 .groupBy(F.col("dst").alias("node"))
+                 .agg((F.lit(base) + F.lit(damping) * (F.sum(F.col("rank") * F.col("_p"))
+                                                       + F.lit(dangling / n))).alias("rank")))
         new_iso = base + damping * dangling / n
         iso_delta = abs(new_iso - iso)
         iso = new_iso
@@ -91,5 +95,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             prev = ranks
             if max(delta, iso_delta) < tol:
                 break
+    ranks = _cut(ranks)
     isolated = nodes.join(linked, "node", "left_anti").withColumn("rank", F.lit(iso))
     return ranks.unionByName(isolated)

@@ -9,6 +9,7 @@ from ondine.functions import columns as C
 from ondine.operators import graph as G
 from ondine.operators import themes as TH
 from ondine.plans.airings import airings
+from ondine.session import checkpoint_root
 
 
 def theme_distribution(spark: SparkSession, root: str, level: str = "theme",
@@ -44,6 +45,13 @@ def special_events(spark: SparkSession, root: str, span_hours: int = 24) -> Data
     return TH.special_events(airings(spark, root), span_hours)
 
 
+def _theme_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The airings' theme lists, written once to the checkpoint folder so the iterative
+    graph jobs re-read a small table instead of re-deriving airings each round."""
+    checkpoint_root(spark)
+    return airings(spark, root).select("themes").checkpoint(eager=True)
+
+
 def _theme_nodes(a: DataFrame) -> DataFrame:
     return (a.select(F.explode(F.filter(C.distinct_themes("themes"), lambda t: t.isNotNull()))
                      .alias("node")).distinct())
@@ -52,7 +60,7 @@ def _theme_nodes(a: DataFrame) -> DataFrame:
 def theme_communities(spark: SparkSession, root: str, min_pairs: int = 2) -> DataFrame:
     """Connected components of the theme graph over pairs aired together ``min_pairs``+
     times; each component is named by its least theme."""
-    a = airings(spark, root)
+    a = _theme_lists(spark, root)
     nodes = _theme_nodes(a)
     edges = (TH.theme_cooccurrence(a).filter(F.col("airings") >= min_pairs)
              .select(F.col("theme_a").alias("src"), F.col("theme_b").alias("dst")))
@@ -64,7 +72,7 @@ def theme_communities(spark: SparkSession, root: str, min_pairs: int = 2) -> Dat
 
 def theme_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
     """PageRank of themes in the co-occurrence graph weighted by shared airings."""
-    a = airings(spark, root)
+    a = _theme_lists(spark, root)
     nodes = _theme_nodes(a)
     edges = TH.theme_cooccurrence(a).select(
         F.col("theme_a").alias("src"), F.col("theme_b").alias("dst"),
