@@ -233,3 +233,163 @@ c AS (SELECT station_id, from_type, to_type, count(*) AS transitions FROM o
       WHERE nxt IS NOT NULL GROUP BY 1, 2, 3)
 SELECT *, transitions / sum(transitions) OVER (PARTITION BY station_id, from_type) AS probability
 FROM c"""
+
+# The default instant: halfway between the least and greatest snapshot, whole seconds.
+_AS_OF_CTE = """,
+as_of_t AS (
+  SELECT to_timestamp(floor(((epoch_us(min(snapshot_ts)) + epoch_us(max(snapshot_ts))) // 2)
+                            / 1000000)) AS t
+  FROM docs
+),
+live AS (
+  SELECT a.* FROM airings a, as_of_t
+  WHERE a.start_time <= as_of_t.t AND as_of_t.t <= a.end_time
+),
+now_playing AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id
+                                              ORDER BY start_time DESC, step_id NULLS LAST) AS rn
+                 FROM live) WHERE rn = 1
+)"""
+
+ON_AIR_SQL = "WITH " + AIRINGS_CTE + _AS_OF_CTE + """
+SELECT station_id, step_id, start_time, end_time, content_type, title FROM live"""
+
+NOW_PLAYING_SQL = "WITH " + AIRINGS_CTE + _AS_OF_CTE + """
+SELECT station_id, step_id, start_time, end_time, content_type, title, themes FROM now_playing"""
+
+MUSIC_NOW_SQL = "WITH " + AIRINGS_CTE + _AS_OF_CTE + """
+SELECT station_id, title AS track_title, artists, album, start_time FROM now_playing
+WHERE starts_with(station_id, 'ONDA') AND content_type = 'music'"""
+
+LOCAL_MAP_SQL = "WITH " + AIRINGS_CTE + _AS_OF_CTE + """
+SELECT s.station_id, s.lat, s.lon, n.step_id, n.content_type, n.title, n.start_time
+FROM (SELECT DISTINCT station_id, lat, lon FROM stations WHERE station_group = 'local') s
+LEFT JOIN now_playing n USING (station_id)"""
+
+LOCAL_MIX_SQL = "WITH " + AIRINGS_CTE + """,
+loc AS (SELECT DISTINCT station_id, lat, lon FROM stations WHERE station_group = 'local'),
+m AS (SELECT a.*, loc.lat, loc.lon FROM airings a JOIN loc USING (station_id)),
+c AS (SELECT station_id, lat, lon, count(*) AS airings,
+             count(*) FILTER (WHERE content_type = 'show') AS shows,
+             count(*) FILTER (WHERE content_type = 'music') AS music,
+             count(*) FILTER (WHERE content_type = 'blank') AS blanks
+      FROM m GROUP BY 1, 2, 3),
+t AS (SELECT station_id, count(DISTINCT th) AS distinct_themes
+      FROM (SELECT station_id, unnest(themes) AS th FROM m) GROUP BY 1)
+SELECT c.*, COALESCE(t.distinct_themes, 0) AS distinct_themes FROM c LEFT JOIN t USING (station_id)"""
+
+DAILY_REPORT_SQL = "WITH " + AIRINGS_CTE + """,
+d AS (SELECT *, CAST(timezone('UTC', start_time) AS DATE) AS day FROM airings
+      WHERE start_time IS NOT NULL),
+c AS (SELECT station_id, day, count(*) AS airings,
+        count(*) FILTER (WHERE content_type = 'show') AS shows,
+        count(*) FILTER (WHERE content_type = 'music') AS music,
+        count(*) FILTER (WHERE content_type = 'blank') AS blanks,
+        COALESCE(sum(duration_s), 0) AS airtime_s, avg(duration_s) AS avg_duration_s,
+        count(*) FILTER (WHERE content_type = 'show' AND has_podcast) AS with_podcast
+      FROM d GROUP BY 1, 2),
+t AS (SELECT station_id, day, count(DISTINCT th) AS distinct_themes
+      FROM (SELECT station_id, day, unnest(themes) AS th FROM d) GROUP BY 1, 2)
+SELECT c.*, CASE WHEN shows = 0 THEN NULL ELSE with_podcast / shows END AS podcast_rate,
+       COALESCE(t.distinct_themes, 0) AS distinct_themes
+FROM c LEFT JOIN t USING (station_id, day)"""
+
+TOP_SHOWS_SQL = "WITH " + AIRINGS_CTE + """,
+s AS (SELECT station_id, show_title, sum(duration_s) AS airtime_s, count(*) AS airings
+      FROM airings WHERE content_type = 'show' AND show_title IS NOT NULL
+        AND duration_s IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY station_id
+                                                 ORDER BY airtime_s DESC, show_title) AS INTEGER) AS rank
+               FROM s) WHERE rank <= 3"""
+
+FACET_FILTER_SQL = "WITH " + AIRINGS_CTE + """
+SELECT station_id, step_id, start_time, content_type, themes FROM airings
+WHERE content_type = 'show'
+  AND len(list_filter(themes, lambda t: t = 'musique' OR starts_with(t, 'musique/'))) > 0"""
+
+HOURLY_HISTOGRAM_SQL = "WITH " + AIRINGS_CTE + """,
+s AS (SELECT CAST(floor(epoch(start_time) / 3600) AS BIGINT) * 3600 AS b, content_type
+      FROM airings WHERE start_time IS NOT NULL),
+g AS (SELECT unnest(range(min(b), max(b) + 1, 3600)) AS b FROM s),
+t AS (SELECT unnest(['show', 'music', 'blank']) AS content_type),
+c AS (SELECT b, content_type, count(*) AS n FROM s GROUP BY 1, 2)
+SELECT to_timestamp(g.b) AS bucket_start, t.content_type, COALESCE(c.n, 0) AS airings
+FROM g CROSS JOIN t LEFT JOIN c ON c.b = g.b AND c.content_type = t.content_type"""
+
+THEME_CLOUD_SQL = "WITH " + AIRINGS_CTE + """,
+d AS (SELECT row_number() OVER () AS aid, list_distinct(themes) AS ts FROM airings),
+n AS (SELECT t AS value, count(*) AS airings FROM (SELECT aid, unnest(ts) AS t FROM d) GROUP BY 1),
+tot AS (SELECT count(*) AS c FROM d WHERE len(ts) > 0)
+SELECT value, airings, airings / (SELECT c FROM tot) AS share,
+       CAST(row_number() OVER (ORDER BY airings DESC, value) AS INTEGER) AS rank
+FROM n ORDER BY airings DESC, value LIMIT 20"""
+
+DAILY_TOP_THEMES_SQL = "WITH " + AIRINGS_CTE + """,
+d AS (SELECT row_number() OVER () AS aid,
+             to_timestamp(CAST(floor(epoch(start_time) / 86400) AS BIGINT) * 86400) AS period_start,
+             list_distinct(themes) AS ts FROM airings WHERE start_time IS NOT NULL),
+n AS (SELECT period_start, t AS theme, count(*) AS airings
+      FROM (SELECT aid, period_start, unnest(ts) AS t FROM d) GROUP BY 1, 2)
+SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY period_start
+                                                 ORDER BY airings DESC, theme) AS INTEGER) AS rank
+               FROM n) WHERE rank <= 5"""
+
+SHARED_THEMES_SQL = "WITH " + AIRINGS_CTE + """,
+d AS (SELECT DISTINCT date_trunc('hour', start_time) AS hour_start, station_id, t AS theme
+      FROM (SELECT start_time, station_id, unnest(themes) AS t FROM airings
+            WHERE start_time IS NOT NULL))
+SELECT hour_start, theme, list_sort(list(station_id)) AS stations, count(*) AS n_stations
+FROM d GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+THEME_LIFT_SQL = "WITH " + AIRINGS_CTE + """,
+d AS (SELECT row_number() OVER () AS aid, list_distinct(themes) AS ts FROM airings),
+e AS (SELECT aid, unnest(ts) AS t FROM d),
+pairs AS (SELECT a.t AS theme_a, b.t AS theme_b, count(*) AS airings
+          FROM e a JOIN e b ON a.aid = b.aid AND a.t < b.t GROUP BY 1, 2),
+n AS (SELECT t, count(*) AS c FROM e GROUP BY 1),
+tot AS (SELECT count(*) AS c FROM d WHERE len(ts) > 0),
+deg AS (SELECT x, count(*) AS degree FROM (SELECT theme_a AS x FROM pairs
+                                           UNION ALL SELECT theme_b FROM pairs) GROUP BY 1)
+SELECT p.theme_a, p.theme_b, p.airings,
+       p.airings * (SELECT c FROM tot) / (na.c * nb.c) AS lift,
+       da.degree AS degree_a, db.degree AS degree_b
+FROM pairs p JOIN n na ON na.t = p.theme_a JOIN n nb ON nb.t = p.theme_b
+JOIN deg da ON da.x = p.theme_a JOIN deg db ON db.x = p.theme_b"""
+
+SPECIAL_EVENTS_SQL = "WITH " + AIRINGS_CTE + """,
+d AS (SELECT row_number() OVER () AS aid, CAST(floor(epoch(start_time) / 3600) AS BIGINT) AS h,
+             list_distinct(themes) AS ts FROM airings WHERE start_time IS NOT NULL),
+n AS (SELECT t AS theme, h, count(*) AS airings
+      FROM (SELECT aid, h, unnest(ts) AS t FROM d) GROUP BY 1, 2),
+h0 AS (SELECT min(h) AS h0 FROM d),
+b AS (SELECT x.theme, x.h, x.airings,
+             COALESCE((SELECT sum(y.airings) FROM n y WHERE y.theme = x.theme
+                       AND y.h BETWEEN x.h - 24 AND x.h - 1), 0) / 24.0 AS baseline
+      FROM n x)
+SELECT theme, to_timestamp(h * 3600) AS hour_start, airings, baseline FROM b
+WHERE h >= (SELECT h0 FROM h0) + 24 AND airings >= 3 AND airings >= 3 * baseline"""
+
+FORECAST_ACCURACY_SQL = "WITH " + AIRINGS_CTE + """,
+o AS (SELECT station_id, content_type AS from_type, epoch(start_time)::BIGINT AS fs,
+             lead(content_type) OVER w AS to_type, epoch(lead(start_time) OVER w)::BIGINT AS ts
+      FROM airings WHERE start_time IS NOT NULL
+      WINDOW w AS (PARTITION BY station_id ORDER BY start_time, step_id NULLS LAST)),
+tr AS (SELECT * FROM o WHERE ts IS NOT NULL),
+b AS (SELECT min(epoch(start_time))::BIGINT AS lo, max(epoch(start_time))::BIGINT AS hi
+      FROM airings WHERE start_time IS NOT NULL),
+cut AS (SELECT lo + (800000 * (hi - lo)) // 1000000 AS c FROM b),
+train AS (SELECT * FROM tr WHERE ts < (SELECT c FROM cut)),
+test AS (SELECT * FROM tr WHERE fs >= (SELECT c FROM cut)),
+m1 AS (SELECT station_id, from_type, to_type AS p1 FROM (
+         SELECT station_id, from_type, to_type, row_number() OVER (
+           PARTITION BY station_id, from_type ORDER BY count(*) DESC, to_type) AS r
+         FROM train GROUP BY 1, 2, 3) WHERE r = 1),
+m2 AS (SELECT station_id, to_type AS p2 FROM (
+         SELECT station_id, to_type, row_number() OVER (
+           PARTITION BY station_id ORDER BY count(*) DESC, to_type) AS r
+         FROM train GROUP BY 1, 2) WHERE r = 1)
+SELECT t.station_id, count(*) AS test_transitions,
+       count(*) FILTER (WHERE COALESCE(p1, p2, 'music') = t.to_type) AS correct,
+       count(*) FILTER (WHERE COALESCE(p1, p2, 'music') = t.to_type) / count(*) AS accuracy
+FROM test t LEFT JOIN m1 USING (station_id, from_type) LEFT JOIN m2 USING (station_id)
+GROUP BY 1"""

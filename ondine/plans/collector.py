@@ -182,3 +182,20 @@ def publish(spark: SparkSession, root: str, topic: str | None = None, path: str
     msgs = M.encode_messages(observations(spark, root))
     ordered = msgs.repartition("key").sortWithinPartitions("key", "snapshot_time", "step_pos")
     sinks.write_topic(ordered, topic, path, kafka_options)
+
+HOUR_ANOMALIES_SQL = "WITH " + OBSERVATIONS_CTE + """,
+hours AS (SELECT DISTINCT station_id, date_trunc('hour', polled_at) AS hour_start FROM resp),
+docs AS (SELECT station_id, date_trunc('hour', snapshot_time) AS hour_start, count(*) AS n
+         FROM observations GROUP BY 1, 2),
+h AS (SELECT hours.station_id, hours.hour_start, COALESCE(docs.n, 0) AS documents
+      FROM hours LEFT JOIN docs USING (station_id, hour_start)),
+st AS (SELECT station_id, avg(documents) AS mean, stddev_pop(documents) AS std FROM h GROUP BY 1)
+SELECT h.station_id, hour_start, documents, mean, std, (documents - mean) / std AS z
+FROM h JOIN st USING (station_id) WHERE std > 0 AND abs((documents - mean) / std) >= 3"""
+
+FIRST_OBSERVATIONS_SQL = "WITH " + OBSERVATIONS_CTE + """,
+chosen AS (SELECT station_id FROM stations WHERE station_idx IN (0, 1, 4))
+SELECT station_id, rank, snapshot_time, step_pos, step_id, content_type FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY station_id ORDER BY snapshot_time, step_pos)
+                 AS INTEGER) AS rank
+  FROM observations WHERE station_id IN (SELECT station_id FROM chosen)) WHERE rank <= 2"""

@@ -281,3 +281,61 @@ def expire_days(spark: SparkSession, index_path: str, as_of=None, days: int = 7)
     """Delete day partitions older than ``days`` before ``as_of``; returns them."""
     from ondine.sources import sinks
     return sinks.drop_expired_days(spark, index_path, as_of, days)
+
+# Latest record per document id among accepted records, as stored index columns.
+_NEW_DOCS_CTE = DOCUMENTS_CTE + """,
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_id
+                                              ORDER BY "offset" DESC, "partition" DESC) AS rn
+                 FROM docs) WHERE rn = 1
+),
+new_docs AS (
+  SELECT doc_id, snapshot_date, station_id,
+         CASE WHEN starts_with(step_id, '%{') AND ends_with(step_id, '}') THEN NULL
+              ELSE step_id END AS step_id,
+         snapshot_time, event_time, content_type,
+         CASE WHEN starts_with(station_id, 'LUMENDIRECT') THEN 'Lumen Direct'
+              WHEN starts_with(station_id, 'LUMENSAVOIRS') THEN 'Lumen Savoirs'
+              WHEN starts_with(station_id, 'LUMENFLASH') THEN 'Lumen Flash'
+              WHEN starts_with(station_id, 'LUMENCLASSIQUE') THEN 'Lumen Classique'
+              WHEN starts_with(station_id, 'ONDA') THEN 'Onda'
+              WHEN starts_with(station_id, 'LUMENREGION') THEN 'Lumen Région'
+              WHEN starts_with(station_id, 'RYTHME') THEN 'Rythme' END AS station_brand,
+         CAST(len(themes) AS INTEGER) AS theme_count,
+         list_filter(cats, lambda x, i: list_position(cats, x) = i) AS theme_categories,
+         is_currently_live, episode_title, track_title,
+         COALESCE(raw_group, CASE WHEN artists_type = 'ARRAY' THEN array_to_string(artists, ', ')
+                                  ELSE json_extract_string(artists_json, '$') END) AS artist
+  FROM (SELECT *, list_transform(themes, lambda t: split_part(t, '/', 1)) AS cats FROM latest)
+)"""
+
+UPSERTED_INDEX_SQL = "WITH " + _NEW_DOCS_CTE + """
+SELECT doc_id, snapshot_date, station_id, step_id, snapshot_time, event_time, content_type,
+       station_brand, theme_count, theme_categories, is_currently_live, episode_title,
+       track_title, artist
+FROM snapshot_history WHERE doc_id NOT IN (SELECT doc_id FROM new_docs)
+UNION ALL
+SELECT doc_id, snapshot_date, station_id, step_id, snapshot_time, event_time, content_type,
+       station_brand, theme_count, theme_categories, is_currently_live, episode_title,
+       track_title, artist
+FROM new_docs"""
+
+REBUILT_DAYS_SQL = "WITH " + _NEW_DOCS_CTE + """
+SELECT doc_id, snapshot_date, station_id, snapshot_time, content_type, station_brand
+FROM snapshot_history WHERE snapshot_date NOT IN (SELECT snapshot_date FROM new_docs)
+UNION ALL
+SELECT doc_id, snapshot_date, station_id, snapshot_time, content_type, station_brand FROM new_docs"""
+
+PAYLOAD_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT ON ("partition", "offset") value FROM messages WHERE value IS NOT NULL),
+v AS (SELECT value,
+        CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN json_keys(value) END AS k
+      FROM r),
+t AS (SELECT value, k,
+        CASE WHEN k IS NULL THEN 'invalid'
+             WHEN json_type(json_extract(value, '$.content_type')) = 'VARCHAR'
+             THEN json_extract_string(value, '$.content_type') END AS content_type
+      FROM v)
+SELECT content_type, count(*) AS records, sum(octet_length(encode(value))) AS total_bytes,
+       max(octet_length(encode(value))) AS max_bytes, avg(len(k)) AS avg_fields
+FROM t GROUP BY 1"""

@@ -45,6 +45,26 @@ CASES = {
     "theme_evolution": (themes.theme_evolution, airings.THEME_DAILY_CHANGE_SQL),
     "schedule_adherence": (airings.schedule_adherence, airings.PLAN_VS_AIRED_SQL),
     "next_content_transitions": (airings.next_content_transitions, airings.TRANSITION_COUNTS_SQL),
+    "live_at": (airings.live_at, airings.ON_AIR_SQL),
+    "now_playing": (airings.now_playing, airings.NOW_PLAYING_SQL),
+    "music_now": (airings.music_now, airings.MUSIC_NOW_SQL),
+    "station_map": (airings.station_map, airings.LOCAL_MAP_SQL),
+    "geo_distribution": (airings.geo_distribution, airings.LOCAL_MIX_SQL),
+    "station_daily_report": (airings.station_daily_report, airings.DAILY_REPORT_SQL),
+    "top_shows_per_station": (airings.top_shows_per_station, airings.TOP_SHOWS_SQL),
+    "filter_facets": (airings.filter_facets, airings.FACET_FILTER_SQL),
+    "schedule_histogram": (airings.schedule_histogram, airings.HOURLY_HISTOGRAM_SQL),
+    "theme_distribution": (themes.theme_distribution, airings.THEME_CLOUD_SQL),
+    "theme_trends": (themes.theme_trends, airings.DAILY_TOP_THEMES_SQL),
+    "shared_themes": (themes.shared_themes, airings.SHARED_THEMES_SQL),
+    "theme_graph": (themes.theme_graph, airings.THEME_LIFT_SQL),
+    "special_events": (themes.special_events, airings.SPECIAL_EVENTS_SQL),
+    "index_snapshots": (topic.index_snapshots, topic.UPSERTED_INDEX_SQL),
+    "reindex_days": (topic.reindex_days, topic.REBUILT_DAYS_SQL),
+    "payload_audit": (topic.payload_audit, topic.PAYLOAD_PROFILE_SQL),
+    "activity_anomalies": (collector.activity_anomalies, collector.HOUR_ANOMALIES_SQL),
+    "export_station_sample": (collector.export_station_sample, collector.FIRST_OBSERVATIONS_SQL),
+    "next_content_forecast": (airings.next_content_forecast, airings.FORECAST_ACCURACY_SQL),
 }
 
 
