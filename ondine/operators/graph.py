@@ -51,7 +51,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     return result
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 500, check_every: int = 10) -> DataFrame:
     """Weighted PageRank on an undirected graph; returns ``node, rank``.
 
