@@ -139,6 +139,22 @@ def artists_array(raw) -> Column:
         F.json_array_length(r).isNotNull(), as_array).otherwise(F.array(r))
 
 
+# ------------------------------------------------------------------------ dimension
+
+#: Largest dimension table (rows) broadcast to every task; beyond it joins shuffle.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(dim, max_rows: int = BROADCAST_MAX_ROWS):
+    """Broadcast a dimension table only after checking its row count.
+
+    The check is a count over the (small, columnar) dimension table; a table above the
+    bound is returned as is, so Spark plans a shuffle join (or AQE broadcasts it if its
+    measured size turns out to be small).
+    """
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
+
+
 # ------------------------------------------------------------------------------ geo
 
 EARTH_RADIUS_KM = 6371.0088

@@ -95,8 +95,8 @@ def distinct_theme_counts(airings: DataFrame, keys: list[str], name: str = "dist
 
 def geo_distribution(airings: DataFrame, stations: DataFrame) -> DataFrame:
     """Content mix and theme variety of each local station with its coordinates."""
-    local = F.broadcast(stations.filter(F.col("station_group") == "local")
-                        .select("station_id", "lat", "lon").dropDuplicates(["station_id"]))
+    local = C.broadcast_if_small(stations.filter(F.col("station_group") == "local")
+                                 .select("station_id", "lat", "lon").dropDuplicates(["station_id"]))
     mine = airings.join(local, "station_id", "inner")
     counts = mine.groupBy("station_id", "lat", "lon").agg(
         F.count("*").alias("airings"), _count_type("show").alias("shows"),

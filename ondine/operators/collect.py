@@ -68,9 +68,10 @@ def local_roster(stations: DataFrame) -> DataFrame:
     """Roster rows of the local group with their coordinates.
 
     The roster is a dimension table (one row per station of the network, a few dozen
-    rows, and it does not grow with the feed), so it is broadcast to the scan.
+    rows, and it does not grow with the feed); it is broadcast to the scan once its row
+    count is checked.
     """
-    return F.broadcast(
+    return C.broadcast_if_small(
         stations.filter(F.col("station_group") == "local")
         .select("station_id", F.lit(True).alias("_local"), "lat", "lon")
         .dropDuplicates(["station_id"]))

@@ -69,13 +69,25 @@ def recent_documents(index: DataFrame, as_of=None, span_s: int = 300) -> DataFra
                         & (F.col("event_time") >= lower))
 
 
+def field_match(index: DataFrame, field: str, value) -> DataFrame:
+    """Documents whose ``field`` equals ``value`` exactly (null never matches)."""
+    return index.filter(F.col(field) == F.lit(value))
+
+
 def brand_documents(index: DataFrame, value: str = "Lumen Région") -> DataFrame:
     """Documents of one brand (exact text; a null brand never matches)."""
-    return index.filter(F.col("station_brand") == F.lit(value))
+    return field_match(index, "station_brand", value)
 
 
-def latest_documents(index: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` newest documents, ties by doc id; ranked from 1."""
+def latest_documents(index: DataFrame, n: int = 5, recent_span_s: int | None = None,
+                     as_of=None) -> DataFrame:
+    """The ``n`` newest documents, ties by doc id; ranked from 1.
+
+    With ``recent_span_s`` the candidates are first limited to :func:`recent_documents`
+    (the dashboard's "latest 10 of the last minutes").
+    """
+    if recent_span_s is not None:
+        index = recent_documents(index, as_of, recent_span_s)
     top = index.orderBy(F.col("event_time").desc(), F.col("doc_id")).limit(n)
     w = Window.orderBy(F.col("event_time").desc(), F.col("doc_id"))
     return top.withColumn("rank", F.row_number().over(w))

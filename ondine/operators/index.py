@@ -21,6 +21,22 @@ from ondine.functions import columns as C
 REJECT_REASONS = ("null_value", "invalid_json", "missing_keys")
 
 
+TRANSPORT_COLUMNS = ("@version", "message")
+
+
+def drop_metadata(df: DataFrame) -> DataFrame:
+    """Remove transport bookkeeping columns (``@version``, ``message``) when present."""
+    return df.drop(*[c for c in TRANSPORT_COLUMNS if c in df.columns])
+
+
+def union_feeds(*frames: DataFrame) -> DataFrame:
+    """Concatenate feeds by column name, keeping duplicates; missing columns become null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def distinct_records(messages: DataFrame) -> DataFrame:
     """Records equal in (partition, offset) are copies of one topic record."""
     return messages.dropDuplicates(["partition", "offset"])
@@ -182,7 +198,7 @@ def reindex_days(messages: DataFrame, history: DataFrame, days=None) -> DataFram
     else:
         touched = new_docs.sparkSession.createDataFrame(
             [(d,) for d in days], "snapshot_date date")
-    touched = F.broadcast(touched)  # one row per calendar day
+    touched = C.broadcast_if_small(touched)  # one row per calendar day of the data
     kept = history.select(*DOCUMENT_COLUMNS).join(touched, "snapshot_date", "left_anti")
     rebuilt = new_docs.select(*DOCUMENT_COLUMNS).join(touched, "snapshot_date", "left_semi")
     return kept.unionByName(rebuilt).select(*DOCUMENT_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ondine.functions import columns as C
 from ondine.operators.airings import instant, latest_instant
 from ondine.operators.sequences import with_next
 
@@ -161,7 +162,7 @@ def snapshot_loss(docs: DataFrame) -> DataFrame:
 
 def unknown_stations(responses: DataFrame, records: DataFrame, stations: DataFrame) -> DataFrame:
     """Station ids seen in responses or topic keys that the roster does not know."""
-    roster = F.broadcast(stations.select("station_id").dropDuplicates())
+    roster = C.broadcast_if_small(stations.select("station_id").dropDuplicates())
     r = (responses.select("station_id", F.col("polled_at").alias("_t"),
                           F.lit(1).alias("_r"), F.lit(0).alias("_m")))
     m = (records.filter(F.col("key").isNotNull())

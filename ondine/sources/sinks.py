@@ -37,13 +37,21 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def overwrite_days(df: DataFrame, path: str, day_col: str = "snapshot_date") -> None:
-    """Replace the day partitions present in ``df``; leave every other day as it is."""
+def overwrite_days(df: DataFrame, path: str, day_col: str = "snapshot_date",
+                   files_per_day: int | None = None) -> None:
+    """Replace the day partitions present in ``df``; leave every other day as it is.
+
+    Rows are spread over ``files_per_day`` write tasks per day (by a hash of the row),
+    so one busy day is written in parallel instead of by a single task. The default is
+    the session's shuffle partition count.
+    """
     spark = df.sparkSession
+    n = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != day_col]), F.lit(n))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition(day_col).write.mode("overwrite").partitionBy(day_col)
+        (df.repartition(F.col(day_col), spread).write.mode("overwrite").partitionBy(day_col)
          .parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
