@@ -111,3 +111,11 @@ def stream_with_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+def stream_metrics(spark: SparkSession, root: str, metric: str = "broadcast_metrics") -> DataFrame:
+    """Hourly per-station airing metrics over on-air records, from the topic stream."""
+    _, ckpt, out = _paths(spark, f"stream_metrics_{metric}")
+    stations = T.read_stations(spark, root) if metric == "geo_distribution" else None
+    _run(J.metrics_stream(_topic(spark, root), metric, out, ckpt, stations))
+    return spark.read.parquet(out).drop("snapshot_date")

@@ -326,3 +326,82 @@ def dropped_rows(query: StreamingQuery) -> int:
                 op.numRowsDroppedByWatermark
             total += n or 0
     return total
+
+
+# Metrics kept per (hour window, station) from the set of distinct on-air airings seen.
+WINDOWED_METRICS = ("broadcast_metrics", "podcast_availability", "geo_distribution")
+
+
+def _airing_set_metrics(metric: str):
+    """Columns derived from the window's set ``_s`` of airing structs.
+
+    The same airing can appear more than once in the set when a later sighting filled in
+    a field (a podcast episode); sorting puts an airing's structs together and keeping
+    the last of each run leaves one struct per airing (with the podcast if any sighting
+    had it).
+    """
+    ordered = F.array_sort(F.col("_s"))
+    s = F.filter(ordered, lambda x, i: F.coalesce(
+        F.try_element_at(ordered, i + 2)["airing"] != x["airing"], F.lit(True)))
+    shows = F.filter(s, lambda x: x["content_type"] == "show")
+
+    def count(arr):
+        return F.size(arr).cast("bigint")
+
+    def mean(arr, field):
+        vals = F.filter(F.transform(arr, lambda x: x[field].cast("double")), lambda v: v.isNotNull())
+        return F.when(F.size(vals) > 0, F.aggregate(vals, F.lit(0.0), lambda a, v: a + v)
+                      / F.size(vals))
+    if metric == "broadcast_metrics":
+        return [count(s).alias("airings"), count(shows).alias("shows"),
+                mean(s, "duration_s").alias("avg_duration_s")]
+    if metric == "podcast_availability":
+        pod = F.filter(shows, lambda x: F.coalesce(x["has_podcast"], F.lit(False)))
+        return [count(shows).alias("shows"), count(pod).alias("with_podcast"),
+                F.try_divide(count(pod).cast("double"), count(shows)).alias("podcast_rate"),
+                mean(pod, "podcast_duration").alias("avg_episode_s")]
+    if metric == "geo_distribution":
+        def of(t):
+            return count(F.filter(s, lambda x: x["content_type"] == t))
+        return [count(s).alias("airings"), of("show").alias("shows"), of("music").alias("music"),
+                of("blank").alias("blanks"),
+                F.size(F.array_distinct(F.flatten(F.transform(s, lambda x: x["themes"]))))
+                .cast("bigint").alias("distinct_themes")]
+    raise ValueError(f"metric must be one of {WINDOWED_METRICS}")
+
+
+def metrics_stream(records: DataFrame, metric: str, out_path: str, checkpoint: str,
+                   stations: DataFrame | None = None, window: str = "1 hour",
+                   trigger: dict | None = None, delay: str = LATE_ARRIVAL):
+    """Windowed forms of the per-station airing metrics over on-air records.
+
+    ``metric`` is ``broadcast_metrics`` (airings, shows, mean duration),
+    ``podcast_availability`` (shows with a podcast, rate, mean episode length) or
+    ``geo_distribution`` (content mix and theme variety of local stations; needs the
+    roster). The state per (window, station) is the set of distinct airings seen on air,
+    each a small struct, so repeated sightings count once and every metric derives from
+    the set; the changed windows are upserted.
+    """
+    a = _accepted(records).filter(F.col("is_current")).withWatermark("event_time", delay)
+    if metric == "geo_distribution":
+        if stations is None:
+            raise ValueError("geo_distribution needs the station roster")
+        local = C.broadcast_if_small(stations.filter(F.col("station_group") == "local")
+                                     .select("station_id", "lat", "lon")
+                                     .dropDuplicates(["station_id"]))
+        a = a.join(local, "station_id")
+        keys = [F.window("event_time", window), "station_id", "lat", "lon"]
+    else:
+        keys = [F.window("event_time", window), "station_id"]
+    airing = F.struct(
+        "airing", "content_type",
+        (F.unix_seconds("broadcast_end_time") - F.unix_seconds("broadcast_start_time"))
+        .alias("duration_s"),
+        "has_podcast", F.col("podcast_episode.duration").alias("podcast_duration"),
+        F.coalesce(F.array_distinct("themes"), F.array().cast("array<string>")).alias("themes"))
+    agg = a.groupBy(*keys).agg(F.collect_set(airing).alias("_s"))
+    extra = ["lat", "lon"] if metric == "geo_distribution" else []
+    out = agg.select(F.col("window.start").alias("window_start"), "station_id", *extra,
+                     *_airing_set_metrics(metric))
+    return _upsert_stream(out, out_path, ["window_start", "station_id"], checkpoint, trigger,
+                          "window_start")

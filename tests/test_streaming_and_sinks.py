@@ -140,3 +140,19 @@ def test_triage_of_streamed_batch_matches(spark, small_dir):
     t = CO.triage_responses(T.read_responses(spark, small_dir))
     assert t.count() == T.read_responses(spark, small_dir).dropDuplicates(
         ["station_id", "polled_at"]).count()
+
+
+def test_hourly_metrics_stream_counts_distinct_on_air_airings(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+    from ondine.operators import airings as A
+    landing = os.path.join(scratch, "topic")
+    os.makedirs(landing)
+    _publish(_land(os.path.join(small_dir, "messages.parquet"), landing, 2, "offset"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    J.metrics_stream(J.read_topic_stream(spark, landing, max_files_per_trigger=1),
+                     "broadcast_metrics", out, ckpt).awaitTermination()
+    docs = A.with_airing_key(I.documents(T.read_messages(spark, small_dir))).filter("is_current")
+    want = (docs.groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "station_id")
+            .agg(F.count_distinct(F.struct("step_id", "start_key")).alias("airings")))
+    cols = ["window_start", "station_id", "airings"]
+    assert spark_rows(spark.read.parquet(out), cols) == spark_rows(want, cols)
