@@ -156,3 +156,103 @@ def test_hourly_metrics_stream_counts_distinct_on_air_airings(spark, small_dir,
             .agg(F.count_distinct(F.struct("step_id", "start_key")).alias("airings")))
     cols = ["window_start", "station_id", "airings"]
     assert spark_rows(spark.read.parquet(out), cols) == spark_rows(want, cols)
+
+
+@pytest.fixture(scope="module")
+def landed_topic(small_dir):
+    folder = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(folder, "topic")
+    os.makedirs(landing)
+    _publish(_land(os.path.join(small_dir, "messages.parquet"), landing, 3, "offset"))
+    return landing
+
+
+def _docs(spark, small_dir):
+    from ondine.operators import airings as A
+    from pyspark.sql import functions as F
+    d = A.with_airing_key(I.documents(T.read_messages(spark, small_dir)))
+    return d.withColumn("airing", F.to_json(F.struct("step_id", "start_key")))
+
+
+def _run_stream(job, spark, landing, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    job(J.read_topic_stream(spark, landing, max_files_per_trigger=1), out, ckpt).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def test_live_themes_stream_equals_batch(spark, small_dir, landed_topic, scratch):
+    from pyspark.sql import functions as F
+    got = _run_stream(J.live_themes_stream, spark, landed_topic, scratch)
+    d = _docs(spark, small_dir).filter("is_current")
+    want = (d.select(F.window("event_time", "5 minutes").start.alias("window_start"), "airing",
+                     F.explode(F.array_distinct("themes")).alias("theme"))
+            .groupBy("window_start", "theme").agg(F.count_distinct("airing").alias("airings")))
+    cols = ["window_start", "theme", "airings"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_music_talk_stream_equals_batch(spark, small_dir, landed_topic, scratch):
+    from pyspark.sql import functions as F
+    got = _run_stream(J.music_talk_stream, spark, landed_topic, scratch)
+    d = _docs(spark, small_dir).filter("is_current")
+
+    def n(t):
+        return F.count_distinct(F.when(F.col("content_type") == t, F.col("airing")))
+    want = (d.groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "station_id")
+            .agg(n("music").alias("music"), n("show").alias("talk"), n("blank").alias("blank")))
+    cols = ["window_start", "station_id", "music", "talk", "blank"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_theme_pairs_stream_equals_batch(spark, small_dir, landed_topic, scratch):
+    from pyspark.sql import functions as F
+    from ondine.functions import columns as C
+    got = _run_stream(J.theme_pairs_stream, spark, landed_topic, scratch)
+    d = _docs(spark, small_dir).filter("is_current")
+    want = (d.select(F.window("event_time", "1 hour").start.alias("window_start"), "airing",
+                     F.explode(C.theme_pairs("themes")).alias("p"))
+            .groupBy("window_start", F.col("p.theme_a").alias("theme_a"),
+                     F.col("p.theme_b").alias("theme_b"))
+            .agg(F.count_distinct("airing").alias("airings")))
+    cols = ["window_start", "theme_a", "theme_b", "airings"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_now_playing_stream_keeps_latest_on_air_record(spark, small_dir, landed_topic, scratch):
+    from pyspark.sql import functions as F
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    J.now_playing_stream(J.read_topic_stream(spark, landed_topic, max_files_per_trigger=1),
+                         out, ckpt, {"availableNow": True}).awaitTermination()
+    d = _docs(spark, small_dir).filter("is_current")
+    want = d.groupBy("station_id").agg(
+        F.max_by(F.struct("step_id", "snapshot_time"), F.struct("snapshot_ts", "offset")).alias("l")
+    ).select("station_id", "l.*")
+    cols = ["station_id", "step_id", "snapshot_time"]
+    assert spark_rows(spark.read.parquet(out), cols) == spark_rows(want, cols)
+
+
+def test_dedup_stream_emits_each_airing_once_at_least_offset(spark, small_dir, landed_topic, scratch):
+    from pyspark.sql import functions as F
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    J.dedup_airings_stream(J.read_topic_stream(spark, landed_topic, max_files_per_trigger=1),
+                           out, ckpt).awaitTermination()
+    d = _docs(spark, small_dir)
+    want = d.groupBy("station_id", "step_id", "start_key").agg(
+        F.min_by(F.struct("broadcast_start", "content_type", "offset"), "offset").alias("f")
+    ).select("station_id", "step_id", "f.*")
+    cols = ["station_id", "step_id", "broadcast_start", "content_type", "offset"]
+    assert spark_rows(spark.read.parquet(out), cols) == spark_rows(want, cols)
+
+
+def test_cycle_report_stream_equals_batch(spark, small_dir, scratch):
+    landing = os.path.join(scratch, "responses")
+    os.makedirs(landing)
+    files = _land(os.path.join(small_dir, "responses.parquet"), landing, 3, "polled_at")
+    _publish(files)
+    pq.write_table(pq.read_table(files[1]), os.path.join(landing, "part-again.parquet"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    J.cycle_report_stream(J.read_response_stream(spark, landing, max_files_per_trigger=1),
+                          out, ckpt).awaitTermination()
+    want = collector.collection_cycle_report(spark, small_dir)
+    cols = ["cycle_id", "stations_polled", "stations_with_docs", "documents", "requests"]
+    assert spark_rows(spark.read.parquet(out), cols) == spark_rows(want, cols)
