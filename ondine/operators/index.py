@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ondine import schemas
 from ondine.functions import columns as C
@@ -42,22 +43,31 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["partition", "offset"])
 
 
+_DECODE_SCHEMA = T.StructType(schemas.MESSAGE_VALUE.fields
+                              + [T.StructField("_corrupt", T.StringType())])
+
+
 def with_decoded(records: DataFrame) -> DataFrame:
-    """Parse each value once; add ``_v`` (the decoded struct), ``_nkeys`` and ``reason``.
+    """Parse each value once; add ``_v`` (the decoded struct) and ``reason``.
 
     ``reason`` is null for an accepted record, else the first that applies of
     ``null_value``, ``invalid_json`` (not a JSON object) and ``missing_keys``
     (``station_id`` or ``snapshot_time`` absent or null).
+
+    A single ``from_json`` both decodes and validates: text that is not a JSON object
+    lands in the corrupt-record field. That field is also set for a valid object with a
+    mistyped member, so only for those (rare) rows a key listing decides.
     """
-    df = records.withColumns({
-        "_keys": C.json_keys("value"),
-        "_v": F.from_json("value", schemas.MESSAGE_VALUE),
-    })
+    df = records.withColumn("_v", F.from_json(
+        "value", _DECODE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))
+    is_object = (F.when(F.col("_v").isNull(), F.lit(False))
+                 .when(F.col("_v._corrupt").isNull(), F.lit(True))
+                 .otherwise(F.json_object_keys("value").isNotNull()))
     reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(F.col("_keys").isNull(), "invalid_json")
+              .when(~is_object, "invalid_json")
               .when(F.col("_v.station_id").isNull() | F.col("_v.snapshot_time").isNull(),
                     "missing_keys"))
-    return df.withColumns({"reason": reason, "_nkeys": F.array_size("_keys")}).drop("_keys")
+    return df.withColumn("reason", reason)
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -76,7 +86,7 @@ def enrich(decoded: DataFrame) -> DataFrame:
     show, track = v["current_show"], v["current_track"]
     df = decoded.filter(F.col("reason").isNull())
     df = df.select(
-        "partition", "offset", "key", "timestamp", "_nkeys",
+        "partition", "offset", "key", "timestamp",
         v["station_id"].alias("station_id"), v["step_id"].alias("step_id"),
         v["station_name"].alias("station_name"), v["snapshot_time"].alias("snapshot_time"),
         v["broadcast_start"].alias("broadcast_start"),
