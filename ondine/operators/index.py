@@ -150,12 +150,11 @@ def enrich(decoded: DataFrame) -> DataFrame:
 def documents(messages: DataFrame) -> DataFrame:
     """Enriched documents for every accepted, distinct topic record.
 
-    Records are decoded and enriched (narrow, per-row work) before copies are removed:
-    copies are identical rows, so the result is the same, and Catalyst prunes the
-    decoded fields to those a query uses, so only they (not the raw JSON text) cross the
-    de-duplication shuffle.
+    Copies are removed first: the (partition, offset) shuffle also spreads the records
+    evenly, so the JSON decoding after it runs on every core however few splits the
+    input arrived in.
     """
-    return distinct_records(enrich(with_decoded(messages)))
+    return enrich(with_decoded(distinct_records(messages)))
 
 
 DOCUMENT_COLUMNS = [name for name in schemas.DOCUMENT.fieldNames()]
