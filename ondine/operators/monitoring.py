@@ -137,7 +137,7 @@ def payload_audit(records: DataFrame) -> DataFrame:
     return v.groupBy("content_type").agg(
         F.count("*").alias("records"),
         F.sum(F.octet_length("value")).alias("total_bytes"),
-        F.max(F.octet_length("value")).alias("max_bytes"),
+        F.max(F.octet_length("value")).cast("bigint").alias("max_bytes"),
         F.avg(F.array_size("_keys")).alias("avg_fields"))
 
 

@@ -29,11 +29,18 @@ def enrich_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return I.index_snapshots(T.read_messages(spark, root), T.read_history(spark, root))
+    """The index after the upsert (every stored column is kept by :func:`write_index`;
+    this view shows the identifying and derived ones)."""
+    return I.index_snapshots(T.read_messages(spark, root), T.read_history(spark, root)).select(
+        "doc_id", "snapshot_date", "station_id", "step_id", "snapshot_time", "event_time",
+        "content_type", "station_brand", "theme_count", "theme_categories",
+        "is_currently_live", "episode_title", "track_title", "artist")
 
 
 def reindex_days(spark: SparkSession, root: str, days=None) -> DataFrame:
-    return I.reindex_days(T.read_messages(spark, root), T.read_history(spark, root), days)
+    """The index after rebuilding ``days`` from the topic (see :func:`rebuild_days`)."""
+    return I.reindex_days(T.read_messages(spark, root), T.read_history(spark, root), days).select(
+        "doc_id", "snapshot_date", "station_id", "snapshot_time", "content_type", "station_brand")
 
 
 def payload_audit(spark: SparkSession, root: str) -> DataFrame:
