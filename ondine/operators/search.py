@@ -69,18 +69,31 @@ def _ranked(airings: DataFrame, terms, k: int) -> DataFrame:
 
 
 def _highlighter(query: list[str]):
-    import regex
-    word = regex.compile(X.TOKEN_PATTERN)
-    wanted = set(query)
-
-    def mark(text):
-        if text is None:
-            return None
-        return word.sub(lambda m: f"<em>{m.group(0)}</em>"
-                        if X.fold_text(m.group(0)) in wanted else m.group(0), text)
+    """A pandas UDF that wraps matching words; self-contained (standard library and
+    ``regex`` only), so Python workers need nothing from this package."""
+    wanted = frozenset(query)
+    pattern = X.TOKEN_PATTERN
+    ligatures = tuple(X.LIGATURES)
 
     @pandas_udf("string")
     def highlight(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        import regex
+        word = regex.compile(pattern)
+
+        def fold(w):
+            out = "".join(c for c in unicodedata.normalize("NFD", w.lower())
+                          if not unicodedata.combining(c))
+            for lig, rep in ligatures:
+                out = out.replace(lig, rep)
+            return out
+
+        def mark(text):
+            if text is None:
+                return None
+            return word.sub(lambda m: f"<em>{m.group(0)}</em>" if fold(m.group(0)) in wanted
+                            else m.group(0), text)
         return texts.map(mark)
     return highlight
 
