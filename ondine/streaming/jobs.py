@@ -405,3 +405,34 @@ def metrics_stream(records: DataFrame, metric: str, out_path: str, checkpoint: s
                      *_airing_set_metrics(metric))
     return _upsert_stream(out, out_path, ["window_start", "station_id"], checkpoint, trigger,
                           "window_start")
+
+
+def publish_stream(spark: SparkSession, responses_path: str, stations: DataFrame,
+                   checkpoint: str, topic: str | None = None, folder: str | None = None,
+                   kafka_options: dict | None = None, trigger: dict | None = None,
+                   max_files_per_trigger: int | None = None):
+    """One collection cycle per micro-batch: read newly landed responses, triage,
+    normalise, encode and publish keyed messages.
+
+    Progress is checkpointed, so after a stop the job resumes with the first response
+    file not yet published. Within a batch each station's messages are written in
+    (snapshot, step position) order, so a poll's steps keep their grid order in the
+    station's topic partition. A send that still fails after the producer's retries
+    fails the batch, which stops the query with the error instead of retrying forever.
+    With ``folder`` (a stand-in for the topic) messages already written are skipped.
+    """
+    from ondine.operators import messages as M
+    stream = read_response_stream(spark, responses_path, max_files_per_trigger)
+
+    def batch(df: DataFrame, _epoch: int) -> None:
+        obs = CO.normalize_steps(CO.explode_steps(CO.with_triage(CO.distinct_responses(df))),
+                                 stations)
+        msgs = (M.encode_messages(obs).repartition("key")
+                .sortWithinPartitions("key", "snapshot_time", "step_pos"))
+        if topic is not None:
+            sinks.write_topic(msgs, topic=topic, options=kafka_options)
+        else:
+            sinks.append_new(msgs.withColumn("snapshot_date", F.to_date("snapshot_time")),
+                             folder, ["key", "snapshot_time", "step_pos"])
+
+    return _start(stream, batch, checkpoint, trigger)

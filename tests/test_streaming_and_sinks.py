@@ -17,7 +17,8 @@ from tests.compare import spark_rows
 
 
 def _land(src: str, dest: str, parts: int, order_by: str) -> list[str]:
-    """Split one table into ``parts`` files (sorted by ``order_by``); returns their paths."""
+    """Split one table into ``parts`` files (sorted by ``order_by``), staged as hidden
+    files that the file source does not list yet; returns their final paths."""
     table = pq.read_table(src).sort_by(order_by)
     n = table.num_rows
     paths = []
@@ -25,13 +26,19 @@ def _land(src: str, dest: str, parts: int, order_by: str) -> list[str]:
         chunk = table.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
         path = os.path.join(dest, f"part-{i:03d}.parquet")
         paths.append(path)
-        pq.write_table(chunk, path + ".tmp")
+        pq.write_table(chunk, _staged(path))
     return paths
 
 
+def _staged(path: str) -> str:
+    folder, name = os.path.split(path)
+    return os.path.join(folder, "." + name + ".tmp")
+
+
 def _publish(paths: list[str]) -> None:
+    """Land staged files (an atomic rename, as a landing process would do)."""
     for p in paths:
-        os.replace(p + ".tmp", p)
+        os.replace(_staged(p), p)
 
 
 @pytest.fixture()
@@ -47,6 +54,7 @@ def test_index_stream_with_restart_equals_batch(spark, small_dir, scratch):
     J.seed_index(T.read_history(spark, small_dir), index)
     _publish(files[:2])
     J.index_stream(spark, landing, index, rejects, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(index).count() < topic.index_snapshots(spark, small_dir).count()
     _publish(files[2:])   # new files land while the job is stopped; it resumes after them
     J.index_stream(spark, landing, index, rejects, ckpt, max_files_per_trigger=1).awaitTermination()
     got = spark.read.parquet(index)
@@ -256,3 +264,40 @@ def test_cycle_report_stream_equals_batch(spark, small_dir, scratch):
     want = collector.collection_cycle_report(spark, small_dir)
     cols = ["cycle_id", "stations_polled", "stations_with_docs", "documents", "requests"]
     assert spark_rows(spark.read.parquet(out), cols) == spark_rows(want, cols)
+
+
+def test_publish_stream_resumes_without_republishing(spark, small_dir, scratch):
+    landing = os.path.join(scratch, "responses")
+    os.makedirs(landing)
+    files = _land(os.path.join(small_dir, "responses.parquet"), landing, 3, "polled_at")
+    out, ckpt = os.path.join(scratch, "topic"), os.path.join(scratch, "ckpt")
+    stations = T.read_stations(spark, small_dir)
+    _publish(files[:1])
+    J.publish_stream(spark, landing, stations, ckpt, folder=out).awaitTermination()
+    first = spark.read.parquet(out).count()
+    _publish(files[1:])   # the publisher was stopped; two more files land
+    J.publish_stream(spark, landing, stations, ckpt, folder=out).awaitTermination()
+    got = spark.read.parquet(out)
+    want = collector.publish_messages(spark, small_dir)
+    assert 0 < first < got.count() == want.count()
+    cols = ["key", "snapshot_time", "step_pos"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_rebuild_days_leaves_other_days_byte_for_byte(spark, small_dir, scratch):
+    index = os.path.join(scratch, "index")
+    J.seed_index(T.read_history(spark, small_dir), index)
+    days = sorted(r[0] for r in spark.read.parquet(index).select("snapshot_date").distinct().collect())
+
+    def snapshot(day):
+        folder = os.path.join(index, f"snapshot_date={day}")
+        return {f: open(os.path.join(folder, f), "rb").read() for f in sorted(os.listdir(folder))}
+    untouched = {d: snapshot(d) for d in days[:-1]}
+    rebuilt = topic.rebuild_days(spark, small_dir, index, days=[days[-1]])
+    assert rebuilt == [days[-1]]
+    for d, files in untouched.items():
+        assert snapshot(d) == files
+    got = spark.read.parquet(index)
+    want = topic.reindex_days(spark, small_dir, days=[days[-1]])
+    cols = ["doc_id", "snapshot_date", "station_id", "snapshot_time", "content_type", "station_brand"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)
