@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from ondine.sources import tables as T
 from ondine.session import scratch_path
 from ondine.streaming import jobs as J
@@ -110,9 +109,6 @@ def stream_with_lateness(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).drop("snapshot_date")
 
 
-
-
-
 def stream_metrics(spark: SparkSession, root: str, metric: str = "broadcast_metrics") -> DataFrame:
     """Hourly per-station airing metrics over on-air records, from the topic stream."""
     _, ckpt, out = _paths(spark, f"stream_metrics_{metric}")
