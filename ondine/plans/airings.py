@@ -29,6 +29,21 @@ def airings(spark: SparkSession, root: str) -> DataFrame:
     return A.distinct_broadcasts(documents(spark, root))
 
 
+def write_airings(spark: SparkSession, root: str, path: str) -> None:
+    """Materialise the airings table once, partitioned by the day of its start (or of
+    its first sighting when the start is unknown).
+
+    The reports in ``operators.airing_stats``, ``operators.themes`` and
+    ``operators.transitions`` take any airings DataFrame, so at scale they run from
+    ``spark.read.parquet(path)`` instead of re-deriving airings from the topic each time.
+    Days present in the result are rewritten whole; other days stay as they are.
+    """
+    from ondine.sources import sinks
+    a = airings(spark, root).withColumn(
+        "start_date", F.to_date(F.coalesce("start_time", "first_seen")))
+    sinks.overwrite_days(a, path, "start_date")
+
+
 def distinct_broadcasts(spark: SparkSession, root: str) -> DataFrame:
     return airings(spark, root).select(*A.BROADCAST_COLUMNS)
 

@@ -301,3 +301,14 @@ def test_rebuild_days_leaves_other_days_byte_for_byte(spark, small_dir, scratch)
     want = topic.reindex_days(spark, small_dir, days=[days[-1]])
     cols = ["doc_id", "snapshot_date", "station_id", "snapshot_time", "content_type", "station_brand"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_reports_run_from_materialised_airings(spark, small_dir, scratch):
+    from ondine.operators import airing_stats as S
+    from ondine.plans import airings
+    path = os.path.join(scratch, "airings")
+    airings.write_airings(spark, small_dir, path)
+    stored = spark.read.parquet(path)
+    cols = ["station_id", "music", "talk", "blank", "music_s", "talk_s", "blank_s"]
+    assert spark_rows(S.music_talk_ratio(stored), cols) == \
+        spark_rows(airings.music_talk_ratio(spark, small_dir), cols)
