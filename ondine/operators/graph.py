@@ -60,8 +60,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     evenly over all nodes. Ranks sum to 1.
 
     Nodes without edges all receive the same rank at every step (only the uniform
-    share reaches them), so their common value is a scalar recurrence evaluated on the
-    driver; only nodes with edges are carried in the DataFrame. Every such node has a
+    share reaches them); their common value has a closed-form fixed point, computed on
+    the driver, so only nodes with edges are iterated in the DataFrame. Every such node has a
     neighbour, so each step is one join of the arcs with the ranks and one aggregation.
     """
     spark = nodes.sparkSession
@@ -76,24 +76,26 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     linked = _cut(arcs.select(F.col("src").alias("node")).distinct())
     n_isolated = n - linked.count()
     base = (1.0 - damping) / n
-    iso = 1.0 / n                      # common rank of the nodes without edges
-    ranks = _cut(linked.withColumn("rank", F.lit(1.0 / n)))
+    # Common rank of the nodes without edges: its recurrence iso = base + d * n_iso * iso / n
+    # does not involve the other nodes, so it starts at its fixed point.
+    iso = base / (1.0 - damping * n_isolated / n)
+    dangling = n_isolated * iso
+    n_linked = n - n_isolated
+    if n_linked == 0:
+        return nodes.select("node").withColumn("rank", F.lit(1.0 / n))
+    ranks = _cut(linked.withColumn("rank", F.lit((1.0 - dangling) / n_linked)))
     prev = ranks
     for i in range(1, max_iter + 1):
-        dangling = n_isolated * iso
         ranks = (arcs.join(ranks.withColumnRenamed("node", "src"), "src")
                  .groupBy(F.col("dst").alias("node"))
                  .agg((F.lit(base) + F.lit(damping) * (F.sum(F.col("rank") * F.col("_p"))
                                                        + F.lit(dangling / n))).alias("rank")))
-        new_iso = base + damping * dangling / n
-        iso_delta = abs(new_iso - iso)
-        iso = new_iso
         if i % check_every == 0:
             ranks = _cut(ranks)
             delta = (ranks.join(prev.withColumnRenamed("rank", "_old"), "node")
                      .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0)
             prev = ranks
-            if max(delta, iso_delta) < tol:
+            if delta < tol:
                 break
     ranks = _cut(ranks)
     isolated = nodes.join(linked, "node", "left_anti").withColumn("rank", F.lit(iso))

@@ -218,3 +218,26 @@ def test_within_radius(spark):
     got = within_radius(roster, 48.8566, 2.3522, 400).collect()
     assert [(r.station_id, r.rank) for r in got] == [("PARIS", 1), ("LYON", 2)]
     assert got[1].distance_km == pytest.approx(391.5, abs=0.5)
+
+
+def test_pagerank_without_edges_and_with_isolated_nodes(spark):
+    from ondine.operators import graph as G
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    no_edges = spark.createDataFrame([], "src string, dst string, weight double")
+    ranks = {r.node: r.rank for r in G.pagerank(nodes, no_edges).collect()}
+    assert ranks == pytest.approx({"a": 1 / 3, "b": 1 / 3, "c": 1 / 3})
+    # a-b linked, c isolated: a and b are symmetric; ranks sum to 1; c gets the fixed point
+    edges = spark.createDataFrame([("a", "b", 2.0)], "src string, dst string, weight double")
+    ranks = {r.node: r.rank for r in G.pagerank(nodes, edges).collect()}
+    iso = (0.15 / 3) / (1 - 0.85 / 3)
+    assert ranks["c"] == pytest.approx(iso, abs=1e-12)
+    assert ranks["a"] == pytest.approx(ranks["b"], abs=1e-12)
+    assert sum(ranks.values()) == pytest.approx(1.0, abs=1e-12)
+
+
+def test_components_of_a_small_graph(spark):
+    from ondine.operators import graph as G
+    nodes = spark.createDataFrame([(x,) for x in "abcdef"], "node string")
+    edges = spark.createDataFrame([("b", "c"), ("d", "c"), ("f", "e")], "src string, dst string")
+    got = {r.node: r.label for r in G.connected_components(nodes, edges).collect()}
+    assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "e", "f": "e"}
