@@ -19,36 +19,43 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100,
-                         checkpoint_every: int = 5) -> DataFrame:
+def _to_least_neighbour(edges: DataFrame, larger: bool) -> DataFrame:
+    """Point neighbours of each node at the least node among them and the node itself.
+
+    ``larger`` moves the neighbours above the node; otherwise the node itself and those
+    below it move. Both keep every component connected.
+    """
+    both = edges if not larger else edges.unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_least"))
+    joined = both.join(least, "src").withColumn("_least", F.least("src", "_least"))
+    moved = joined.where("dst > src") if larger else joined
+    moved = moved.select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+    if not larger:
+        moved = moved.unionByName(least.select("src", F.col("_least").alias("dst")))
+    return moved.where("src > dst").distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``src, dst`` (undirected). Minimum
-    label propagation: each round a node takes the least label among itself and its
-    neighbours; it stops when no label changes. Each round is one job (materialise the
-    new labels and count changes); lineage is cut with a reliable checkpoint every
-    ``checkpoint_every`` rounds.
+    ``nodes`` has one column ``node``; ``edges`` has ``src, dst`` (undirected). Edges are
+    rewired towards the least node in sight, alternately from above and from below, until
+    each component is a star around its least node. The number of rounds grows with the
+    logarithm of the component's size, also for long chains; it has no limit. Edges with a
+    null end or from a node to itself are ignored.
     """
-    both = _cut(edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    cached = []
-    for i in range(1, max_iter + 1):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                       (F.coalesce("_offer", "label") < F.col("label")).alias("_changed")))
-        new = _cut(new) if i % checkpoint_every == 0 else new.cache()
-        changed = new.filter("_changed").count()
-        cached.append(new)
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    result = _cut(labels)
-    for df in cached:
-        df.unpersist()
-    return result
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first())
+
+    stars = _cut(edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    before, now = None, state(stars)
+    while now != before:
+        stars = _cut(_to_least_neighbour(_to_least_neighbour(stars, larger=True), larger=False))
+        before, now = now, state(stars)
+    return (nodes.select("node").distinct().join(stars.withColumnRenamed("src", "node"), "node", "left")
+            .select("node", F.coalesce("dst", "node").alias("label")))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings a job relies on; applied to a running session without restarting it.
 RUNTIME_CONF = {
@@ -79,3 +79,14 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), job, uuid.uuid4().hex)
+
+
+def keep_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    This cuts the lineage: later stages, and retries after a lost executor, start from
+    the shared files. Columns that a stage doesn't use aren't read again.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
