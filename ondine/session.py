@@ -7,9 +7,12 @@ before any timestamp is parsed or formatted.
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,3 +93,25 @@ def keep_table(df: DataFrame, job: str) -> DataFrame:
     path = scratch_path(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like :func:`keep_table` for tables that a job needs only until the block ends.
+
+    Yields a function that writes a table and reads it back. All of them lie in one new
+    folder, which is removed at the end; a result that still reads them must be kept by
+    :func:`keep_table` first.
+    """
+    folder, numbers = scratch_path(spark, job), itertools.count()
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
