@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from ondine.llm.line_dedup import remove_repeated_lines
 from ondine.llm.quality_classifier import fit_quality, quality_of
 from ondine.llm.queries import LEAST_QUALITY, MIX_EPOCHS, MIX_SHARE, MIX_WEIGHTS
 from ondine.llm.source_mixing import mix_sources
-from ondine.session import keep_table
+from ondine.session import keep_table, scratch_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +57,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each one's result is written before the next reads it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = keep_table(stage(spark, docs, sf_dir), "corpus")
-    return docs
+    *stages, (_, last) = STAGES
+    with ExitStack() as tables:
+        for _, stage in stages:
+            keep = tables.enter_context(scratch_tables(spark, "corpus"))
+            docs = keep(stage(spark, docs, sf_dir))
+        return keep_table(last(spark, docs, sf_dir), "corpus")
