@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ondine.session import keep_table
+from ondine.session import keep_table, scratch_tables
 
 #: Bytes in the lowest offset ranges, and ranges below each higher node.
 RANGE_BYTES, FANOUT = 1 << 16, 16
@@ -50,20 +50,22 @@ def audit_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     ``right``). Repeated rows count once. Null archives, offsets and records are compared like
     values. An empty replica lacks every record.
     """
-    trees = [[keep_table(_leaves(x), "fixity")] for x in (left, right)]
-    last = max(tree[0].agg(F.max("place")).first()[0] or 0 for tree in trees)
-    widths, last = [RANGE_BYTES], last // RANGE_BYTES
-    while last:  # up to one root per archive
-        widths.append(FANOUT)
-        last //= FANOUT
-    for tree in trees:
-        for width in widths:
-            tree.append(_parents(tree[-1], width))
-    unequal = _unequal(trees[0][-1], trees[1][-1])
-    for depth in range(len(widths) - 1, -1, -1):
-        unequal = keep_table(unequal.select("archive", "place"), "fixity")
-        up = F.expr(f"n.archive <=> u.archive and n.place div {widths[depth]} <=> u.place")
-        unequal = _unequal(*[tree[depth].alias("n").join(unequal.alias("u"), up, "left_semi") for tree in trees])
-    problem = (F.when(F.col("right_hash").isNull(), "missing").when(F.col("left_hash").isNull(), "extra")
-               .otherwise("altered"))
-    return unequal.select("archive", F.col("place").alias("offset"), "record_id", problem.alias("problem"))
+    with scratch_tables(left.sparkSession, "fixity") as keep:
+        trees = [[keep(_leaves(x))] for x in (left, right)]
+        last = max(tree[0].agg(F.max("place")).first()[0] or 0 for tree in trees)
+        widths, last = [RANGE_BYTES], last // RANGE_BYTES
+        while last:  # up to one root per archive
+            widths.append(FANOUT)
+            last //= FANOUT
+        for tree in trees:
+            for width in widths:
+                tree.append(_parents(tree[-1], width))
+        unequal = _unequal(trees[0][-1], trees[1][-1])
+        for depth in range(len(widths) - 1, -1, -1):
+            unequal = keep(unequal.select("archive", "place"))
+            up = F.expr(f"n.archive <=> u.archive and n.place div {widths[depth]} <=> u.place")
+            unequal = _unequal(*[tree[depth].alias("n").join(unequal.alias("u"), up, "left_semi") for tree in trees])
+        problem = (F.when(F.col("right_hash").isNull(), "missing").when(F.col("left_hash").isNull(), "extra")
+                   .otherwise("altered"))
+        return keep_table(unequal.select("archive", F.col("place").alias("offset"), "record_id",
+                                             problem.alias("problem")), "fixity")

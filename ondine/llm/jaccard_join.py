@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ondine.llm.hashing import mix, runs, shingle_sets
 from ondine.operators.graph import connected_components
-from ondine.session import keep_table
+from ondine.session import keep_table, scratch_tables
 
 #: 64-bit words of the parity sketch.
 SKETCH_WORDS = 8
@@ -133,58 +133,51 @@ def _linked(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> D
 
 
 def _may_link(percent: int) -> F.Column:
-    """Whether sizes and sketches of a and b allow a link; false only where there is none."""
-    small, large = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    unlike = F.aggregate(F.zip_with("a.sketch", "b.sketch", lambda x, y: F.bit_count(
-        x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    """Whether sizes and sketches of x and y allow a link; false only where there is none."""
+    small, large = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
+    unlike = sum(F.bit_count(F.col(f"x.sketch{i}").bitwiseXOR(F.col(f"y.sketch{i}"))) for i in range(SKETCH_WORDS))
     return (100 * small >= percent * large) & (unlike * percent <= (100 - percent) * small)
 
 
 def _grouped(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Every row's ``doc_id, text_key, n_shingles`` and the ``label`` of its component."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                        F.xxhash64("text").alias("text_key"))
-    summaries = keep_table(texts.mapInPandas(
-        _summaries(n_words, percent), "doc_id long, text_key long, n_shingles long, "
-        "set_key long, sketch array<long>, marks array<long>"), "near-copies")
-    classes = (summaries.where("n_shingles > 0").select(
-        "set_key", "text_key", F.col("n_shingles").alias("size"), "sketch", "marks")
-        .dropDuplicates(["set_key"]))
-    by_mark = Window.partitionBy("mark")
-    shared = keep_table(
-        classes.select("set_key", F.explode("marks").alias("mark"))
-        .withColumn("pivot", F.min("set_key").over(by_mark))
-        .withColumn("last", F.max("set_key").over(by_mark))
-        .where("pivot < last").drop("last"), "near-copies")
-    known = summaries.select("set_key", F.struct(
-        F.col("n_shingles").alias("size"), "sketch", F.col("text_key").alias("text")).alias("of")
-        ).dropDuplicates(["set_key"])
-
-    def tested(pairs: DataFrame) -> DataFrame:
-        described = (pairs.join(known.select(F.col("set_key").alias("a_key"), F.col("of").alias("a")), "a_key")
-                     .join(known.select(F.col("set_key").alias("b_key"), F.col("of").alias("b")), "b_key")
-                     .where(_may_link(percent)))
-        likely = described.select(
-            F.col("a_key"), F.col("b_key"), F.col("a.size").alias("a_size"),
-            F.col("b.size").alias("b_size"), F.col("a.text").alias("a_text"),
-            F.col("b.text").alias("b_text")).withColumnsRenamed({"a_key": "a", "b_key": "b"})
-        return keep_table(_linked(keep_table(likely, "near-copies"), texts, n_words, percent),
-                          "near-copies")
-
-    links = tested(shared.where("set_key <> pivot")
-                   .select(F.col("pivot").alias("a_key"), F.col("set_key").alias("b_key")).distinct())
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    found = connected_components(nodes, links).withColumnRenamed("node", "set_key")
-    marked = (shared.where("set_key <> pivot").join(found, "set_key", "left")
-              .withColumn("label", F.coalesce("label", "set_key")))
-    rest = (marked.alias("x").join(marked.alias("y"), F.expr(
-        "x.mark = y.mark and x.set_key < y.set_key and x.label <> y.label"))
-        .select(F.col("x.set_key").alias("a_key"), F.col("y.set_key").alias("b_key")).distinct())
-    links = links.unionByName(tested(rest))
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    labels = connected_components(nodes, links).withColumnRenamed("node", "set_key")
-    return (summaries.select("doc_id", "text_key", "n_shingles", "set_key").join(labels, "set_key", "left")
-            .withColumn("label", F.coalesce("label", "set_key")).drop("set_key"))
+    with scratch_tables(docs.sparkSession, "near-copies") as keep:
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                            F.xxhash64("text").alias("text_key"))
+        summaries = keep(texts.mapInPandas(
+            _summaries(n_words, percent), "doc_id long, text_key long, n_shingles long, "
+            "set_key long, sketch array<long>, marks array<long>"))
+        classes = (summaries.where("n_shingles > 0").select(
+            "set_key", "text_key", F.col("n_shingles").alias("size"), "sketch", "marks")
+            .dropDuplicates(["set_key"]))
+        by_mark = Window.partitionBy("mark")
+        alike = (classes.select("set_key", F.explode("marks").alias("mark"))
+                 .withColumn("pivot", F.min("set_key").over(by_mark))
+                 .withColumn("last", F.max("set_key").over(by_mark)).where("pivot < last").drop("last"))
+        shared = keep(alike.join(classes.select(
+            "set_key", "text_key", "size", *[F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_WORDS)]),
+            "set_key"))
+
+        def tested(x: DataFrame, y: DataFrame, condition: str) -> DataFrame:
+            """Links among the pairs with a common mark that meet the condition."""
+            pairs = (x.alias("x").join(y.alias("y"), F.expr(f"x.mark = y.mark and {condition}") & _may_link(percent))
+                     .select(*[F.col(f"{side}.{c}").alias(name) for side, end in (("x", "a"), ("y", "b"))
+                               for c, name in (("set_key", end), ("size", f"{end}_size"), ("text_key", f"{end}_text"))])
+                     .distinct())
+            return keep(_linked(keep(pairs), texts, n_words, percent))
+
+        def components(links: DataFrame) -> DataFrame:
+            nodes = links.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
+            return connected_components(nodes.withColumnRenamed("set_key", "node"), links).withColumnRenamed(
+                "node", "set_key")
+
+        links = tested(shared.where("set_key = pivot"), shared, "x.set_key < y.set_key")
+        rest = (shared.where("set_key <> pivot").join(components(links), "set_key", "left")
+                .withColumn("label", F.coalesce("label", "set_key")))
+        labels = components(links.unionByName(
+            tested(rest, rest, "x.set_key < y.set_key and x.label <> y.label")))
+        return keep_table(summaries.select("doc_id", "text_key", "n_shingles", "set_key").join(labels, "set_key", "left")
+                          .withColumn("label", F.coalesce("label", "set_key")).drop("set_key"), "near-copies")
 
 
 def near_copies(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ondine.session import keep_table
+from ondine.session import keep_table, scratch_tables
 
 #: Lines in the rolling hash's window.
 WINDOW_LINES = 2
@@ -51,32 +51,33 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = [c for c in docs.columns if c.lower() != "removed_lines"]
     packed = docs.select(F.struct(*kept).alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
     lines = F.split("doc.text", "\n", -1)
-    chunks = keep_table(
-        packed.where(F.contains("doc.text", F.lit("\n")))
-        .select("row_key", F.col("doc.doc_id").alias("doc_id"), lines.alias("lines"))
-        .select("row_key", "doc_id", F.inline(F.filter(_chunks(F.col("lines")), lambda c: c["length"] > 1))),
-        "line-chunks").distinct()
-    repeated = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("hash")
-    suspects = keep_table(chunks.join(repeated, "hash"), "line-chunks")
-    per_row = suspects.groupBy("row_key").agg(
-        F.collect_list(F.struct("start", "length", "hash")).alias("suspects"))
-    with_suspects = packed.join(per_row, "row_key", "left")
-
-    # One text per hash, or else the hash proves nothing and its chunks stay.
-    compared = (with_suspects.where("suspects is not null")
-                .select(lines.alias("lines"), F.explode("suspects").alias("chunk"))
-                .groupBy(F.col("chunk.hash").alias("hash"), _joined(F.col("lines"), F.col("chunk")).alias("bytes"))
-                .agg(F.lit(1).alias("one")).groupBy("hash").agg(F.count("one").alias("texts")).where("texts = 1"))
-    first = suspects.groupBy("hash").agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "start")).alias("first"))
-    copies = (suspects.join(compared, "hash", "left_semi").join(first, "hash")
-              .where("row_key <> first.row_key or start <> first.start")
-              .groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("copies")))
-    copies = keep_table(copies, "line-chunks")
+    with scratch_tables(docs.sparkSession, "line-chunks") as keep:
+        chunks = keep(
+            packed.where(F.contains("doc.text", F.lit("\n")))
+            .select("row_key", F.col("doc.doc_id").alias("doc_id"), lines.alias("lines"))
+            .select("row_key", "doc_id", F.inline(F.filter(_chunks(F.col("lines")), lambda c: c["length"] > 1)))).distinct()
+        repeated = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("hash")
+        suspects = keep(chunks.join(repeated, "hash"))
+        per_row = suspects.groupBy("row_key").agg(
+            F.collect_list(F.struct("start", "length", "hash")).alias("suspects"))
+        # Texts are shuffled by row, however few suspects there are: the cost stays in proportion.
+        with_suspects = packed.hint("merge").join(per_row, "row_key", "left")
+
+        # One text per hash, or else the hash proves nothing and its chunks stay.
+        compared = (with_suspects.where("suspects is not null")
+                    .select(lines.alias("lines"), F.explode("suspects").alias("chunk"))
+                    .groupBy(F.col("chunk.hash").alias("hash"), _joined(F.col("lines"), F.col("chunk")).alias("bytes"))
+                    .agg(F.lit(1).alias("one")).groupBy("hash").agg(F.count("one").alias("texts")).where("texts = 1"))
+        first = suspects.groupBy("hash").agg(F.min(F.struct(
+            F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "start")).alias("first"))
+        copies = (suspects.join(compared, "hash", "left_semi").join(first, "hash")
+                  .where("row_key <> first.row_key or start <> first.start")
+                  .groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("copies")))
+        copies = keep_table(copies, "line-chunks")
 
     gone = F.flatten(F.transform("copies", lambda c: F.sequence(c["start"], c["start"] + c["length"] - 1)))
     rest = F.filter(lines, lambda line, i: ~F.array_contains(F.col("gone"), i + 1))
-    return (packed.join(copies, "row_key", "left").withColumn("gone", gone)
+    return (packed.hint("merge").join(copies, "row_key", "left").withColumn("gone", gone)
             .select(*[F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(rest, "\n"))
                       .alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in kept],
                     F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("removed_lines")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ondine.session import keep_table
+from ondine.session import keep_table, scratch_tables
 
 #: Documents of one source are sampled in groups of about this size.
 GROUP_DOCS = 200
@@ -76,31 +76,33 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, cycle: tuple[
     packed = docs.select(F.struct(*kept).alias("doc"), F.col("source").alias("of"),
                          F.xxhash64("doc_id", "text").alias("key"),
                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sizes = keep_table(packed.select("of", "key", "size"), "source-mixing")
-    totals = sizes.groupBy(F.col("of").alias("source")).agg(
-        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
-    if weights is None:
-        place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-        weighed = totals.withColumn("weight", F.element_at(
-            F.array(*[F.lit(float(w)) for w in cycle]), (place % len(cycle) + 1).cast("int")))
-    else:
-        weighed = (totals.alias("t").join(weights.alias("w"), F.expr("t.source <=> w.source"), "left")
-                   .select("t.*", F.coalesce(F.col("w.weight").cast("double"), F.lit(0.0)).alias("weight")))
-    budget = budget_share * (totals.agg(F.sum("source_size")).first()[0] or 0)
-    plan = keep_table(water_fill(weighed, budget, max_epochs).withColumn(
-        "epochs", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)),
-        "source-mixing")
-
-    # A large source is sampled in many groups, so none gathers in one task.
-    draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    group = F.floor(F.pmod(F.xxhash64("key", F.lit(seed), F.lit("group")), F.lit(1 << 30))
-                    / (1 << 30) * F.ceil(F.col("docs") / GROUP_DOCS))
-    one_more = (sizes.where("size > 0").distinct().join(plan, F.expr("of <=> source")).where("epochs > floor(epochs)")
-                .groupBy("of", group.alias("group"))
-                .agg(F.sort_array(F.collect_list(F.struct(
-                    F.col("size").cast("double").alias("size"), draw.alias("draw"), "key",
-                    (F.col("epochs") - F.floor("epochs")).alias("share"))), asc=False).alias("docs"))
-                .select(F.explode(_sampled(F.col("docs"))).alias("key"), F.lit(1).alias("more")))
-    return (packed.join(one_more, "key", "left").join(plan, F.expr("of <=> source"), "left")
+    with scratch_tables(docs.sparkSession, "source-mixing") as keep:
+        sizes = keep(packed.select("of", "key", "size"))
+        totals = sizes.groupBy(F.col("of").alias("source")).agg(
+            F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
+        if weights is None:
+            place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+            weighed = totals.withColumn("weight", F.element_at(
+                F.array(*[F.lit(float(w)) for w in cycle]), (place % len(cycle) + 1).cast("int")))
+        else:
+            weighed = (totals.alias("t").join(weights.alias("w"), F.expr("t.source <=> w.source"), "left")
+                       .select("t.*", F.coalesce(F.col("w.weight").cast("double"), F.lit(0.0)).alias("weight")))
+        budget = budget_share * (totals.agg(F.sum("source_size")).first()[0] or 0)
+        plan = keep_table(water_fill(weighed, budget, max_epochs).withColumn(
+            "epochs", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)),
+            "source-mixing")
+
+        # A large source is sampled in many groups, so none gathers in one task.
+        draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+        group = F.floor(F.pmod(F.xxhash64("key", F.lit(seed), F.lit("group")), F.lit(1 << 30))
+                        / (1 << 30) * F.ceil(F.col("docs") / GROUP_DOCS))
+        one_more = keep_table(
+            sizes.where("size > 0").distinct().join(plan, F.expr("of <=> source")).where("epochs > floor(epochs)")
+            .groupBy("of", group.alias("group"))
+            .agg(F.sort_array(F.collect_list(F.struct(
+                F.col("size").cast("double").alias("size"), draw.alias("draw"), "key",
+                (F.col("epochs") - F.floor("epochs")).alias("share"))), asc=False).alias("docs"))
+            .select(F.explode(_sampled(F.col("docs"))).alias("key"), F.lit(1).alias("more")), "source-mixing")
+    return (packed.hint("merge").join(one_more, "key", "left").join(plan, F.expr("of <=> source"), "left")
             .select(*[F.col("doc")[c].alias(c) for c in kept], "size", "source_size", "target",
                     (F.floor("epochs") + F.coalesce("more", F.lit(0))).cast("int").alias("copies")))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ondine.session import keep_table
+from ondine.session import scratch_tables
 
 #: Labelled texts from which the chain is fitted, about.
 FIT_TEXTS = 16_000
@@ -103,20 +103,21 @@ def fit_chain(labelled: DataFrame, categories: list[str]) -> Chain:
     """
     known = labelled.where(" and ".join(f"`{c}` is not null" for c in ["text", *categories])).select("text", *categories)
     chance = min(1.0, FIT_TEXTS / max(known.count(), 1))
-    sample = keep_table(known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(chance * (1 << 30))), "toxicity")
-    sums = sample.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
-    if not sums["n"]:
-        return Chain(categories, {}, [np.zeros(i + 1, np.float32) for i in range(len(categories))])
-    terms = _telling_terms(sample, categories, {"": sums["n"], **{c: int(sums[c]) for c in categories}})
-
-    def numbered(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [sorted(terms[t] for t in terms_of(text) & terms.keys()) for text in batch["text"]]
-            yield batch[["draw", *categories]].assign(found=found)
-
-    kinds = ", ".join(f"`{c}` int" for c in categories)
-    rows = (sample.withColumn("draw", F.xxhash64("text")).mapInPandas(numbered, f"draw long, {kinds}, found array<int>")
-            .toPandas().sort_values("draw"))
+    with scratch_tables(labelled.sparkSession, "toxicity") as keep:
+        sample = keep(known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(chance * (1 << 30))))
+        sums = sample.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
+        if not sums["n"]:
+            return Chain(categories, {}, [np.zeros(i + 1, np.float32) for i in range(len(categories))])
+        terms = _telling_terms(sample, categories, {"": sums["n"], **{c: int(sums[c]) for c in categories}})
+
+        def numbered(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = [sorted(terms[t] for t in terms_of(text) & terms.keys()) for text in batch["text"]]
+                yield batch[["draw", *categories]].assign(found=found)
+
+        kinds = ", ".join(f"`{c}` int" for c in categories)
+        rows = (sample.withColumn("draw", F.xxhash64("text")).mapInPandas(numbered, f"draw long, {kinds}, found array<int>")
+                .toPandas().sort_values("draw"))
     x = _features(rows["found"], len(terms))
     fold = np.arange(len(x)) % FOLDS
     weights = []
