@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ondine.llm.hashing import runs
+from ondine.llm.samples import labelled_sample
 
 #: Bytes a filter sees, filters, and units of the last layer.
 WIDTH, FILTERS, HIDDEN = 4, 16, 16
@@ -120,21 +121,19 @@ def _cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch[["label", "draw"]].assign(chunks=rows)
 
 
-def fit_quality(labelled: DataFrame) -> Network | None:
-    """Fit on ``text`` and ``label`` (1 good, 0 bad); None without rows of both classes.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> Network | None:
+    """Fit on the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``) marks.
 
-    About ``FIT_TEXTS`` texts of either class are used, and ``FIT_CHUNKS`` chunks spread over
-    each; which ones depends on the rows only. Rows without text or label are left out.
+    A label is 1 for good and 0 for bad. About ``FIT_TEXTS`` texts of either class are used,
+    and ``FIT_CHUNKS`` chunks spread over each; which ones depends on the ids only. Null texts
+    are left out. Without texts of both classes, the result is None.
     """
-    rows = (labelled.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int"))
-            .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 30))))
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return None
-    most = {k: int(min(1.0, FIT_TEXTS / n) * (1 << 30)) for k, n in counts.items()}
-    sample = (rows.where(F.col("draw") < F.when(F.col("label") == 1, most[1]).otherwise(most[0]))
+    sample = (labelled_sample(docs.select("doc_id", "text"), labels.select("doc_id", "label"), "label", FIT_TEXTS)
+              .where("text is not null").select("text", F.col("label").cast("int"), F.xxhash64("text").alias("draw"))
               .mapInPandas(_cut, "label int, draw long, chunks array<binary>").toPandas()
               .sort_values(["draw", "label"]))
+    if sample["label"].nunique() < 2:
+        return None
     chunks = np.zeros((len(sample), FIT_CHUNKS, 2 * BLOCK + WIDTH - 1), dtype=np.uint8)
     for out, parts in zip(chunks, sample["chunks"], strict=True):
         for i, part in enumerate(parts):

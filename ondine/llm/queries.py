@@ -13,12 +13,15 @@ from ondine.llm.jaccard_join import near_copies
 from ondine.llm.language_id import fit_languages, language_of
 from ondine.llm.line_dedup import remove_repeated_lines
 from ondine.llm.quality_classifier import fit_quality, quality_of
+from ondine.llm.samples import labelled_sample
 from ondine.llm.source_mixing import mix_sources
 from ondine.llm.top_k_search import top_k
 from ondine.llm.toxicity import fit_chain, toxicity_of
 from ondine.llm.url_filter import judge_urls
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+#: Labelled texts, toxic and others each, from which toxicity is learned, about.
+TOXICITY_TEXTS = 8000
 #: Documents under this quality are rejected.
 LEAST_QUALITY = 0.7
 #: Weights that the sources take in turn, and the mix's size as a share of all words.
@@ -88,8 +91,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     labelled toxic serve as the chain's first categories.
     """
     docs = _table(spark, root, "documents")
-    labelled = docs.select("doc_id", "text", "lang").join(
-        _table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
+    labelled = labelled_sample(docs.select("doc_id", "text", "lang"), _table(spark, root, "labels").select(
+        "doc_id", "toxic"), "toxic", TOXICITY_TEXTS)
     langs = [r["lang"] for r in labelled.where("toxic = 1 and lang is not null").groupBy("lang").count()
              .orderBy(F.desc("count"), "lang").limit(8).collect()]
     by_lang = {f"toxic_{lang}": F.when(F.col("lang") == lang, F.col("toxic")).otherwise(0) for lang in langs}
@@ -103,6 +106,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     labels = _table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
-    net = fit_quality(docs.where(~held_out).join(labels, "doc_id"))
+    net = fit_quality(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality_of(net)("text").alias("score"))
             .withColumn("predicted", F.when(F.col("score") >= LEAST_QUALITY, 1).otherwise(0)))

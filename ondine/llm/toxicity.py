@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from ondine.session import scratch_tables
 
-#: Labelled texts from which the chain is fitted, about.
-FIT_TEXTS = 16_000
 #: Terms that the models may use, and documents of a category in which a term must occur.
 MAX_TERMS, LEAST_DOCS = 500, 3
 STEM_CHARS = 4
@@ -98,13 +96,13 @@ def _chance(logit: np.ndarray) -> np.ndarray:
 def fit_chain(labelled: DataFrame, categories: list[str]) -> Chain:
     """Fit the chain on ``text`` and one 0/1 column per category, in the chain's order.
 
-    About ``FIT_TEXTS`` rows are used; which ones depends on the rows only. Rows without a
-    text, or with a null in any category, are left out. Without rows, every chance is 1/2.
+    The driver gets the numbers of the telling terms in each row, so pass a bounded sample.
+    Rows without a text, or with a null in any category, are left out. Without rows, every
+    chance is 1/2.
     """
     known = labelled.where(" and ".join(f"`{c}` is not null" for c in ["text", *categories])).select("text", *categories)
-    chance = min(1.0, FIT_TEXTS / max(known.count(), 1))
     with scratch_tables(labelled.sparkSession, "toxicity") as keep:
-        sample = keep(known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(chance * (1 << 30))))
+        sample = keep(known)
         sums = sample.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
         if not sums["n"]:
             return Chain(categories, {}, [np.zeros(i + 1, np.float32) for i in range(len(categories))])
