@@ -19,8 +19,7 @@ from ondine.session import keep_table, scratch_tables
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    net = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return docs.where(quality_of(net)("text") >= LEAST_QUALITY)
+    return docs.where(quality_of(fit_quality(docs, labels))("text") >= LEAST_QUALITY)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
