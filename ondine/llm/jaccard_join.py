@@ -84,14 +84,16 @@ def _sketch(grams: np.ndarray) -> np.ndarray:
 
 def _summaries(n_words: int, percent: int) -> Callable:
     def summarise(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marked = set()  # of equal sets in a task, only the first brings its marks along
         for batch in batches:
             at = 0
             for texts in runs(batch["text"]):
                 rows = []
                 for grams in shingle_sets(texts, n_words):
-                    key = hashlib.blake2b(grams.tobytes(), digest_size=8).digest()
-                    rows.append((len(grams), int.from_bytes(key, "big", signed=True),
-                                 _sketch(grams), _marks(grams, percent).view(np.int64)))
+                    key = int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "big", signed=True)
+                    marks = None if key in marked else _marks(grams, percent).view(np.int64)
+                    marked.add(key)
+                    rows.append((len(grams), key, _sketch(grams), marks))
                 ids = batch[["doc_id", "text_key"]].iloc[at:at + len(texts)]
                 at += len(texts)
                 made = pd.DataFrame(rows, columns=["n_shingles", "set_key", "sketch", "marks"])
@@ -147,35 +149,44 @@ def _grouped(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
         summaries = keep(texts.mapInPandas(
             _summaries(n_words, percent), "doc_id long, text_key long, n_shingles long, "
             "set_key long, sketch array<long>, marks array<long>"))
-        classes = (summaries.where("n_shingles > 0").select(
-            "set_key", "text_key", F.col("n_shingles").alias("size"), "sketch", "marks")
-            .dropDuplicates(["set_key"]))
+        known = keep(summaries.where("n_shingles > 0").select(
+            "set_key", "text_key", F.col("n_shingles").alias("size"),
+            *[F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_WORDS)]).dropDuplicates(["set_key"]))
         by_mark = Window.partitionBy("mark")
-        alike = (classes.select("set_key", F.explode("marks").alias("mark"))
-                 .withColumn("pivot", F.min("set_key").over(by_mark))
-                 .withColumn("last", F.max("set_key").over(by_mark)).where("pivot < last").drop("last"))
-        shared = keep(alike.join(classes.select(
-            "set_key", "text_key", "size", *[F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_WORDS)]),
-            "set_key"))
-
-        def tested(x: DataFrame, y: DataFrame, condition: str) -> DataFrame:
-            """Links among the pairs with a common mark that meet the condition."""
-            pairs = (x.alias("x").join(y.alias("y"), F.expr(f"x.mark = y.mark and {condition}") & _may_link(percent))
-                     .select(*[F.col(f"{side}.{c}").alias(name) for side, end in (("x", "a"), ("y", "b"))
-                               for c, name in (("set_key", end), ("size", f"{end}_size"), ("text_key", f"{end}_text"))])
-                     .distinct())
-            return keep(_linked(keep(pairs), texts, n_words, percent))
+        shared = keep(summaries.select("set_key", F.explode("marks").alias("mark"))
+                      .withColumn("least", F.min("set_key").over(by_mark))
+                      .withColumn("most", F.max("set_key").over(by_mark)).where("least < most")
+                      .select("mark", "set_key").distinct())
+
+        def tested(pairs: DataFrame) -> DataFrame:
+            """Links among pairs of rows x and y of ``known``."""
+            return keep(_linked(keep(pairs.select(*[
+                F.col(f"{side}.{c}").alias(name) for side, end in (("x", "a"), ("y", "b"))
+                for c, name in (("set_key", end), ("size", f"{end}_size"), ("text_key", f"{end}_text"))])
+                .distinct()), texts, n_words, percent))
 
         def components(links: DataFrame) -> DataFrame:
             nodes = links.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
             return connected_components(nodes.withColumnRenamed("set_key", "node"), links).withColumnRenamed(
                 "node", "set_key")
 
-        links = tested(shared.where("set_key = pivot"), shared, "x.set_key < y.set_key")
-        rest = (shared.where("set_key <> pivot").join(components(links), "set_key", "left")
-                .withColumn("label", F.coalesce("label", "set_key")))
-        labels = components(links.unionByName(
-            tested(rest, rest, "x.set_key < y.set_key and x.label <> y.label")))
+        # Each mark has a pivot of its own, so a document meets many and large groups connect.
+        pivots = shared.groupBy("mark").agg(F.min_by("set_key", F.xxhash64("set_key", "mark")).alias("pivot"))
+        near = shared.join(pivots, "mark").where("set_key <> pivot").select(
+            F.least("set_key", "pivot").alias("a"), F.greatest("set_key", "pivot").alias("b")).distinct()
+        links = tested(near.join(known.alias("x"), F.expr("a = x.set_key"))
+                       .join(known.alias("y"), F.expr("b = y.set_key") & _may_link(percent)))
+
+        # What is left: documents with a common mark in different components.
+        rest = (shared.join(components(links), "set_key", "left")
+                .withColumn("label", F.coalesce("label", "set_key"))
+                .withColumn("least", F.min("label").over(by_mark))
+                .withColumn("most", F.max("label").over(by_mark)).where("least < most")
+                .select("mark", "label", "set_key").join(known, "set_key"))
+        rest = keep(rest)
+        links = links.unionByName(tested(rest.alias("x").join(rest.alias("y"), F.expr(
+            "x.mark = y.mark and x.set_key < y.set_key and x.label <> y.label") & _may_link(percent))))
+        labels = components(links)
         return keep_table(summaries.select("doc_id", "text_key", "n_shingles", "set_key").join(labels, "set_key", "left")
                           .withColumn("label", F.coalesce("label", "set_key")).drop("set_key"), "near-copies")
 
