@@ -32,6 +32,11 @@ def json_keys(text) -> Column:
     return F.json_object_keys(col_(text))
 
 
+def is_one_json_value(text) -> Column:
+    """True when the text is exactly one JSON value, with nothing behind it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col_(text), F.lit("]"))) == 1, F.lit(False))
+
+
 def has_key(keys, name: str) -> Column:
     """True when ``name`` is a key (whatever its value, null included)."""
     return F.coalesce(F.array_contains(col_(keys), name), F.lit(False))

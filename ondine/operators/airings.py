@@ -46,18 +46,21 @@ def latest_fields() -> dict:
     }
 
 
-def with_airing_key(docs: DataFrame) -> DataFrame:
+def with_airing_key(docs: DataFrame, keep_all: bool = False) -> DataFrame:
     """Add the airing identity columns; drop documents that have neither an id nor a start.
 
+    ``keep_all`` keeps those too, with both columns null.
+
     ``step_id`` keeps a real id and is null for airings identified by their start;
     ``start_key`` holds the start text for those and is null otherwise.
     """
     sid = F.col("step_id")
     real_id = sid.isNotNull() & (sid != "")
-    return (docs.withColumns({
+    keyed = docs.withColumns({
         "step_id": F.when(real_id, sid),
         "start_key": F.when(~real_id, F.col("broadcast_start")),
-    }).filter(F.col("step_id").isNotNull() | F.col("start_key").isNotNull()))
+    })
+    return keyed if keep_all else keyed.filter(F.col("step_id").isNotNull() | F.col("start_key").isNotNull())
 
 
 def distinct_broadcasts(docs: DataFrame) -> DataFrame:

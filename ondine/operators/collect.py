@@ -36,7 +36,8 @@ def with_triage(responses: DataFrame) -> DataFrame:
     keep the raw JSON of each member), then ``data`` once and ``grid`` once: three
     parses of shrinking text instead of one per question asked.
     """
-    df = responses.withColumn("_body", F.from_json("body", "map<string,string>"))
+    df = responses.withColumn("_body", F.when(
+        C.is_one_json_value("body"), F.from_json("body", "map<string,string>")))
     df = df.withColumn("_data", F.from_json(F.col("_body")["data"], "map<string,string>"))
     df = df.withColumn("grid", F.from_json(F.col("_data")["grid"], "array<string>"))
     body_keys, data_keys = F.map_keys("_body"), F.map_keys("_data")

@@ -64,7 +64,7 @@ def with_decoded(records: DataFrame) -> DataFrame:
                  .when(F.col("_v._corrupt").isNull(), F.lit(True))
                  .otherwise(F.json_object_keys("value").isNotNull()))
     reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(~is_object, "invalid_json")
+              .when(~is_object | ~C.is_one_json_value("value"), "invalid_json")
               .when(F.col("_v.station_id").isNull() | F.col("_v.snapshot_time").isNull(),
                     "missing_keys"))
     return df.withColumn("reason", reason)

@@ -128,7 +128,8 @@ def topic_duplicates(messages: DataFrame) -> DataFrame:
 
 def payload_audit(records: DataFrame) -> DataFrame:
     """Records, invalid JSON, bytes and field counts per content type of the payload."""
-    v = records.filter(F.col("value").isNotNull()).withColumn("_keys", F.json_object_keys("value"))
+    v = records.filter(F.col("value").isNotNull()).withColumn(
+        "_keys", F.when(C.is_one_json_value("value"), F.json_object_keys("value")))
     ct = F.when(F.expr("schema_of_variant(try_variant_get(try_parse_json(value), "
                        "'$.content_type'))") == "STRING",
                 F.expr("try_variant_get(try_parse_json(value), '$.content_type', 'string')"))

@@ -48,13 +48,23 @@ def overwrite_days(df: DataFrame, path: str, day_col: str = "snapshot_date",
     spark = df.sparkSession
     n = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != day_col]), F.lit(n))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.repartition(F.col(day_col), spread).write.mode("overwrite").partitionBy(day_col)
-         .parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.repartition(F.col(day_col), spread).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))
+
+
+def _on_days_of(stored: DataFrame, rows: DataFrame, day_col: str) -> DataFrame:
+    """Stored rows of the days that occur in ``rows``; a null day is a day too."""
+    days = [r[0] for r in rows.select(day_col).distinct().collect()]
+    listed = F.col(day_col).isin([d for d in days if d is not None])
+    return stored.filter(listed | F.col(day_col).isNull() if None in days else listed)
+
+
+def _without(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` whose key isn't among ``others``; null key values equal each other."""
+    same = F.lit(True)
+    for c in key:
+        same = same & F.col(f"rows.{c}").eqNullSafe(F.col(f"others.{c}"))
+    return rows.alias("rows").join(others.select(*key).alias("others"), same, "left_anti")
 
 
 def upsert_by_key(new_rows: DataFrame, path: str, key: list[str],
@@ -69,11 +79,10 @@ def upsert_by_key(new_rows: DataFrame, path: str, key: list[str],
         overwrite_days(new_rows, path, day_col)
         return
     new_rows = _materialise(new_rows)
-    days = [r[0] for r in new_rows.select(day_col).distinct().collect()]
-    if not days:
+    if new_rows.isEmpty():
         return
-    stored = spark.read.parquet(path).filter(F.col(day_col).isin(days))
-    kept = stored.join(new_rows.select(*key), key, "left_anti")
+    stored = _on_days_of(spark.read.parquet(path), new_rows, day_col)
+    kept = _without(stored, new_rows, key)
     merged = _materialise(kept.unionByName(new_rows.select(*stored.columns)))
     overwrite_days(merged, path, day_col)
 
@@ -83,9 +92,7 @@ def append_new(rows: DataFrame, path: str, key: list[str], day_col: str = "snaps
     spark = rows.sparkSession
     rows = _materialise(rows.dropDuplicates(key))
     if exists(spark, path):
-        days = [r[0] for r in rows.select(day_col).distinct().collect()]
-        stored = spark.read.parquet(path).filter(F.col(day_col).isin(days)).select(*key)
-        rows = _materialise(rows.join(stored, key, "left_anti"))
+        rows = _materialise(_without(rows, _on_days_of(spark.read.parquet(path), rows, day_col), key))
     n = rows.count()
     if n:
         rows.write.mode("append").partitionBy(day_col).parquet(path)

@@ -3,15 +3,17 @@ newly landed files (or a Kafka topic), with checkpointed progress.
 
 Every job writes through ``foreachBatch`` into a keyed Parquet table, so that a replayed
 micro-batch (after a failure between the write and the commit of progress) rewrites the
-same rows instead of adding them twice. Windowed reports keep their running aggregate in
-Spark's state store (update mode) and upsert the changed windows; their watermark delay
-is longer than the latest a record may arrive, so late records still count in their own
-window and the final table equals the batch aggregate.
+same rows instead of adding them twice. Windowed reports append each batch's records once to
+a day-partitioned table beside the report, compute the windows that the batch touches from
+it, and upsert those. Nothing is dropped for being late, no state grows with the history,
+and the final table equals the batch aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,9 +25,6 @@ from ondine.operators import index as I
 from ondine.session import prepare
 from ondine.sources import sinks
 
-#: Longest a topic record may arrive after its snapshot (late polls arrive within 6 h).
-LATE_ARRIVAL = "7 hours"
-
 
 # ---------------------------------------------------------------------------- sources
 
@@ -85,7 +84,8 @@ def index_stream(spark: SparkSession, topic_path: str, index_path: str, rejects_
         sinks.append_new(bad, rejects_path, ["partition", "offset"])
         docs = I.as_index_document(I.latest_per_doc(I.enrich(decoded)))
         if echo:
-            docs.select("doc_id", "station_id", "content_type", "event_time").show(truncate=False)
+            for row in I.as_index_document(I.enrich(decoded)).toJSON().toLocalIterator():
+                print(row)
         sinks.upsert_by_key(docs, index_path, ["doc_id"])
 
     return _start(records, batch, checkpoint, trigger)
@@ -126,78 +126,88 @@ def collect_stream(spark: SparkSession, responses_path: str, stations: DataFrame
 # ------------------------------------------------------------------- windowed reports
 
 def _accepted(records: DataFrame) -> DataFrame:
-    """Accepted, enriched records with their airing identity (streaming-safe)."""
-    docs = I.enrich(I.with_decoded(records))
-    return A.with_airing_key(docs).withColumn(
-        "airing", F.to_json(F.struct("step_id", "start_key")))
+    """Accepted, enriched records; ``airing`` is null where a record doesn't identify one."""
+    docs = A.with_airing_key(I.enrich(I.with_decoded(records)), keep_all=True)
+    return docs.withColumn("airing", F.when(
+        F.coalesce("step_id", "start_key").isNotNull(), F.to_json(F.struct("step_id", "start_key"))))
 
 
 def _upsert_stream(agg: DataFrame, out_path: str, key: list[str], checkpoint: str,
-                   trigger: dict | None, day_from: str) -> StreamingQuery:
+                   trigger: dict | None, part: Column) -> StreamingQuery:
     def batch(df: DataFrame, _epoch: int) -> None:
-        sinks.upsert_by_key(df.withColumn("snapshot_date", F.to_date(day_from)), out_path, key)
+        sinks.upsert_by_key(df.withColumn("snapshot_date", part), out_path, key)
     return _start(agg, batch, checkpoint, trigger, mode="update")
 
 
+def _window_stream(records: DataFrame, report: Callable[[DataFrame], DataFrame], window: str,
+                   key: list[str], out_path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Keep ``report`` up to date per event-time window (of a day at most), late records included.
+
+    ``report`` aggregates all records of some windows by ``window_start, window_end`` and
+    more. The records lie in ``<out_path>_records``, each once by partition and offset.
+    """
+    def batch(df: DataFrame, _epoch: int) -> None:
+        spark = df.sparkSession
+        seen = (_accepted(df).filter(F.col("event_time").isNotNull())
+                .withColumn("_w", F.window("event_time", window))
+                .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                        "partition", "offset", "station_id", "airing", "is_current", "content_type", "themes",
+                        "has_podcast", F.col("podcast_episode.duration").alias("podcast_duration"),
+                        (F.unix_seconds("broadcast_end_time") - F.unix_seconds("broadcast_start_time"))
+                        .alias("duration_s"), F.to_date("_w.start").alias("snapshot_date")).persist())
+        sinks.append_new(seen, f"{out_path}_records", ["partition", "offset"])
+        if not seen.isEmpty():
+            touched = seen.select("snapshot_date", "window_start").distinct()
+            whole = spark.read.parquet(f"{out_path}_records").join(
+                touched, ["snapshot_date", "window_start"], "left_semi")
+            sinks.upsert_by_key(report(whole).withColumn("snapshot_date", F.to_date("window_start")), out_path, key)
+        seen.unpersist()
+
+    return _start(records, batch, checkpoint, trigger)
+
+
 def station_activity_stream(records: DataFrame, out_path: str, checkpoint: str,
-                            trigger: dict | None = None, delay: str = LATE_ARRIVAL):
+                            trigger: dict | None = None):
     """Observations and distinct airings per station per 5-minute window."""
-    a = _accepted(records).withWatermark("event_time", delay)
-    # Copies of one record share (partition, offset): counting distinct pairs in the
-    # window's state keeps a single stateful operator.
-    agg = (a.groupBy(F.window("event_time", "5 minutes"), "station_id")
-           .agg(F.size(F.collect_set(F.struct("partition", "offset"))).cast("bigint")
-                .alias("observations"),
-                F.size(F.collect_set("airing")).cast("bigint").alias("airings"))
-           .select(F.col("window.start").alias("window_start"),
-                   F.col("window.end").alias("window_end"), "station_id", "observations",
-                   "airings"))
-    return _upsert_stream(agg, out_path, ["window_start", "station_id"], checkpoint, trigger,
-                          "window_start")
+    def report(a: DataFrame) -> DataFrame:
+        return a.groupBy("window_start", "window_end", "station_id").agg(
+            F.count(F.lit(1)).alias("observations"), F.count_distinct("airing").alias("airings"))
+    return _window_stream(records, report, "5 minutes", ["window_start", "station_id"], out_path, checkpoint, trigger)
 
 
 def live_themes_stream(records: DataFrame, out_path: str, checkpoint: str,
-                       trigger: dict | None = None, delay: str = LATE_ARRIVAL):
+                       trigger: dict | None = None):
     """Distinct on-air airings per theme per 5-minute window."""
-    a = _accepted(records).filter(F.col("is_current")).withWatermark("event_time", delay)
-    t = a.select("event_time", "airing",
-                 F.explode(F.array_distinct("themes")).alias("theme"))
-    agg = (t.groupBy(F.window("event_time", "5 minutes"), "theme")
-           .agg(F.size(F.collect_set("airing")).cast("bigint").alias("airings"))
-           .select(F.col("window.start").alias("window_start"), "theme", "airings"))
-    return _upsert_stream(agg, out_path, ["window_start", "theme"], checkpoint, trigger,
-                          "window_start")
+    def report(a: DataFrame) -> DataFrame:
+        live = a.filter("is_current and airing is not null")
+        return (live.select("window_start", "airing", F.explode(F.array_distinct("themes")).alias("theme"))
+                .groupBy("window_start", "theme").agg(F.count_distinct("airing").alias("airings")))
+    return _window_stream(records, report, "5 minutes", ["window_start", "theme"], out_path, checkpoint, trigger)
 
 
 def music_talk_stream(records: DataFrame, out_path: str, checkpoint: str,
-                      trigger: dict | None = None, delay: str = LATE_ARRIVAL):
+                      trigger: dict | None = None):
     """Hourly distinct on-air music, talk and filler airings per station."""
-    a = _accepted(records).filter(F.col("is_current")).withWatermark("event_time", delay)
-
     def n(t):
-        return F.size(F.collect_set(F.when(F.col("content_type") == t, F.col("airing"))))
-    agg = (a.groupBy(F.window("event_time", "1 hour"), "station_id")
-           .agg(n("music").cast("bigint").alias("music"), n("show").cast("bigint").alias("talk"),
-                n("blank").cast("bigint").alias("blank"))
-           .select(F.col("window.start").alias("window_start"), "station_id", "music", "talk",
-                   "blank",
-                   F.try_divide(F.col("music").cast("double"), F.col("talk")).alias("count_ratio")))
-    return _upsert_stream(agg, out_path, ["window_start", "station_id"], checkpoint, trigger,
-                          "window_start")
+        return F.count_distinct(F.when(F.col("content_type") == t, F.col("airing")))
+
+    def report(a: DataFrame) -> DataFrame:
+        return (a.filter("is_current and airing is not null").groupBy("window_start", "station_id")
+                .agg(n("music").alias("music"), n("show").alias("talk"), n("blank").alias("blank"))
+                .withColumn("count_ratio", F.try_divide(F.col("music").cast("double"), F.col("talk"))))
+    return _window_stream(records, report, "1 hour", ["window_start", "station_id"], out_path, checkpoint, trigger)
 
 
 def theme_pairs_stream(records: DataFrame, out_path: str, checkpoint: str,
-                       trigger: dict | None = None, delay: str = LATE_ARRIVAL):
+                       trigger: dict | None = None):
     """Hourly co-occurring theme pairs over on-air records, counted by distinct airing."""
-    a = _accepted(records).filter(F.col("is_current")).withWatermark("event_time", delay)
-    p = a.select("event_time", "airing",
-                 F.explode(C.theme_pairs("themes")).alias("_p"))
-    agg = (p.groupBy(F.window("event_time", "1 hour"), F.col("_p.theme_a").alias("theme_a"),
-                     F.col("_p.theme_b").alias("theme_b"))
-           .agg(F.size(F.collect_set("airing")).cast("bigint").alias("airings"))
-           .select(F.col("window.start").alias("window_start"), "theme_a", "theme_b", "airings"))
-    return _upsert_stream(agg, out_path, ["window_start", "theme_a", "theme_b"], checkpoint,
-                          trigger, "window_start")
+    def report(a: DataFrame) -> DataFrame:
+        return (a.filter("is_current and airing is not null")
+                .select("window_start", "airing", F.explode(C.theme_pairs("themes")).alias("_p"))
+                .groupBy("window_start", F.col("_p.theme_a").alias("theme_a"), F.col("_p.theme_b").alias("theme_b"))
+                .agg(F.count_distinct("airing").alias("airings")))
+    return _window_stream(records, report, "1 hour", ["window_start", "theme_a", "theme_b"], out_path, checkpoint,
+                          trigger)
 
 
 def now_playing_stream(records: DataFrame, out_path: str, checkpoint: str,
@@ -207,7 +217,7 @@ def now_playing_stream(records: DataFrame, out_path: str, checkpoint: str,
     The state is one row per station. Readers still compare ``end_time`` with their
     own clock. Refreshed every minute by default.
     """
-    a = _accepted(records).filter(F.col("is_current"))
+    a = _accepted(records).filter("is_current and airing is not null")
     latest = F.max_by(F.struct(
         "step_id", "snapshot_time", "content_type",
         F.when(F.col("content_type") == "show", F.col("episode_title"))
@@ -225,7 +235,7 @@ def now_playing_stream(records: DataFrame, out_path: str, checkpoint: str,
 
 
 def cycle_report_stream(responses: DataFrame, out_path: str, checkpoint: str,
-                        trigger: dict | None = None, delay: str = LATE_ARRIVAL):
+                        trigger: dict | None = None):
     """Per-cycle collector counters maintained as response files land.
 
     Each response contributes one small struct (station, poll instant, kept steps,
@@ -233,7 +243,6 @@ def cycle_report_stream(responses: DataFrame, out_path: str, checkpoint: str,
     structs, so a response landed twice counts once and every counter derives from the
     set. State is one row per cycle (about 40 entries each).
     """
-    del delay
     per = CO.with_triage(responses).withColumn("_docs", CO.kept_step_count())
     seen = F.collect_set(F.struct("station_id", "polled_at", F.col("_docs").alias("docs"),
                                   F.col("counted_request").alias("req"))).alias("_s")
@@ -246,55 +255,26 @@ def cycle_report_stream(responses: DataFrame, out_path: str, checkpoint: str,
         F.aggregate("_s", F.lit(0).cast("bigint"), lambda acc, x: acc + x["docs"])
         .alias("documents"),
         F.size(F.filter("_s", lambda x: x["req"])).cast("bigint").alias("requests"))
-    return _upsert_stream(agg.withColumn("_d", F.lit("1970-01-01")), out_path, ["cycle_id"],
-                          checkpoint, trigger, "_d")
-
-
-DEDUP_SCHEMA = ("station_id string, step_id string, broadcast_start string, "
-                "content_type string, first_snapshot string, offset long")
+    # Partitions of 288 cycles, a day of them: a batch rewrites only those that it touches.
+    return _upsert_stream(agg, out_path, ["cycle_id"], checkpoint, trigger, F.expr("cycle_id div 288"))
 
 
 def dedup_airings_stream(records: DataFrame, out_path: str, checkpoint: str,
-                         trigger: dict | None = None, memory: str = "6 hours"):
+                         trigger: dict | None = None):
     """Emit each airing once, with the values of its record of least offset.
 
-    A custom stateful operator (``applyInPandasWithState``): the first micro-batch that
-    sees an airing emits its least-offset record and remembers the airing until the
-    event-time watermark has passed its last sighting by ``memory`` (longer than the
-    lookback plus the longest airing), then forgets it.
+    The first micro-batch that sees an airing appends that record; later ones find it
+    stored under its starting day. However late an airing's first record comes, it counts.
     """
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    hours = pd.Timedelta(memory)
-    a = (_accepted(records).withWatermark("event_time", memory)
-         .select("station_id", "step_id", "start_key", "broadcast_start", "content_type",
-                 "snapshot_time", "offset", "event_time"))
-
-    def first_sighting(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches]
-        pdf = pd.concat(frames) if frames else pd.DataFrame()
-        latest = pd.Timestamp(pdf["event_time"].max()) if len(pdf) else None
-        if not state.exists and len(pdf):
-            row = pdf.sort_values("offset").iloc[0]
-            state.update((True,))
-            yield pd.DataFrame([{
-                "station_id": row["station_id"], "step_id": row["step_id"],
-                "broadcast_start": row["broadcast_start"], "content_type": row["content_type"],
-                "first_snapshot": row["snapshot_time"], "offset": int(row["offset"])}])
-        if latest is not None:
-            state.setTimeoutTimestamp(int((latest + hours).timestamp() * 1000))
-
-    out = a.groupBy("station_id", "step_id", "start_key").applyInPandasWithState(
-        first_sighting, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    first = F.min_by(F.struct("broadcast_start", "content_type", F.col("snapshot_time").alias("first_snapshot"),
+                              "offset", F.to_date("broadcast_start_time").alias("snapshot_date")),
+                     F.struct("offset", "partition"))
 
     def batch(df: DataFrame, _epoch: int) -> None:
-        sinks.append_new(df.withColumn("snapshot_date", F.lit("all")), out_path,
-                         ["station_id", "step_id", "broadcast_start"])
-    return _start(out, batch, checkpoint, trigger)
+        airings = (_accepted(df).filter("airing is not null").groupBy("station_id", "step_id", "start_key")
+                   .agg(first.alias("_f")).select("station_id", "step_id", "start_key", "_f.*"))
+        sinks.append_new(airings, out_path, ["station_id", "step_id", "start_key"])
+    return _start(records, batch, checkpoint, trigger)
 
 
 def lateness_stream(records: DataFrame, out_path: str, checkpoint: str,
@@ -372,39 +352,32 @@ def _airing_set_metrics(metric: str):
 
 def metrics_stream(records: DataFrame, metric: str, out_path: str, checkpoint: str,
                    stations: DataFrame | None = None, window: str = "1 hour",
-                   trigger: dict | None = None, delay: str = LATE_ARRIVAL):
+                   trigger: dict | None = None):
     """Windowed forms of the per-station airing metrics over on-air records.
 
     ``metric`` is ``broadcast_metrics`` (airings, shows, mean duration),
     ``podcast_availability`` (shows with a podcast, rate, mean episode length) or
     ``geo_distribution`` (content mix and theme variety of local stations; needs the
-    roster). The state per (window, station) is the set of distinct airings seen on air,
+    roster). A window's report comes from the set of distinct airings seen on air,
     each a small struct, so repeated sightings count once and every metric derives from
     the set; the changed windows are upserted.
     """
-    a = _accepted(records).filter(F.col("is_current")).withWatermark("event_time", delay)
+    local = None
     if metric == "geo_distribution":
         if stations is None:
             raise ValueError("geo_distribution needs the station roster")
-        local = C.broadcast_if_small(stations.filter(F.col("station_group") == "local")
-                                     .select("station_id", "lat", "lon")
-                                     .dropDuplicates(["station_id"]))
-        a = a.join(local, "station_id")
-        keys = [F.window("event_time", window), "station_id", "lat", "lon"]
-    else:
-        keys = [F.window("event_time", window), "station_id"]
-    airing = F.struct(
-        "airing", "content_type",
-        (F.unix_seconds("broadcast_end_time") - F.unix_seconds("broadcast_start_time"))
-        .alias("duration_s"),
-        "has_podcast", F.col("podcast_episode.duration").alias("podcast_duration"),
-        F.coalesce(F.array_distinct("themes"), F.array().cast("array<string>")).alias("themes"))
-    agg = a.groupBy(*keys).agg(F.collect_set(airing).alias("_s"))
-    extra = ["lat", "lon"] if metric == "geo_distribution" else []
-    out = agg.select(F.col("window.start").alias("window_start"), "station_id", *extra,
-                     *_airing_set_metrics(metric))
-    return _upsert_stream(out, out_path, ["window_start", "station_id"], checkpoint, trigger,
-                          "window_start")
+        local = (stations.filter(F.col("station_group") == "local").select("station_id", "lat", "lon")
+                 .dropDuplicates(["station_id"]))
+    airing = F.struct("airing", "content_type", "duration_s", "has_podcast", "podcast_duration",
+                      F.coalesce(F.array_distinct("themes"), F.array().cast("array<string>")).alias("themes"))
+
+    def report(a: DataFrame) -> DataFrame:
+        live = a.filter("is_current and airing is not null")
+        place = [] if local is None else ["lat", "lon"]
+        live = live if local is None else live.join(local, "station_id")
+        return (live.groupBy("window_start", "station_id", *place).agg(F.collect_set(airing).alias("_s"))
+                .select("window_start", "station_id", *place, *_airing_set_metrics(metric)))
+    return _window_stream(records, report, window, ["window_start", "station_id"], out_path, checkpoint, trigger)
 
 
 def publish_stream(spark: SparkSession, responses_path: str, stations: DataFrame,
@@ -427,7 +400,7 @@ def publish_stream(spark: SparkSession, responses_path: str, stations: DataFrame
     def batch(df: DataFrame, _epoch: int) -> None:
         obs = CO.normalize_steps(CO.explode_steps(CO.with_triage(CO.distinct_responses(df))),
                                  stations)
-        msgs = (M.encode_messages(obs).repartition("key")
+        msgs = (M.encode_messages(obs).repartition("key", "snapshot_time")
                 .sortWithinPartitions("key", "snapshot_time", "step_pos"))
         if topic is not None:
             sinks.write_topic(msgs, topic=topic, options=kafka_options)

@@ -241,3 +241,10 @@ def test_components_of_a_small_graph(spark):
     edges = spark.createDataFrame([("b", "c"), ("d", "c"), ("f", "e")], "src string, dst string")
     got = {r.node: r.label for r in G.connected_components(nodes, edges).collect()}
     assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "e", "f": "e"}
+
+
+def test_components_of_a_long_chain(spark):
+    from ondine.operators import graph as G
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)], "src long, dst long")
+    nodes = spark.range(301).withColumnRenamed("id", "node")
+    assert {r.label for r in G.connected_components(nodes, edges).collect()} == {0}

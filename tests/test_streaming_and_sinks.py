@@ -93,7 +93,7 @@ def test_station_activity_stream_equals_batch(spark, small_dir, scratch):
     J.station_activity_stream(records, out, ckpt).awaitTermination()
     from pyspark.sql import functions as F
     from ondine.operators import airings as A
-    docs = A.with_airing_key(I.documents(T.read_messages(spark, small_dir)))
+    docs = A.with_airing_key(I.documents(T.read_messages(spark, small_dir)), keep_all=True)
     want = (docs.groupBy(F.window("event_time", "5 minutes"), "station_id")
             .agg(F.count("*").alias("observations"),
                  F.count_distinct(F.struct("step_id", "start_key")).alias("airings"))
@@ -312,3 +312,30 @@ def test_reports_run_from_materialised_airings(spark, small_dir, scratch):
     cols = ["station_id", "music", "talk", "blank", "music_s", "talk_s", "blank_s"]
     assert spark_rows(S.music_talk_ratio(stored), cols) == \
         spark_rows(airings.music_talk_ratio(spark, small_dir), cols)
+
+
+def test_writers_keep_rows_with_null_keys_and_days_once(spark, scratch):
+    from ondine.sources import sinks
+    rows = spark.createDataFrame([("a", 1, None), (None, 2, None), ("b", 3, "2021-05-04")],
+                                 "name string, value int, day string")
+    appended, merged = os.path.join(scratch, "appended"), os.path.join(scratch, "merged")
+    for _ in range(2):
+        sinks.append_new(rows, appended, ["name"], "day")
+        sinks.upsert_by_key(rows, merged, ["name"], "day")
+    sinks.upsert_by_key(rows.filter("name = 'a'"), merged, ["name"], "day")
+    for path in (appended, merged):
+        assert sorted(r.value for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
+def test_text_behind_a_json_object_is_rejected(spark):
+    from ondine.operators import collect, monitoring
+    from ondine.operators import index as I
+    texts = ['{"station_id": "a", "snapshot_time": "2021-05-04T10:00:00+00:00"}']
+    texts += [texts[0] + " junk", texts[0] + texts[0]]  # made up: broken on purpose
+    records = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert [r.reason for r in I.with_decoded(records).collect()] == [None, "invalid_json", "invalid_json"]
+    audit = {r.content_type: r.records for r in monitoring.payload_audit(records).collect()}
+    assert audit["invalid"] == 2
+    body = '{"data": {"grid": [{"id": "x"}]}}'
+    responses = spark.createDataFrame([(200, body), (200, body + " junk")], "http_status int, body string")
+    assert [r.status for r in collect.with_triage(responses).collect()] == ["ok", "no_data"]
