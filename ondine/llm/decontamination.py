@@ -112,15 +112,17 @@ def find_in(texts: list[str], index: Passages) -> list[list[tuple[int, int, int,
     for text, part, diagonal in _regions(codes, owner, index):
         passage = index.codes[part]
         most = int(len(passage) * EDIT_RATE)
-        low = max(diagonal - most, int(starts[text]))
-        high = min(diagonal + BAND + 2 * most + len(passage), int(starts[text + 1]))
-        window = codes[low:high]
-        if len(window) < len(passage):  # cut at the text's end: no code equals the filler
-            window = np.r_[window, np.full(len(passage) - len(window), 2**32 - 1, np.uint32)]
+        # The band as a whole, also where it reaches beyond the text: no code equals the filler.
+        low, high = diagonal - most, diagonal + BAND + 2 * most + len(passage)
+        inside = codes[max(low, int(starts[text])):min(high, int(starts[text + 1]))]
+        missing = max(int(starts[text]) - low, 0)
+        window = np.full(high - low, 2**32 - 1, np.uint32)
+        window[missing:missing + len(inside)] = inside
         edits, start, end = align(passage, window)
         if edits <= most:
             offset = low - int(starts[text])
-            found.setdefault((text, part), []).append((edits, offset + start, min(offset + end, len(texts[text]))))
+            start, end = max(offset + start, 0), min(offset + end, len(texts[text]))
+            found.setdefault((text, part), []).append((edits, start, end))
     for (text, part), places in found.items():
         kept: list[tuple[int, int, int]] = []
         for edits, start, end in sorted(places):
