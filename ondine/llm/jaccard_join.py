@@ -119,7 +119,7 @@ def _fragments(n_words: int) -> Callable:
 def _linked(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b, a_size, b_size, a_text, b_text) whose sets link."""
     wanted = pairs.select(F.explode(F.array("a_text", "b_text")).alias("text_key")).distinct()
-    pieces = (texts.join(wanted, "text_key", "left_semi").select("text").distinct()
+    pieces = (texts.hint("merge").join(wanted, "text_key", "left_semi").select("text").distinct()
               .mapInPandas(_fragments(n_words), "set_key long, fragment int, grams array<long>")
               .dropDuplicates(["set_key", "fragment"]))
     overlap = (pairs.select("a", "b", "a_size", "b_size")
@@ -146,18 +146,19 @@ def _grouped(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     with scratch_tables(docs.sparkSession, "near-copies") as keep:
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                             F.xxhash64("text").alias("text_key"))
-        summaries = keep(texts.mapInPandas(
-            _summaries(n_words, percent), "doc_id long, text_key long, n_shingles long, "
-            "set_key long, sketch array<long>, marks array<long>"))
+        by_mark = Window.partitionBy("mark")
+        with scratch_tables(docs.sparkSession, "near-copies") as keep_marks:
+            marked = keep_marks(texts.mapInPandas(
+                _summaries(n_words, percent), "doc_id long, text_key long, n_shingles long, "
+                "set_key long, sketch array<long>, marks array<long>"))
+            summaries = keep(marked.drop("marks"))
+            shared = keep(marked.select("set_key", F.explode("marks").alias("mark"))
+                          .withColumn("least", F.min("set_key").over(by_mark))
+                          .withColumn("most", F.max("set_key").over(by_mark)).where("least < most")
+                          .select("mark", "set_key").distinct())
         known = keep(summaries.where("n_shingles > 0").select(
             "set_key", "text_key", F.col("n_shingles").alias("size"),
             *[F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_WORDS)]).dropDuplicates(["set_key"]))
-        by_mark = Window.partitionBy("mark")
-        shared = keep(summaries.select("set_key", F.explode("marks").alias("mark"))
-                      .withColumn("least", F.min("set_key").over(by_mark))
-                      .withColumn("most", F.max("set_key").over(by_mark)).where("least < most")
-                      .select("mark", "set_key").distinct())
-
         def tested(pairs: DataFrame) -> DataFrame:
             """Links among pairs of rows x and y of ``known``."""
             return keep(_linked(keep(pairs.select(*[
@@ -171,19 +172,24 @@ def _grouped(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                 "node", "set_key")
 
         # Each mark has a pivot of its own, so a document meets many and large groups connect.
-        pivots = shared.groupBy("mark").agg(F.min_by("set_key", F.xxhash64("set_key", "mark")).alias("pivot"))
-        near = shared.join(pivots, "mark").where("set_key <> pivot").select(
-            F.least("set_key", "pivot").alias("a"), F.greatest("set_key", "pivot").alias("b")).distinct()
-        links = tested(near.join(known.alias("x"), F.expr("a = x.set_key"))
-                       .join(known.alias("y"), F.expr("b = y.set_key") & _may_link(percent)))
+        # The second round has other pivots and only marks whose documents are still apart.
+        links, apart = None, shared.withColumn("label", F.col("set_key"))
+        for turn in range(2):
+            pivots = apart.groupBy("mark").agg(F.min_by(
+                F.struct("set_key", "label"), F.xxhash64("set_key", "mark", F.lit(turn))).alias("pivot"))
+            near = apart.join(pivots, "mark").where("label <> pivot.label").select(
+                F.least("set_key", "pivot.set_key").alias("a"), F.greatest("set_key", "pivot.set_key").alias("b")).distinct()
+            found = tested(near.join(known.alias("x"), F.expr("a = x.set_key"))
+                           .join(known.alias("y"), F.expr("b = y.set_key") & _may_link(percent)))
+            links = found if links is None else links.unionByName(found)
+            apart = keep(shared.join(components(links), "set_key", "left")
+                         .withColumn("label", F.coalesce("label", "set_key"))
+                         .withColumn("least", F.min("label").over(by_mark))
+                         .withColumn("most", F.max("label").over(by_mark)).where("least < most")
+                         .select("mark", "label", "set_key"))
 
         # What is left: documents with a common mark in different components.
-        rest = (shared.join(components(links), "set_key", "left")
-                .withColumn("label", F.coalesce("label", "set_key"))
-                .withColumn("least", F.min("label").over(by_mark))
-                .withColumn("most", F.max("label").over(by_mark)).where("least < most")
-                .select("mark", "label", "set_key").join(known, "set_key"))
-        rest = keep(rest)
+        rest = keep(apart.join(known, "set_key"))
         links = links.unionByName(tested(rest.alias("x").join(rest.alias("y"), F.expr(
             "x.mark = y.mark and x.set_key < y.set_key and x.label <> y.label") & _may_link(percent))))
         labels = components(links)
