@@ -23,6 +23,7 @@ from ondine.functions import columns as C
 
 AIRING_KEY = ["station_id", "step_id", "start_key"]
 
+
 def latest_fields() -> dict:
     """Fields carried from the latest report of an airing."""
     return {
@@ -60,24 +61,31 @@ def with_airing_key(docs: DataFrame, keep_all: bool = False) -> DataFrame:
         "step_id": F.when(real_id, sid),
         "start_key": F.when(~real_id, F.col("broadcast_start")),
     })
-    return keyed if keep_all else keyed.filter(F.col("step_id").isNotNull() | F.col("start_key").isNotNull())
+    return keyed if keep_all else identified(keyed)
+
+
+def identified(keyed: DataFrame) -> DataFrame:
+    """Rows that belong to an airing: those with a step id or a start."""
+    return keyed.filter("step_id is not null or start_key is not null")
 
 
-def distinct_broadcasts(docs: DataFrame) -> DataFrame:
+def distinct_broadcasts(docs: DataFrame, keep_all: bool = False) -> DataFrame:
     """Collapse repeated sightings of each airing into one row.
 
     ``first_seen``/``last_seen`` are the least and greatest snapshot times, and
     ``sightings`` counts distinct snapshot times (a re-sent record counts once).
-    ``duration_s`` is ``end - start`` in seconds with no +1.
+    ``duration_s`` is ``end - start`` in seconds with no +1. Copies of a record change
+    nothing here, so they needn't be removed first. ``keep_all`` adds a row per station for
+    its documents that belong to no airing (see :func:`identified`).
     """
-    keyed = with_airing_key(docs)
+    keyed = with_airing_key(docs, keep_all)
     latest = F.struct(*[expr.alias(name) for name, expr in latest_fields().items()])
     order = F.struct("snapshot_ts", "offset", "partition")
     airings = keyed.groupBy(*AIRING_KEY).agg(
         F.max_by(latest, order).alias("_l"),
         F.min("snapshot_ts").alias("first_seen"),
         F.max("snapshot_ts").alias("last_seen"),
-        F.count_distinct("snapshot_ts").alias("sightings"),
+        F.size(F.collect_set(F.expr("if(step_id is not null or start_key is not null, snapshot_ts, null)"))).cast("long").alias("sightings"),
     )
     return airings.select(
         "station_id", "step_id", "start_key", "_l.*", "first_seen", "last_seen", "sightings",
@@ -130,14 +138,14 @@ def latest_instant(df: DataFrame, column: str) -> str | None:
     return df.agg(F.date_format(F.max(column), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
 
 
-def default_as_of(docs: DataFrame) -> str | None:
+def default_as_of(airings: DataFrame) -> str | None:
     """Halfway between the least and greatest snapshot time, cut to whole seconds, as
     UTC text.
 
     Computed with one global aggregate (a single row comes back to the driver).
     """
-    row = docs.agg(F.min(F.unix_micros("snapshot_ts")).alias("lo"),
-                   F.max(F.unix_micros("snapshot_ts")).alias("hi")).first()
+    row = airings.agg(F.min(F.unix_micros("first_seen")).alias("lo"),
+                      F.max(F.unix_micros("last_seen")).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     secs = ((row["lo"] + row["hi"]) // 2) // 1_000_000

@@ -61,7 +61,8 @@ def recent_documents(index: DataFrame, as_of=None, span_s: int = 300) -> DataFra
     skips older day partitions.
     """
     if as_of is None:
-        as_of = latest_instant(index, "event_time")
+        newest = index.agg(F.max("snapshot_date")).first()[0]  # needs no file's rows but the days
+        as_of = latest_instant(index.filter(F.col("snapshot_date") == F.lit(newest)), "event_time")
     if as_of is None:
         return index.limit(0)
     lower = instant(as_of) - F.expr(f"INTERVAL {int(span_s)} SECONDS")

@@ -56,18 +56,20 @@ def with_decoded(records: DataFrame) -> DataFrame:
 
     A single ``from_json`` both decodes and validates: text that is not a JSON object
     lands in the corrupt-record field. That field is also set for a valid object with a
-    mistyped member, so only for those (rare) rows a key listing decides.
+    mistyped member, so only for those (rare) rows a key listing decides. The parse comes
+    out of a generator, which later filters and projections don't copy.
     """
-    df = records.withColumn("_v", F.from_json(
-        "value", _DECODE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))
+    df = records.select("*", F.inline(F.array(F.struct(
+        F.from_json("value", _DECODE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_v"),
+        C.is_one_json_value("value").alias("_whole")))))
     is_object = (F.when(F.col("_v").isNull(), F.lit(False))
                  .when(F.col("_v._corrupt").isNull(), F.lit(True))
                  .otherwise(F.json_object_keys("value").isNotNull()))
     reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(~is_object | ~C.is_one_json_value("value"), "invalid_json")
+              .when(~is_object | ~F.col("_whole"), "invalid_json")
               .when(F.col("_v.station_id").isNull() | F.col("_v.snapshot_time").isNull(),
                     "missing_keys"))
-    return df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).drop("_whole")
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -163,10 +165,10 @@ DOCUMENT_COLUMNS = [name for name in schemas.DOCUMENT.fieldNames()]
 def as_index_document(docs: DataFrame) -> DataFrame:
     """Project enriched records onto the stored document layout."""
     return docs.select(
-        "doc_id", "snapshot_date", "station_id", "station_name",
+        "doc_id", "snapshot_date", "station_id", C.scrub_placeholder("station_name").alias("station_name"),
         F.col("step_id_out").alias("step_id"), "snapshot_time", "event_time",
-        "broadcast_start", "broadcast_end", "broadcast_start_time", "broadcast_end_time",
-        F.col("content_type_out").alias("content_type"), "is_local_station", "location",
+        *[C.scrub_placeholder(c).alias(c) for c in ("broadcast_start", "broadcast_end")],
+        "broadcast_start_time", "broadcast_end_time", F.col("content_type_out").alias("content_type"), "is_local_station", "location",
         "current_show", "podcast_episode", "current_track", "blank_title", "themes",
         "has_podcast", "is_current", "show_title", "episode_title", "show_url",
         "description", "track_title", "artist", "album", "release_year", "music_label",
@@ -209,11 +211,10 @@ def reindex_days(messages: DataFrame, history: DataFrame, days=None) -> DataFram
     """
     new_docs = as_index_document(latest_per_doc(documents(messages)))
     if days is None:
-        touched = new_docs.select("snapshot_date").distinct()
+        touched = enrich(with_decoded(messages)).select("snapshot_date").distinct()
     else:
         touched = new_docs.sparkSession.createDataFrame(
             [(d,) for d in days], "snapshot_date date")
-    touched = C.broadcast_if_small(touched)  # one row per calendar day of the data
     kept = history.select(*DOCUMENT_COLUMNS).join(touched, "snapshot_date", "left_anti")
     rebuilt = new_docs.select(*DOCUMENT_COLUMNS).join(touched, "snapshot_date", "left_semi")
     return kept.unionByName(rebuilt).select(*DOCUMENT_COLUMNS)

@@ -16,6 +16,7 @@ from ondine.operators import index as I
 from ondine.operators import schedule as P
 from ondine.operators import transitions as TR
 from ondine.plans.reference_queries import AIRINGS_CTE
+from ondine.session import checkpoint_root
 from ondine.sources import tables as T
 
 
@@ -24,9 +25,21 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return I.documents(T.read_messages(spark, root))
 
 
+def _sightings(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted, enriched topic records, copies included."""
+    return I.enrich(I.with_decoded(T.read_messages(spark, root)))
+
+
 def airings(spark: SparkSession, root: str) -> DataFrame:
     """One row per airing with its latest content and sightings."""
-    return A.distinct_broadcasts(documents(spark, root))
+    return A.distinct_broadcasts(_sightings(spark, root))
+
+
+def saved_airings(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The airings, written once to the checkpoint folder for a report that reads them
+    several times."""
+    checkpoint_root(spark)
+    return airings(spark, root).select(*columns or ["*"]).checkpoint()
 
 
 def write_airings(spark: SparkSession, root: str, path: str) -> None:
@@ -48,26 +61,31 @@ def distinct_broadcasts(spark: SparkSession, root: str) -> DataFrame:
     return airings(spark, root).select(*A.BROADCAST_COLUMNS)
 
 
-def _as_of(spark, root, as_of):
-    return A.default_as_of(documents(spark, root)) if as_of is None else as_of
+def _airings_at(spark: SparkSession, root: str, as_of) -> tuple:
+    """Airings and the instant to look at: ``as_of``, or else the middle of the topic's time."""
+    if as_of is not None:
+        return airings(spark, root), as_of
+    checkpoint_root(spark)
+    seen = A.distinct_broadcasts(_sightings(spark, root), keep_all=True).checkpoint()
+    return A.identified(seen), A.default_as_of(seen)
 
 
 def live_at(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    as_of = _as_of(spark, root, as_of)
-    return A.live_at(airings(spark, root), as_of).select(
+    found, as_of = _airings_at(spark, root, as_of)
+    return A.live_at(found, as_of).select(
         "station_id", "step_id", "start_time", "end_time", "content_type", "title")
 
 
 def now_playing(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    as_of = _as_of(spark, root, as_of)
-    return A.now_playing(airings(spark, root), as_of).select(
+    found, as_of = _airings_at(spark, root, as_of)
+    return A.now_playing(found, as_of).select(
         "station_id", "step_id", "start_time", "end_time", "content_type", "title", "themes")
 
 
 def music_now(spark: SparkSession, root: str, as_of=None, prefix: str = "ONDA") -> DataFrame:
     """What plays now on the music network's stations (ids starting with ``prefix``)."""
-    as_of = _as_of(spark, root, as_of)
-    now = A.now_playing(airings(spark, root), as_of)
+    found, as_of = _airings_at(spark, root, as_of)
+    now = A.now_playing(found, as_of)
     return now.filter(F.col("station_id").startswith(prefix) & (F.col("content_type") == "music")) \
               .select("station_id", F.col("title").alias("track_title"), "artists", "album",
                       "start_time")
@@ -75,8 +93,8 @@ def music_now(spark: SparkSession, root: str, as_of=None, prefix: str = "ONDA")
 
 def station_map(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Every local station with coordinates and what it airs at ``as_of`` (if anything)."""
-    as_of = _as_of(spark, root, as_of)
-    now = A.now_playing(airings(spark, root), as_of).select(
+    found, as_of = _airings_at(spark, root, as_of)
+    now = A.now_playing(found, as_of).select(
         "station_id", "step_id", "content_type", "title", "start_time")
     local = (T.read_stations(spark, root).filter(F.col("station_group") == "local")
              .select("station_id", "lat", "lon").dropDuplicates(["station_id"]))
@@ -88,7 +106,7 @@ def station_content_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schedule_histogram(spark: SparkSession, root: str, interval_s: int = 3600) -> DataFrame:
-    return S.schedule_histogram(airings(spark, root), interval_s)
+    return S.schedule_histogram(saved_airings(spark, root, "start_time", "content_type"), interval_s)
 
 
 def broadcast_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +160,7 @@ def next_content_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_content_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return TR.next_content_forecast(airings(spark, root))
+    return TR.next_content_forecast(saved_airings(spark, root))
 
 
 def schedule_adherence(spark: SparkSession, root: str) -> DataFrame:

@@ -180,7 +180,7 @@ def publish(spark: SparkSession, root: str, topic: str | None = None, path: str
     messages in step order."""
     from ondine.sources import sinks
     msgs = M.encode_messages(observations(spark, root))
-    ordered = msgs.repartition("key").sortWithinPartitions("key", "snapshot_time", "step_pos")
+    ordered = msgs.repartition("key", "snapshot_time").sortWithinPartitions("key", "snapshot_time", "step_pos")
     sinks.write_topic(ordered, topic, path, kafka_options)
 
 HOUR_ANOMALIES_SQL = "WITH " + OBSERVATIONS_CTE + """,

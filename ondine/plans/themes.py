@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ondine.functions import columns as C
 from ondine.operators import graph as G
 from ondine.operators import themes as TH
-from ondine.plans.airings import airings
-from ondine.session import checkpoint_root
+from ondine.plans.airings import airings, saved_airings
 
 
 def theme_distribution(spark: SparkSession, root: str, level: str = "theme",
@@ -30,7 +29,7 @@ def theme_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def theme_graph(spark: SparkSession, root: str) -> DataFrame:
-    return TH.theme_graph(airings(spark, root))
+    return TH.theme_graph(saved_airings(spark, root, "themes"))
 
 
 def theme_evolution(spark: SparkSession, root: str) -> DataFrame:
@@ -42,14 +41,7 @@ def shared_themes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def special_events(spark: SparkSession, root: str, span_hours: int = 24) -> DataFrame:
-    return TH.special_events(airings(spark, root), span_hours)
-
-
-def _theme_lists(spark: SparkSession, root: str) -> DataFrame:
-    """The airings' theme lists, written once to the checkpoint folder so the iterative
-    graph jobs re-read a small table instead of re-deriving airings each round."""
-    checkpoint_root(spark)
-    return airings(spark, root).select("themes").checkpoint(eager=True)
+    return TH.special_events(saved_airings(spark, root, "themes", "start_time"), span_hours)
 
 
 def _theme_nodes(a: DataFrame) -> DataFrame:
@@ -60,7 +52,7 @@ def _theme_nodes(a: DataFrame) -> DataFrame:
 def theme_communities(spark: SparkSession, root: str, min_pairs: int = 2) -> DataFrame:
     """Connected components of the theme graph over pairs aired together ``min_pairs``+
     times; each component is named by its least theme."""
-    a = _theme_lists(spark, root)
+    a = saved_airings(spark, root, "themes")
     nodes = _theme_nodes(a)
     edges = (TH.theme_cooccurrence(a).filter(F.col("airings") >= min_pairs)
              .select(F.col("theme_a").alias("src"), F.col("theme_b").alias("dst")))
@@ -72,7 +64,7 @@ def theme_communities(spark: SparkSession, root: str, min_pairs: int = 2) -> Dat
 
 def theme_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
     """PageRank of themes in the co-occurrence graph weighted by shared airings."""
-    a = _theme_lists(spark, root)
+    a = saved_airings(spark, root, "themes")
     nodes = _theme_nodes(a)
     edges = TH.theme_cooccurrence(a).select(
         F.col("theme_a").alias("src"), F.col("theme_b").alias("dst"),

@@ -10,7 +10,7 @@ from ondine.operators import documents as D
 from ondine.operators import index as I
 from ondine.operators import monitoring as MO
 from ondine.operators import search as SE
-from ondine.plans.airings import airings, documents
+from ondine.plans.airings import airings, documents, saved_airings
 from ondine.plans.reference_queries import DECODED_RECORDS_CTE, DOCUMENTS_CTE
 from ondine.sources import tables as T
 
@@ -73,11 +73,12 @@ def new_podcast_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_lateness(spark: SparkSession, root: str, delay_s: int = 600) -> DataFrame:
-    """Records kept under a ``delay_s`` watermark replayed in arrival order."""
+    """Records kept under a ``delay_s`` watermark replayed in arrival order, and one row per
+    partition without an offset that counts those dropped (``dropped``; null for records)."""
     flagged = MO.with_lateness(documents(spark, root), delay_s)
-    return flagged.filter(~F.col("dropped")).select(
-        "partition", "offset", "station_id", "snapshot_time", "event_time", "timestamp",
-        "watermark")
+    kept = flagged.filter(~F.col("dropped")).select(
+        "partition", "offset", "station_id", "snapshot_time", "event_time", "timestamp", "watermark")
+    return kept.unionByName(MO.lateness_summary(flagged).select("partition", "dropped"), allowMissingColumns=True)
 
 
 def analyze_text(spark: SparkSession, root: str) -> DataFrame:
@@ -85,11 +86,11 @@ def analyze_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_shows(spark: SparkSession, root: str, terms=("Climat", "forêt"), k: int = 10):
-    return SE.search_shows(airings(spark, root), terms, k)
+    return SE.search_shows(saved_airings(spark, root), terms, k)
 
 
 def highlight_matches(spark: SparkSession, root: str, terms=("Climat", "forêt"), k: int = 10):
-    return SE.highlight_matches(airings(spark, root), terms, k)
+    return SE.highlight_matches(saved_airings(spark, root), terms, k)
 
 
 # --------------------------------------------------------------------- stored index

@@ -49,7 +49,7 @@ def read_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """Documents already in the day-partitioned snapshot index."""
-    return read_table(spark, root, "snapshot_history")
+    return read_days(spark, table_path(root, "snapshot_history"))
 
 
 def read_days(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:

@@ -239,5 +239,6 @@ def test_with_lateness_matches_replayed_watermark(spark, small_dir):
                 kept.add((d.partition, d.offset))
         tmax = max(d.snapshot_ts for d in ticks[tick])
         seen_max = tmax if seen_max is None else max(seen_max, tmax)
-    got = {(r.partition, r.offset) for r in topic.with_lateness(spark, small_dir).collect()}
-    assert got == kept
+    rows = topic.with_lateness(spark, small_dir).collect()
+    assert {(r.partition, r.offset) for r in rows if r.dropped is None} == kept
+    assert sum(r.dropped or 0 for r in rows) == len(docs) - len(kept)

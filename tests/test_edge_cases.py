@@ -13,11 +13,12 @@ from ondine.functions import columns as C
 from ondine.operators import airings as A
 from ondine.operators import collect as CO
 from ondine.operators import index as I
+from ondine.operators import monitoring as MO
 from ondine.operators import themes as TH
 from ondine.plans.stations import within_radius
 
 UTC = dt.timezone.utc
-T0 = dt.datetime(2026, 1, 19, 21, 32, 18, 994060, tzinfo=UTC)
+T0 = dt.datetime(2031, 6, 4, 17, 48, 5, 120340, tzinfo=UTC)
 
 
 def responses(spark, bodies, status=200):
@@ -49,7 +50,7 @@ def test_triage_statuses(spark):
 def observe(spark, *steps, station="ST"):
     r = spark.createDataFrame([(1, station, T0, 200, grid(*steps))], schemas.RESPONSES)
     roster = spark.createDataFrame(
-        [(0, "LOCAL_A", "local", 44.8378, -0.5792), (1, "NAT", "national", None, None)],
+        [(0, "LOCAL_A", "local", 12.5, 30.25), (1, "NAT", "national", None, None)],
         schemas.STATIONS)
     return CO.observations_full(r, roster).orderBy("step_pos").collect()
 
@@ -98,7 +99,7 @@ def test_times_live_flag_and_themes(spark):
 
 def test_local_station_from_roster_membership(spark):
     local = observe(spark, {"id": "x", "title": "t"}, station="LOCAL_A")[0]
-    assert local.is_local_station and local.lat == pytest.approx(44.8378)
+    assert local.is_local_station and local.lat == pytest.approx(12.5)
     other = observe(spark, {"id": "x", "title": "t"}, station="LOCAL_UNKNOWN")[0]
     assert other.is_local_station is False and other.lat is None
 
@@ -112,10 +113,10 @@ def test_station_name_and_brand(spark):
 
 
 def test_iso_text(spark):
-    df = spark.createDataFrame([(dt.datetime(2026, 1, 19, 20, 5, tzinfo=UTC),),
+    df = spark.createDataFrame([(dt.datetime(2031, 6, 4, 16, 5, tzinfo=UTC),),
                                 (T0,), (None,)], "t timestamp")
     got = [r[0] for r in df.select(C.iso_text("t")).collect()]
-    assert got == ["2026-01-19T20:05:00+00:00", "2026-01-19T21:32:18.994060+00:00", None]
+    assert got == ["2031-06-04T16:05:00+00:00", "2031-06-04T17:48:05.120340+00:00", None]
 
 
 def records(spark, values):
@@ -125,9 +126,9 @@ def records(spark, values):
 
 
 def doc(**kw):
-    base = {"station_id": "LUMENREGION_X", "snapshot_time": "2026-01-19T21:32:18.994060+00:00",
-            "step_id": "s1", "broadcast_start": "2026-01-19T20:00:00+00:00",
-            "broadcast_end": "2026-01-19T22:00:00+00:00", "content_type": "blank",
+    base = {"station_id": "LUMENREGION_X", "snapshot_time": "2031-06-04T17:48:05.120340+00:00",
+            "step_id": "s1", "broadcast_start": "2031-06-04T16:00:00+00:00",
+            "broadcast_end": "2031-06-04T18:00:00+00:00", "content_type": "blank",
             "themes": []}
     base.update(kw)
     return json.dumps(base)
@@ -138,14 +139,14 @@ def test_decode_rejects_and_enrichment(spark):
               doc(), doc(step_id="s2", content_type="music", themes=["z/a", "b", "z/c"],
                          current_track={"title": "%{x}", "artists": ["A", "B"], "album": "X",
                                         "year": "n/a"}),
-              doc(snapshot_time="2026-01-19T23:59:59.999900+00:00", broadcast_end=None,
+              doc(snapshot_time="2031-06-04T23:59:59.999900+00:00", broadcast_end=None,
                   current_track={"musical_group_name": "G", "album_title": "T", "year": "1999"})]
     d = I.with_decoded(records(spark, values))
     reasons = [r.reason for r in d.orderBy("offset").collect()]
     assert reasons == ["null_value", "invalid_json", "invalid_json", "missing_keys", None, None, None]
     e = I.enrich(d).orderBy("offset").collect()
-    assert e[0].doc_id == "LUMENREGION_X_2026-01-19T21:32:18.994060+00:00"
-    assert e[0].event_time == dt.datetime(2026, 1, 19, 21, 32, 18, 994000)
+    assert e[0].doc_id == "LUMENREGION_X_2031-06-04T17:48:05.120340+00:00"
+    assert e[0].event_time == dt.datetime(2031, 6, 4, 17, 48, 5, 120000)
     assert e[0].is_currently_live is True and e[0].theme_count == 0
     assert e[0].theme_categories == [] and e[0].station_brand == "Lumen Région"
     assert e[1].theme_count == 3 and e[1].theme_categories == ["z", "b"]
@@ -153,7 +154,7 @@ def test_decode_rejects_and_enrichment(spark):
     assert e[1].release_year is None
     assert e[2].is_currently_live is None and e[2].artist == "G" and e[2].album == "T"
     assert e[2].release_year == 1999
-    assert e[2].snapshot_date == dt.date(2026, 1, 19)
+    assert e[2].snapshot_date == dt.date(2031, 6, 4)
 
 
 def test_last_step_of_a_poll_wins(spark):
@@ -165,30 +166,30 @@ def test_last_step_of_a_poll_wins(spark):
 def test_airings_collapse_sightings_and_key_idless_steps_by_start(spark):
     values = []
     for k in range(12):
-        snap = f"2026-01-19T21:{k:02d}:00+00:00"
+        snap = f"2031-06-04T17:{k:02d}:00+00:00"
         values.append(doc(snapshot_time=snap, step_id="a",
                           has_podcast=k >= 6))
-        values.append(doc(snapshot_time=snap, step_id="", broadcast_start="2026-01-19T21:00:00+00:00"))
+        values.append(doc(snapshot_time=snap, step_id="", broadcast_start="2031-06-04T17:00:00+00:00"))
         values.append(doc(snapshot_time=snap, step_id=None, broadcast_start=None))
     out = A.distinct_broadcasts(I.enrich(I.with_decoded(records(spark, values)))).orderBy(
         "step_id").collect()
     assert len(out) == 2
     by_id = {r.step_id: r for r in out}
     assert by_id["a"].sightings == 12 and by_id["a"].has_podcast is True
-    assert by_id[None].start_time == dt.datetime(2026, 1, 19, 21, 0)
-    assert by_id["a"].duration_s == 7200          # 20:00:00 to 22:00:00, no +1
+    assert by_id[None].start_time == dt.datetime(2031, 6, 4, 17, 0)
+    assert by_id["a"].duration_s == 7200          # 16:00:00 to 18:00:00, no +1
 
 
 def test_live_at_boundaries_are_inclusive(spark):
-    values = [doc(step_id="a", broadcast_start="2026-01-19T20:00:00+00:00",
-                  broadcast_end="2026-01-19T21:00:00+00:00"),
-              doc(step_id="b", broadcast_start="2026-01-19T21:00:00+00:00",
-                  broadcast_end="2026-01-19T22:00:00+00:00"),
-              doc(step_id="c", broadcast_start="2026-01-19T21:00:00+00:00", broadcast_end=None)]
+    values = [doc(step_id="a", broadcast_start="2031-06-04T16:00:00+00:00",
+                  broadcast_end="2031-06-04T17:00:00+00:00"),
+              doc(step_id="b", broadcast_start="2031-06-04T17:00:00+00:00",
+                  broadcast_end="2031-06-04T18:00:00+00:00"),
+              doc(step_id="c", broadcast_start="2031-06-04T17:00:00+00:00", broadcast_end=None)]
     air = A.distinct_broadcasts(I.enrich(I.with_decoded(records(spark, values))))
-    live = sorted(r.step_id for r in A.live_at(air, "2026-01-19 21:00:00").collect())
+    live = sorted(r.step_id for r in A.live_at(air, "2031-06-04 17:00:00").collect())
     assert live == ["a", "b"]
-    now = A.now_playing(air, "2026-01-19 21:00:00").collect()
+    now = A.now_playing(air, "2031-06-04 17:00:00").collect()
     assert [r.step_id for r in now] == ["b"]
 
 
@@ -248,3 +249,30 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)], "src long, dst long")
     nodes = spark.range(301).withColumnRenamed("id", "node")
     assert {r.label for r in G.connected_components(nodes, edges).collect()} == {0}
+
+
+def test_an_hour_far_above_a_stations_mean_is_an_anomaly(spark):
+    start = dt.datetime(2031, 6, 4, tzinfo=UTC)
+    hours = [start + dt.timedelta(hours=h) for h in range(12)]
+    polls = spark.createDataFrame([(s, h) for s in ("BUSY", "EVEN") for h in hours], "station_id string, polled_at timestamp")
+    seen = [("BUSY", h) for h in hours for _ in range(50 if h == hours[7] else 2)] + [("EVEN", h) for h in hours]
+    observed = spark.createDataFrame(seen, "station_id string, snapshot_time timestamp")
+    found = MO.activity_anomalies(polls, observed).collect()
+    assert [(r.station_id, r.documents, r.mean) for r in found] == [("BUSY", 50, 6.0)]
+    assert found[0].hour_start == dt.datetime(2031, 6, 4, 7)
+    assert found[0].z == pytest.approx(11 ** 0.5)
+
+
+def test_stations_missing_from_the_roster(spark):
+    polls = spark.createDataFrame([("A", T0), ("", T0), ("a", T0), ("a", T0 + dt.timedelta(hours=1))],
+                                  "station_id string, polled_at timestamp")
+    topic = spark.createDataFrame([("a", T0 + dt.timedelta(hours=2)), ("A", T0), (None, T0)], "key string, timestamp timestamp")
+    roster = spark.createDataFrame([("A",)], "station_id string")
+    found = {r.station_id: (r.responses, r.messages) for r in MO.unknown_stations(polls, topic, roster).collect()}
+    assert found == {"": (1, 0), "a": (2, 1)}
+
+
+def test_placeholders_are_removed_from_every_text_of_an_index_document(spark):
+    value = doc(station_name="%{name}", broadcast_start="%{start}", broadcast_end="%{end}", blank_title="%{t}")
+    row = I.as_index_document(I.enrich(I.with_decoded(records(spark, [value])))).first()
+    assert [row.station_name, row.broadcast_start, row.broadcast_end, row.blank_title] == [None] * 4
