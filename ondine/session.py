@@ -85,6 +85,21 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), job, uuid.uuid4().hex)
 
 
+def _write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet and free its shuffle files at once.
+
+    Nothing reads them again, since later steps start from the written table. Without this
+    they fill the executors' disks until the JVM happens to collect their handles.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, None)
+    conf.set(key, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(key) if before is None else conf.set(key, before)
+
+
 def keep_table(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint root and read it back.
 
@@ -92,7 +107,7 @@ def keep_table(df: DataFrame, job: str) -> DataFrame:
     the shared files. Columns that a stage doesn't use aren't read again.
     """
     path = scratch_path(df.sparkSession, job)
-    df.write.parquet(path)
+    _write_once(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -108,7 +123,7 @@ def scratch_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFram
 
     def keep(df: DataFrame) -> DataFrame:
         path = f"{folder}/{next(numbers)}"
-        df.write.parquet(path)
+        _write_once(df, path)
         return spark.read.schema(df.schema).parquet(path)
 
     try:
