@@ -28,8 +28,10 @@ from ondine.llm.hashing import mix, runs, shingle_sets
 from ondine.operators.graph import connected_components
 from ondine.session import keep_table, scratch_tables
 
-#: 64-bit words of the parity sketch.
+#: 64-bit words of the parity sketch that candidates are compared by first.
 SKETCH_WORDS = 8
+#: Least bits per n-gram in the fine sketch, whose length grows with the set.
+FINE_BITS = 2
 #: Vertical fragments in which the overlaps of a pair are counted.
 OVERLAP_FRAGMENTS = 4
 
@@ -72,16 +74,20 @@ def _marks(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else grams[:0]
 
 
-def _sketch(grams: np.ndarray) -> np.ndarray:
-    """For each of 64 * SKETCH_WORDS bits, whether an odd number of n-grams falls on it.
+def _sketch(grams: np.ndarray, n_words: int = SKETCH_WORDS) -> np.ndarray:
+    """For each of 64 * n_words bits, whether an odd number of n-grams falls on it.
 
     Two sets' sketches differ in no more bits than the sets differ in n-grams.
     """
-    odd = np.bincount((grams % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
-                      minlength=64 * SKETCH_WORDS) % 2
+    odd = np.bincount((grams % np.uint64(64 * n_words)).astype(np.int64), minlength=64 * n_words) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _fine_sketch(grams: np.ndarray) -> np.ndarray:
+    """A sketch with at least FINE_BITS bits per n-gram; its length is a power of two."""
+    return _sketch(grams, 1 << (FINE_BITS * len(grams) // 64).bit_length())
+
+
 def _summaries(n_words: int, percent: int) -> Callable:
     def summarise(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marked = set()  # of equal sets in a task, only the first brings its marks along
@@ -93,10 +99,10 @@ def _summaries(n_words: int, percent: int) -> Callable:
                     key = int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "big", signed=True)
                     marks = None if key in marked else _marks(grams, percent).view(np.int64)
                     marked.add(key)
-                    rows.append((len(grams), key, _sketch(grams), marks))
+                    rows.append((len(grams), key, _sketch(grams), _fine_sketch(grams), marks))
                 ids = batch[["doc_id", "text_key"]].iloc[at:at + len(texts)]
                 at += len(texts)
-                made = pd.DataFrame(rows, columns=["n_shingles", "set_key", "sketch", "marks"])
+                made = pd.DataFrame(rows, columns=["n_shingles", "set_key", "sketch", "fine", "marks"])
                 yield pd.concat([ids.reset_index(drop=True), made], axis=1)
     return summarise
 
@@ -116,6 +122,29 @@ def _fragments(n_words: int) -> Callable:
     return cut
 
 
+def _fine_differences(x: str, y: str) -> F.Column:
+    """Bits in which two fine sketches differ, the longer one folded to the other's length."""
+    length = F.least(F.size(x), F.size(y))
+
+    def word(sketch: str, i: F.Column) -> F.Column:
+        return F.get(sketch, i).bitwiseXOR(F.coalesce(F.get(sketch, i + length), F.lit(0).cast("long")))
+    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0),
+                       lambda n, i: n + F.bit_count(word(x, i).bitwiseXOR(word(y, i))))
+
+
+def _alike(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Drop ``pairs`` whose fine sketches rule a link out.
+
+    Long sets fill the short sketch, so that it can't tell them apart; this one can, and is
+    far smaller than the n-grams.
+    """
+    def fine(end: str) -> DataFrame:
+        return known.select(F.col("set_key").alias(end), F.col("fine").alias(f"{end}_fine"))
+    return pairs.join(fine("a"), "a").join(fine("b"), "b").where(
+        _fine_differences("a_fine", "b_fine") * (100 + percent)
+        <= (100 - percent) * (F.col("a_size") + F.col("b_size"))).drop("a_fine", "b_fine")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b, a_size, b_size, a_text, b_text) whose sets link."""
     wanted = pairs.select(F.explode(F.array("a_text", "b_text")).alias("text_key")).distinct()
@@ -150,37 +179,45 @@ def _grouped(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
         with scratch_tables(docs.sparkSession, "near-copies") as keep_marks:
             marked = keep_marks(texts.mapInPandas(
                 _summaries(n_words, percent), "doc_id long, text_key long, n_shingles long, "
-                "set_key long, sketch array<long>, marks array<long>"))
+                "set_key long, sketch array<long>, fine array<long>, marks array<long>"))
             summaries = keep(marked.drop("marks"))
             shared = keep(marked.select("set_key", F.explode("marks").alias("mark"))
                           .withColumn("least", F.min("set_key").over(by_mark))
                           .withColumn("most", F.max("set_key").over(by_mark)).where("least < most")
                           .select("mark", "set_key").distinct())
         known = keep(summaries.where("n_shingles > 0").select(
-            "set_key", "text_key", F.col("n_shingles").alias("size"),
+            "set_key", "text_key", F.col("n_shingles").alias("size"), "fine",
             *[F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_WORDS)]).dropDuplicates(["set_key"]))
+        brief = known.drop("fine")
+
         def tested(pairs: DataFrame) -> DataFrame:
             """Links among pairs of rows x and y of ``known``."""
-            return keep(_linked(keep(pairs.select(*[
+            return keep(_linked(keep(_alike(pairs.select(*[
                 F.col(f"{side}.{c}").alias(name) for side, end in (("x", "a"), ("y", "b"))
                 for c, name in (("set_key", end), ("size", f"{end}_size"), ("text_key", f"{end}_text"))])
-                .distinct()), texts, n_words, percent))
+                .distinct(), known, percent)), texts, n_words, percent))
 
         def components(links: DataFrame) -> DataFrame:
             nodes = links.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
             return connected_components(nodes.withColumnRenamed("set_key", "node"), links).withColumnRenamed(
                 "node", "set_key")
 
-        # Each mark has a pivot of its own, so a document meets many and large groups connect.
-        # The second round has other pivots and only marks whose documents are still apart.
+        # First each document meets one pivot only, that with which it shares most marks; so a
+        # group's n-grams travel about once. The second round takes the marks whose documents
+        # are still apart. There each mark has a pivot of its own, so that large groups connect.
         links, apart = None, shared.withColumn("label", F.col("set_key"))
-        for turn in range(2):
-            pivots = apart.groupBy("mark").agg(F.min_by(
-                F.struct("set_key", "label"), F.xxhash64("set_key", "mark", F.lit(turn))).alias("pivot"))
-            near = apart.join(pivots, "mark").where("label <> pivot.label").select(
-                F.least("set_key", "pivot.set_key").alias("a"), F.greatest("set_key", "pivot.set_key").alias("b")).distinct()
-            found = tested(near.join(known.alias("x"), F.expr("a = x.set_key"))
-                           .join(known.alias("y"), F.expr("b = y.set_key") & _may_link(percent)))
+        for order in (F.xxhash64("set_key"), F.xxhash64("set_key", "mark")):
+            pivots = apart.groupBy("mark").agg(F.min_by(F.struct("set_key", "label"), order).alias("pivot"))
+            near = (apart.join(pivots, "mark").where("label <> pivot.label")
+                    .groupBy(F.least("set_key", "pivot.set_key").alias("a"), F.greatest("set_key", "pivot.set_key").alias("b"))
+                    .agg(F.count("mark").alias("common_marks"), F.max("set_key").alias("member"))
+                    .join(brief.alias("x"), F.expr("a = x.set_key"))
+                    .join(brief.alias("y"), F.expr("b = y.set_key") & _may_link(percent)))
+            if links is None:
+                near = near.groupBy("member").agg(F.max_by(
+                    F.struct(F.struct("x.*").alias("x"), F.struct("y.*").alias("y")),
+                    F.struct("common_marks", "a", "b")).alias("best")).select("best.*")
+            found = tested(near)
             links = found if links is None else links.unionByName(found)
             apart = keep(shared.join(components(links), "set_key", "left")
                          .withColumn("label", F.coalesce("label", "set_key"))
@@ -189,7 +226,7 @@ def _grouped(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                          .select("mark", "label", "set_key"))
 
         # What is left: documents with a common mark in different components.
-        rest = keep(apart.join(known, "set_key"))
+        rest = keep(apart.join(brief, "set_key"))
         links = links.unionByName(tested(rest.alias("x").join(rest.alias("y"), F.expr(
             "x.mark = y.mark and x.set_key < y.set_key and x.label <> y.label") & _may_link(percent))))
         labels = components(links)
