@@ -35,6 +35,7 @@ def latest_fields() -> dict:
                    .when(F.col("content_type") == "music", F.col("track_title"))
                    .when(F.col("content_type") == "blank", F.col("blank_title")),
         "show_title": F.col("show_title"),
+        "show_id": F.col("current_show.show_id"),
         "description": F.col("description"),
         "themes": F.col("themes"),
         "has_podcast": F.col("has_podcast"),

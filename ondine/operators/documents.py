@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ondine.operators.airing_stats import filter_facets
 from ondine.operators.airings import instant, latest_instant
 
 FACET_FIELDS = ("content_type", "station_brand")
@@ -119,3 +120,34 @@ def index_daily_counts(index: DataFrame) -> DataFrame:
         F.count("*").alias("documents"), F.count_distinct("station_id").alias("stations"),
         n("show").alias("shows"), n("music").alias("music"), n("blank").alias("blanks"),
         F.count("location").alias("with_location"))
+
+
+def dashboard_panels(index: DataFrame, as_of=None, span_s: int = 900, stations=(), types=(), themes=()) -> DataFrame:
+    """All panels of the live dashboard over the documents of ``[as_of - span, as_of]``.
+
+    Panels: ``playing`` (what each station airs, with its number of documents), ``map`` (the
+    local stations among them), ``music`` (the music network's tracks) and ``themes``.
+    """
+    if as_of is None:
+        newest = index.agg(F.max("snapshot_date")).first()[0]
+        as_of = latest_instant(index.filter(F.col("snapshot_date") == F.lit(newest)), "event_time")
+    shown = recent_documents(index, as_of, span_s) if as_of is not None else index.limit(0)
+    if as_of is not None:
+        shown = shown.filter((F.col("event_time") <= instant(as_of)) & (F.col("snapshot_date") <= F.to_date(instant(as_of))))
+    shown = filter_facets(shown, stations, types, themes)
+    label = (F.when(F.col("content_type") == "show", F.col("episode_title"))
+             .when(F.col("content_type") == "music", F.col("track_title"))
+             .when(F.col("content_type") == "blank", F.col("blank_title")))
+    latest = F.struct(label.alias("label"), "content_type", "is_local_station", "location")
+    playing = shown.groupBy(F.col("station_id").alias("item")).agg(
+        F.max_by(latest, F.struct("event_time", "doc_id")).alias("now"), F.count("*").alias("documents"))
+    panels = F.array_compact(F.array(
+        F.lit("playing"), F.when(F.col("now.is_local_station"), "map"),
+        F.when((F.col("now.content_type") == "music") & F.col("item").startswith("ONDA"), "music")))
+    on_map = F.col("panel") == "map"
+    stations_now = playing.withColumn("panel", F.explode(panels)).select(
+        "panel", "item", "now.label", "documents", F.when(on_map, F.col("now.location.lat")).alias("lat"),
+        F.when(on_map, F.col("now.location.lon")).alias("lon"))
+    tags = (shown.select(F.explode(F.array_distinct("themes")).alias("item")).where("item is not null")
+            .groupBy("item").agg(F.count("*").alias("documents")).withColumn("panel", F.lit("themes")))
+    return stations_now.unionByName(tags, allowMissingColumns=True)

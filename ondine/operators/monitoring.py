@@ -211,3 +211,56 @@ def lateness_summary(flagged: DataFrame) -> DataFrame:
     """Kept and dropped records per partition from :func:`with_lateness`."""
     return flagged.groupBy("partition").agg(
         F.count_if(~F.col("dropped")).alias("kept"), F.count_if("dropped").alias("dropped"))
+
+
+# ------------------------------------------------------------------ cost of polling
+
+#: Cycles numbered together in one task.
+CYCLES_PER_BLOCK = 10_000
+
+
+def numbered_cycles(responses: DataFrame) -> DataFrame:
+    """Distinct ``cycle_id`` with its ``number`` from 0 in ascending order.
+
+    Cycles are numbered within blocks of ids; only the blocks' sizes are summed in one task.
+    """
+    cycles = responses.select("cycle_id").where("cycle_id is not null").distinct().withColumn(
+        "block", F.floor(F.col("cycle_id") / CYCLES_PER_BLOCK))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cycles.groupBy("block").agg(F.count("*").alias("size")).select(
+        "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("block").orderBy("cycle_id"))
+    return cycles.withColumn("within", within).join(starts, "block").select(
+        "cycle_id", (F.col("start") + F.col("within") - 1).alias("number"))
+
+
+def polling_budget(responses: DataFrame, observations: DataFrame, every=(1, 2, 3, 6, 12, 24),
+                   quota: int = 1000) -> DataFrame:
+    """What polling only every m-th cycle would cost and miss, one row per m in ``every``.
+
+    ``responses`` has one row per poll. An airing is missed when no kept poll reports it.
+    """
+    cycles = numbered_cycles(responses)
+    kept = {m: F.col("number") % m == 0 for m in every}
+
+    def per_interval(totals: DataFrame, *names: str) -> DataFrame:
+        return totals.select(F.inline(F.array(*[F.struct(
+            F.lit(m).alias("every"), *[F.coalesce(F.col(f"{name}_{m}"), F.lit(0)).cast("long").alias(name) for name in names])
+            for m in every])))
+
+    days = (responses.where("http_status = 200").join(cycles, "cycle_id").groupBy(F.to_date("polled_at").alias("day"))
+            .agg(*[F.count_if(keep).alias(f"n_{m}") for m, keep in kept.items()]))
+    requests = per_interval(days.agg(*[F.sum(f"n_{m}").alias(f"requests_{m}") for m in every],
+                                     *[F.max(f"n_{m}").alias(f"max_daily_requests_{m}") for m in every]),
+                            "requests", "max_daily_requests")
+    real_id = F.col("step_id").isNotNull() & (F.col("step_id") != "")
+    seen = (observations.select("station_id", "cycle_id", F.when(real_id, F.col("step_id")).alias("step"),
+                                F.when(~real_id, F.col("broadcast_start")).alias("start"))
+            .where("step is not null or start is not null").join(cycles, "cycle_id")
+            .groupBy("station_id", "step", "start").agg(*[F.bool_or(keep).alias(f"seen_{m}") for m, keep in kept.items()]))
+    found = per_interval(seen.agg(*[F.count_if(f"seen_{m}").alias(f"airings_{m}") for m in every],
+                                  *[F.count_if(~F.col(f"seen_{m}")).alias(f"lost_airings_{m}") for m in every]),
+                         "airings", "lost_airings")
+    return requests.join(found, "every").select(
+        "every", "requests", "max_daily_requests", (F.col("max_daily_requests") <= quota).alias("within_quota"),
+        "airings", "lost_airings")

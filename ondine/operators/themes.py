@@ -147,3 +147,28 @@ def special_events(airings: DataFrame, span_hours: int = 24, min_airings: int =
                      & (F.col("airings") >= factor * F.col("baseline")))
             .select("theme", F.timestamp_seconds(F.col("_h") * 3600).alias("hour_start"),
                     "airings", "baseline"))
+
+
+def similar_shows(airings: DataFrame, k: int = 5) -> DataFrame:
+    """For each show, the ``k`` shows closest to it in themes.
+
+    A show's profile counts its airings per theme; similarity is the cosine of two profiles,
+    rounded to 9 decimals. Ties go to the lesser id. Profiles are summed up before the join,
+    so its size depends on the catalogue of shows and not on the number of airings.
+    """
+    shows = airings.where("content_type = 'show' and show_id is not null")
+    profile = (shows.select("show_id", F.explode(C.distinct_themes("themes")).alias("theme")).where("theme is not null")
+               .groupBy("show_id", "theme").agg(F.count("*").alias("n")))
+    norms = profile.groupBy("show_id").agg(F.sum(F.col("n") * F.col("n")).alias("square"))
+    dots = (profile.alias("a").join(profile.alias("b"), F.expr("a.theme = b.theme and a.show_id <> b.show_id"))
+            .groupBy(F.col("a.show_id").alias("show_id"), F.col("b.show_id").alias("suggested_id"))
+            .agg(F.sum(F.col("a.n") * F.col("b.n")).alias("dot")))
+    scored = (dots.join(norms, "show_id")
+              .join(norms.select(F.col("show_id").alias("suggested_id"), F.col("square").alias("other")), "suggested_id")
+              .withColumn("similarity", F.round(F.col("dot") / F.sqrt(F.col("square").cast("double") * F.col("other")), 9))
+              .where("similarity > 0"))
+    best = Window.partitionBy("show_id").orderBy(F.col("similarity").desc(), "suggested_id")
+    titles = shows.groupBy(F.col("show_id").alias("suggested_id")).agg(F.max("show_title").alias("suggested_title"))
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .join(titles, "suggested_id", "left")
+            .select("show_id", "suggested_id", "suggested_title", "similarity", "rank"))

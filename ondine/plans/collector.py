@@ -141,6 +141,12 @@ SELECT station_id, polled_at AS gap_start, nxt AS gap_end,
 FROM ok WHERE (epoch_us(nxt) - epoch_us(polled_at)) / 1e6 > 600"""
 
 
+
+def polling_budget(spark: SparkSession, root: str, every=(1, 2, 3, 6, 12, 24), quota: int = 1000) -> DataFrame:
+    """Requests per day against the quota, and airings missed, if only each m-th cycle polled."""
+    return MO.polling_budget(CO.distinct_responses(T.read_responses(spark, root)), observations(spark, root), every, quota)
+
+
 # ------------------------------------------------------------------ jobs that write
 
 def write_observations(spark: SparkSession, root: str, observations_path: str,

@@ -44,6 +44,11 @@ def special_events(spark: SparkSession, root: str, span_hours: int = 24) -> Data
     return TH.special_events(saved_airings(spark, root, "themes", "start_time"), span_hours)
 
 
+def recommend_shows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The shows of the whole network that are closest to each show in themes."""
+    return TH.similar_shows(saved_airings(spark, root, "content_type", "show_id", "show_title", "themes"), k)
+
+
 def _theme_nodes(a: DataFrame) -> DataFrame:
     return (a.select(F.explode(F.filter(C.distinct_themes("themes"), lambda t: t.isNotNull()))
                      .alias("node")).distinct())

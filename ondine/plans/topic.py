@@ -10,8 +10,10 @@ from ondine.operators import documents as D
 from ondine.operators import index as I
 from ondine.operators import monitoring as MO
 from ondine.operators import search as SE
+from ondine.operators import upkeep as U
 from ondine.plans.airings import airings, documents, saved_airings
 from ondine.plans.reference_queries import DECODED_RECORDS_CTE, DOCUMENTS_CTE
+from ondine.session import checkpoint_root
 from ondine.sources import tables as T
 
 
@@ -139,6 +141,50 @@ def index_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return D.index_daily_counts(history(spark, root))
 
 
+def refresh_dashboard(spark: SparkSession, root: str, as_of=None, span_s: int = 900, stations=(), types=(), themes=()):
+    """All panels of the live dashboard, from the days of the index that the span touches."""
+    return D.dashboard_panels(history(spark, root), as_of, span_s, stations, types, themes)
+
+
+def backfill_index(spark: SparkSession, root: str) -> DataFrame:
+    """Stored documents with their derived fields under today's rules (written by
+    :func:`backfill_days`)."""
+    return U.with_derived_fields(history(spark, root)).select(
+        "doc_id", "snapshot_date", *U.derived_fields(), "changed")
+
+
+def backfill_days(spark: SparkSession, path: str) -> list:
+    """Recompute the derived fields of the day-partitioned index at ``path``.
+
+    Only days with a changed document are rewritten; returns them.
+    """
+    from ondine.sources import sinks
+    updated = U.with_derived_fields(T.read_days(spark, path))
+    days = [r[0] for r in updated.where("changed").select("snapshot_date").distinct().collect()]
+    if days:
+        dated = F.col("snapshot_date").isin([d for d in days if d is not None])
+        rows = updated.where(dated | F.col("snapshot_date").isNull() if None in days else dated).drop("changed")
+        checkpoint_root(spark)
+        sinks.overwrite_days(rows.checkpoint(), path)
+    return days
+
+
+def _compared(spark: SparkSession, root: str) -> DataFrame:
+    fresh = I.as_index_document(I.latest_per_doc(I.documents(T.read_messages(spark, root))))
+    return U.compare_with_topic(fresh, history(spark, root))
+
+
+def reconcile_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, documents of the index that are missing, outdated or without a source record."""
+    return U.daily_findings(_compared(spark, root))
+
+
+def write_findings(spark: SparkSession, root: str, path: str) -> None:
+    """Write the id of every missing, outdated or orphaned document with its finding."""
+    _compared(spark, root).where("finding <> 'current'").select(
+        "doc_id", F.coalesce("expected_date", "stored_date").alias("snapshot_date"), "finding").write.parquet(path)
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 COUNT_DOCUMENTS_SQL = "SELECT count(*) AS documents FROM snapshot_history"
