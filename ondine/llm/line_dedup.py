@@ -1,83 +1,84 @@
 """Remove passages of several lines that repeat across documents.
 
-Each document is cut into chunks of lines. A boundary lies wherever a rolling hash over
-the last lines' hashes has a chosen remainder, so the boundaries depend on nearby lines
-only: text inserted further up shifts a passage, but not the cuts inside it. Chunks of two
-or more lines that occur more than once are compared byte for byte, and all but the first
-occurrence are removed. Everything runs in Spark's own functions.
+A passage repeats exactly when each of its pairs of neighbouring lines does. So every pair
+is looked up by its lines' hashes, and both lines of a pair that occurred before are
+removed. This finds passages of any length from two lines, wherever they begin and end and
+whatever surrounds them. Lines with equal hashes are compared byte for byte. Everything
+runs in Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ondine.session import keep_table, scratch_tables
 
-#: Lines in the rolling hash's window.
-WINDOW_LINES = 2
-#: One line in this many ends a chunk, on average.
-MEAN_CHUNK_LINES = 3
-
 
-def _chunks(lines: F.Column) -> F.Column:
-    """The line chunks as structs ``start`` (from 1), ``length`` and ``hash``."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+def _let(value: F.Column, body: Callable[[F.Column], F.Column]) -> F.Column:
+    """``body(value)``, with ``value`` computed once, also where lambdas in ``body`` use it."""
+    return F.transform(F.array(value), body)[0]
 
-    def is_end(i: F.Column) -> F.Column:
-        window = F.slice(hashes, F.greatest(i - (WINDOW_LINES - 1), F.lit(1)), WINDOW_LINES)
-        return (i == F.size(lines)) | (F.pmod(F.xxhash64(window), F.lit(MEAN_CHUNK_LINES)) == 0)
 
-    ends = F.filter(F.sequence(F.lit(1), F.size(lines)), is_end)
-    starts = F.concat(F.array(F.lit(1)), F.transform(ends, lambda i: i + 1))
-    return F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda c: F.struct(
-        c["start"].alias("start"), (c["end"] - c["start"] + 1).alias("length"),
-        F.xxhash64(F.slice(hashes, c["start"], F.greatest(c["end"] - c["start"] + 1, F.lit(0)))).alias("hash")))
+def _pairs(lines: F.Column) -> F.Column:
+    """Neighbouring lines as structs ``start``, ``end`` (places from 1), ``hash`` and ``next_hash``."""
+    worded = F.filter(F.transform(lines, lambda line, i: F.struct(
+        (i + 1).alias("place"), F.xxhash64(line).alias("hash"), line.rlike(r"\S").alias("worded"))), lambda x: x["worded"])
+    pairs = _let(worded, lambda all_lines: F.zip_with(
+        all_lines, F.slice(all_lines, 2, F.size(all_lines)), lambda a, b: F.struct(
+            a["place"].alias("start"), b["place"].alias("end"), a["hash"].alias("hash"), b["hash"].alias("next_hash"))))
+    return F.filter(pairs, lambda pair: pair["end"].isNotNull())
 
 
-def _joined(lines: F.Column, chunk: F.Column) -> F.Column:
-    return F.array_join(F.slice(lines, chunk["start"], chunk["length"]), "\n")
+def _places(pairs: str) -> F.Column:
+    """The distinct places that an array of ``start, end`` covers."""
+    return F.array_distinct(F.flatten(F.transform(pairs, lambda p: F.sequence(p["start"], p["end"]))))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Drop repeated multi-line chunks from ``text``; all columns and rows stay.
-
-    The first occurrence, by ``doc_id`` and place in the text, keeps its lines. Adds
-    ``removed_lines`` (long). Lines end in a line feed. Single repeated lines stay, as do
-    chunks that only share a hash. Null and empty texts stay as they are. Exact copies of a
-    row count as one document and keep the same lines. A column of ``docs`` that is called
-    ``removed_lines`` is replaced.
+    """Drop every passage of two or more lines that occurred before from ``text``.
+
+    All columns and rows stay. Occurrences are in order of ``doc_id`` and place in the text.
+    Adds ``removed_lines`` (long). Lines end in a line feed. Single repeated lines stay, as do
+    lines that only share a hash; the first occurrence of a line always stays. Blank lines
+    are spacing: they don't count as lines of a passage, and go with one that they lie in.
+    Null and empty texts stay as they are. Exact copies of a row count as one document and
+    keep the same lines. A column of ``docs`` that is called ``removed_lines`` is replaced.
     """
     kept = [c for c in docs.columns if c.lower() != "removed_lines"]
     packed = docs.select(F.struct(*kept).alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
     lines = F.split("doc.text", "\n", -1)
-    with scratch_tables(docs.sparkSession, "line-chunks") as keep:
-        chunks = keep(
-            packed.where(F.contains("doc.text", F.lit("\n")))
-            .select("row_key", F.col("doc.doc_id").alias("doc_id"), lines.alias("lines"))
-            .select("row_key", "doc_id", F.inline(F.filter(_chunks(F.col("lines")), lambda c: c["length"] > 1)))).distinct()
-        repeated = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("hash")
-        suspects = keep(chunks.join(repeated, "hash"))
-        per_row = suspects.groupBy("row_key").agg(
-            F.collect_list(F.struct("start", "length", "hash")).alias("suspects"))
-        # Texts are shuffled by row, however few suspects there are: the cost stays in proportion.
-        with_suspects = packed.hint("merge").join(per_row, "row_key", "left")
-
-        # One text per hash, or else the hash proves nothing and its chunks stay.
-        compared = (with_suspects.where("suspects is not null")
-                    .select(lines.alias("lines"), F.explode("suspects").alias("chunk"))
-                    .groupBy(F.col("chunk.hash").alias("hash"), _joined(F.col("lines"), F.col("chunk")).alias("bytes"))
-                    .agg(F.lit(1).alias("one")).groupBy("hash").agg(F.count("one").alias("texts")).where("texts = 1"))
-        first = suspects.groupBy("hash").agg(F.min(F.struct(
-            F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "start")).alias("first"))
-        copies = (suspects.join(compared, "hash", "left_semi").join(first, "hash")
-                  .where("row_key <> first.row_key or start <> first.start")
-                  .groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("copies")))
-        copies = keep_table(copies, "line-chunks")
-
-    gone = F.flatten(F.transform("copies", lambda c: F.sequence(c["start"], c["start"] + c["length"] - 1)))
-    rest = F.filter(lines, lambda line, i: ~F.array_contains(F.col("gone"), i + 1))
-    return (packed.hint("merge").join(copies, "row_key", "left").withColumn("gone", gone)
+    pair = ["hash", "next_hash"]
+    with scratch_tables(docs.sparkSession, "line-pairs") as keep:
+        pairs = keep(packed.where(F.contains("doc.text", F.lit("\n")))
+                     .select("row_key", F.col("doc.doc_id").alias("doc_id"), F.inline(_pairs(lines))))
+        place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "start", "end")
+        first = keep(pairs.groupBy(*pair).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                     .where("first < last").select(*pair, "first"))
+        # In a run of one repeated line, a pair that overlaps the first one is no copy of it.
+        copies = keep(pairs.join(first, pair).where("row_key <> first.row_key or start > first.end")
+                      .select("row_key", "start", "end", *pair))
+
+        # One text per hash, or else the hash proves nothing and its lines stay.
+        per_row = (copies.select("row_key", "start", "end")
+                   .unionByName(first.select("first.row_key", "first.start", "first.end"))
+                   .groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("pairs")))
+        # Texts are shuffled by row, however few pairs there are: the cost stays in proportion.
+        compared = (packed.hint("merge").join(per_row, "row_key")
+                    .select(F.explode(_let(lines, lambda x: F.transform(_places("pairs"), lambda i: F.get(x, i - 1)))).alias("line"))
+                    .groupBy(F.xxhash64("line").alias("hash"), "line").agg(F.lit(1).alias("one")))
+        unclear = keep(compared.groupBy("hash").agg(F.count("one").alias("texts")).where("texts > 1").select("hash"))
+        copies = keep_table(
+            copies.join(unclear, "hash", "left_anti")
+            .join(unclear.withColumnRenamed("hash", "next_hash"), "next_hash", "left_anti")
+            .groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("copies"))
+            .select("row_key", _places("copies").alias("gone")), "line-pairs")
+
+    rest = _let(lines, lambda x: F.transform(
+        F.array_except(F.sequence(F.lit(1), F.size(x)), F.col("gone")), lambda i: F.get(x, i - 1)))
+    return (packed.hint("merge").join(copies, "row_key", "left")
             .select(*[F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(rest, "\n"))
                       .alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in kept],
                     F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("removed_lines")))

@@ -74,6 +74,28 @@ def test_repeated_passages_keep_their_first_lines(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_passages_go_whole_between_any_neighbours(spark):
+    """Made-up lines; each passage of 2 to 6 lines stands between other neighbours each time."""
+    rng = random.Random(6)
+
+    def line() -> str:
+        return " ".join(words(rng, 9))
+
+    passages = [[line() for _ in range(n)] for n in (2, 3, 4, 5, 6) for _ in range(6)]
+    rows = [(i, [line(), *p, line()]) for i, p in enumerate(passages)]
+    own = [[line(), line()] for _ in passages]
+    rows += [(100 + i, [a, *p, b]) for i, (p, (a, b)) in enumerate(zip(passages, own, strict=True))]
+    rows += [(200, ["x"] * 3), (201, ["top", "", "y", "", "end"]), (202, ["head", "", "y", "", "foot"]),
+             (203, ["u", "", "v", "w"]), (204, ["t", "u", "", "v", "s"])]
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in rows], "doc_id long, text string")
+    found = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
+    for i, (passage, ends) in enumerate(zip(passages, own, strict=True)):
+        assert found[i].removed_lines == 0 and found[i].text == "\n".join(rows[i][1])
+        assert found[100 + i].text == "\n".join(ends) and found[100 + i].removed_lines == len(passage)
+    assert [found[i].removed_lines for i in (200, 201, 202, 203, 204)] == [0, 0, 0, 0, 3]
+    assert found[204].text == "t\ns"
+
+
 def test_top_k_matches_brute_force(spark):
     rng = random.Random(2)
     rows = [(i, [rng.randrange(-3, 4) for _ in range(5)]) for i in range(200)]
