@@ -118,7 +118,7 @@ def _cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             number = (len(data) - WIDTH + 1) // BLOCK - 1
             starts = np.unique(np.linspace(0, number - 1, FIT_CHUNKS).round().astype(int)) * BLOCK
             rows.append([data[s:s + 2 * BLOCK + WIDTH - 1] for s in starts])
-        yield batch[["label", "draw"]].assign(chunks=rows)
+        yield batch[["label", "weight", "draw"]].assign(chunks=rows)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> Network | None:
@@ -126,11 +126,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Network | None:
 
     A label is 1 for good and 0 for bad. About ``FIT_TEXTS`` texts of either class are used,
     and ``FIT_CHUNKS`` chunks spread over each; which ones depends on the ids only. Null texts
-    are left out. Without texts of both classes, the result is None.
+    are left out. The scores keep to the classes' shares among all labels, also where one class
+    was sampled more thinly. Without texts of both classes, the result is None.
     """
     sample = (labelled_sample(docs.select("doc_id", "text"), labels.select("doc_id", "label"), "label", FIT_TEXTS)
-              .where("text is not null").select("text", F.col("label").cast("int"), F.xxhash64("text").alias("draw"))
-              .mapInPandas(_cut, "label int, draw long, chunks array<binary>").toPandas()
+              .where("text is not null").select("text", F.col("label").cast("int"), "weight", F.xxhash64("text").alias("draw"))
+              .mapInPandas(_cut, "label int, weight double, draw long, chunks array<binary>").toPandas()
               .sort_values(["draw", "label"]))
     if sample["label"].nunique() < 2:
         return None
@@ -138,7 +139,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Network | None:
     for out, parts in zip(chunks, sample["chunks"], strict=True):
         for i, part in enumerate(parts):
             out[i] = np.frombuffer(part, dtype=np.uint8)
-    return _train(chunks, sample["chunks"].map(len).to_numpy(), sample["label"].to_numpy(np.float32))
+    net = _train(chunks, sample["chunks"].map(len).to_numpy(), sample["label"].to_numpy(np.float32))
+    weight = sample.groupby("label")["weight"].first()
+    return net._replace(outer_bias=net.outer_bias + np.float32(np.log(weight[1] / weight[0])))
 
 
 def quality_of(net: Network | None) -> Callable:

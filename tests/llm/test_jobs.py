@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ondine.llm import decontamination, url_filter
+from ondine.llm import decontamination, quality_classifier, queries, url_filter
 from ondine.llm.fixity_audit import audit_replicas
 from ondine.llm.jaccard_join import near_copies, one_of_each
 from ondine.llm.language_id import fit_languages, language_of
@@ -180,3 +180,19 @@ def test_classifiers_learn_from_part_and_hold_on_the_rest(spark):
     for r in odd.select(language("text").alias("of"), quality("text").alias("good"), toxicity("text").alias("chance")).collect():
         assert r.of.lang_pred == "und" and 0 <= r.good <= 1 and r.chance.toxic < 0.5
     assert fit_quality(docs.limit(0), docs) is None
+
+
+@pytest.fixture(scope="module")
+def uniform_root(spark, tmp_path_factory):
+    """Made-up tables of texts that tell nothing: one in ten is labelled bad, another one toxic."""
+    root = str(tmp_path_factory.mktemp("uniform"))
+    spark.range(3000).selectExpr("id as doc_id", "'the same words' as text", "concat('l', id div 10 % 11) as lang").write.parquet(
+        f"{root}/documents.parquet")
+    spark.range(3000).selectExpr("id as doc_id", "int(id % 10 <> 3) as quality", "int(id % 10 = 4) as toxic").write.parquet(
+        f"{root}/labels.parquet")
+    return root
+
+
+def test_quality_keeps_to_the_share_of_good_texts_in_capped_samples(spark, uniform_root, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "FIT_TEXTS", 150)
+    assert abs(queries.document_quality(spark, uniform_root).first().score - 0.9) < 0.05
