@@ -96,7 +96,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     langs = [r["lang"] for r in labelled.where("toxic = 1 and lang is not null").groupBy("lang").count()
              .orderBy(F.desc("count"), "lang").limit(8).collect()]
     by_lang = {f"toxic_{lang}": F.when(F.col("lang") == lang, F.col("toxic")).otherwise(0) for lang in langs}
-    chain = fit_chain(labelled.withColumns(by_lang), [*by_lang, "toxic"])
+    chain = fit_chain(labelled.withColumns(by_lang), [*by_lang, "toxic"], weight="weight")
     return (docs.select("doc_id", toxicity_of(chain)("text").alias("chance"))
             .select("doc_id", (F.col("chance.toxic") >= 0.5).alias("is_toxic"), "chance.*"))
 

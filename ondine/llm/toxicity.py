@@ -80,12 +80,15 @@ def _features(found: Iterable[Iterable[int]], terms: int) -> np.ndarray:
     return out
 
 
-def _fit_linear(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton steps with a fixed bound on the curvature."""
-    curve = np.linalg.inv(x.T @ x / 4 + RIDGE * np.eye(x.shape[1], dtype=np.float32))
+def _fit_linear(x: np.ndarray, y: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton steps with a fixed bound on the curvature.
+
+    Each row counts as often as ``times`` says.
+    """
+    curve = np.linalg.inv((x * times[:, None]).T @ x / 4 + RIDGE * np.eye(x.shape[1], dtype=np.float32))
     weights = np.zeros(x.shape[1], dtype=np.float32)
     for _ in range(STEPS):
-        weights += curve @ (x.T @ (y - _chance(x @ weights)) - RIDGE * weights)
+        weights += curve @ (x.T @ (times * (y - _chance(x @ weights))) - RIDGE * weights)
     return weights
 
 
@@ -93,14 +96,17 @@ def _chance(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def fit_chain(labelled: DataFrame, categories: list[str]) -> Chain:
+def fit_chain(labelled: DataFrame, categories: list[str], weight: str | None = None) -> Chain:
     """Fit the chain on ``text`` and one 0/1 column per category, in the chain's order.
 
     The driver gets the numbers of the telling terms in each row, so pass a bounded sample.
+    Where some rows were sampled more thinly than others, the column ``weight`` says how many
+    rows each stands for, so that the chances are those among all rows.
     Rows without a text, or with a null in any category, are left out. Without rows, every
     chance is 1/2.
     """
-    known = labelled.where(" and ".join(f"`{c}` is not null" for c in ["text", *categories])).select("text", *categories)
+    known = labelled.where(" and ".join(f"`{c}` is not null" for c in ["text", *categories])).select(
+        "text", *categories, (F.col(weight) if weight else F.lit(1.0)).alias("row weight"))
     with scratch_tables(labelled.sparkSession, "toxicity") as keep:
         sample = keep(known)
         sums = sample.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
@@ -111,21 +117,22 @@ def fit_chain(labelled: DataFrame, categories: list[str]) -> Chain:
         def numbered(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found = [sorted(terms[t] for t in terms_of(text) & terms.keys()) for text in batch["text"]]
-                yield batch[["draw", *categories]].assign(found=found)
+                yield batch[["draw", "row weight", *categories]].assign(found=found)
 
         kinds = ", ".join(f"`{c}` int" for c in categories)
-        rows = (sample.withColumn("draw", F.xxhash64("text")).mapInPandas(numbered, f"draw long, {kinds}, found array<int>")
+        rows = (sample.withColumn("draw", F.xxhash64("text")).mapInPandas(numbered, f"draw long, `row weight` double, {kinds}, found array<int>")
                 .toPandas().sort_values("draw"))
     x = _features(rows["found"], len(terms))
+    times = (rows["row weight"] / rows["row weight"].min()).to_numpy(np.float32)
     fold = np.arange(len(x)) % FOLDS
     weights = []
     for category in categories:
         y = rows[category].to_numpy(np.float32)
-        weights.append(_fit_linear(x, y))
+        weights.append(_fit_linear(x, y, times))
         unseen = np.zeros(len(x), dtype=np.float32)
         for k in range(FOLDS):
             if (fold != k).any():
-                unseen[fold == k] = _chance(x[fold == k] @ _fit_linear(x[fold != k], y[fold != k]))
+                unseen[fold == k] = _chance(x[fold == k] @ _fit_linear(x[fold != k], y[fold != k], times[fold != k]))
         x = np.insert(x, -1, unseen, axis=1)
     return Chain(categories, terms, weights)
 

@@ -196,3 +196,8 @@ def uniform_root(spark, tmp_path_factory):
 def test_quality_keeps_to_the_share_of_good_texts_in_capped_samples(spark, uniform_root, monkeypatch):
     monkeypatch.setattr(quality_classifier, "FIT_TEXTS", 150)
     assert abs(queries.document_quality(spark, uniform_root).first().score - 0.9) < 0.05
+
+
+def test_toxicity_keeps_to_the_share_of_toxic_texts_in_capped_samples(spark, uniform_root, monkeypatch):
+    monkeypatch.setattr(queries, "TOXICITY_TEXTS", 150)
+    assert abs(queries.document_toxicity(spark, uniform_root).first().toxic - 0.1) < 0.05
