@@ -88,14 +88,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's chances of being toxic: by language, then overall.
 
     The labels don't tell kinds of toxicity apart, so the languages in which documents were
-    labelled toxic serve as the chain's first categories.
+    labelled toxic serve as the chain's first categories: the eight with most of them, and
+    ``toxic_other`` for all further ones and for documents without a language.
     """
     docs = _table(spark, root, "documents")
     labelled = labelled_sample(docs.select("doc_id", "text", "lang"), _table(spark, root, "labels").select(
         "doc_id", "toxic"), "toxic", TOXICITY_TEXTS)
-    langs = [r["lang"] for r in labelled.where("toxic = 1 and lang is not null").groupBy("lang").count()
-             .orderBy(F.desc("count"), "lang").limit(8).collect()]
+    found = [r["lang"] for r in labelled.where("toxic = 1").groupBy("lang").count()
+             .orderBy(F.col("lang").isNull(), F.desc("count"), "lang").limit(9).collect()]
+    langs = [lang for lang in found if lang is not None][:8]
     by_lang = {f"toxic_{lang}": F.when(F.col("lang") == lang, F.col("toxic")).otherwise(0) for lang in langs}
+    if len(found) > len(langs):
+        by_lang["toxic_other"] = F.when(F.col("lang").isin(langs), 0).otherwise(F.col("toxic"))
     chain = fit_chain(labelled.withColumns(by_lang), [*by_lang, "toxic"], weight="weight")
     return (docs.select("doc_id", toxicity_of(chain)("text").alias("chance"))
             .select("doc_id", (F.col("chance.toxic") >= 0.5).alias("is_toxic"), "chance.*"))
