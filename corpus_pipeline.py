@@ -17,9 +17,13 @@ from ondine.session import keep_table, scratch_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
+    """Drop documents that the quality classifier, fitted on the labelled ones, rejects.
+
+    All documents stay if the labelled ones aren't of both classes, since nothing can be learned then.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    return docs.where(quality_of(fit_quality(docs, labels))("text") >= LEAST_QUALITY)
+    net = fit_quality(docs, labels)
+    return docs if net is None else docs.where(quality_of(net)("text") >= LEAST_QUALITY)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
