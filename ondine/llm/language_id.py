@@ -21,7 +21,7 @@ from ondine.llm.hashing import char_codes, char_grams, runs
 MAX_GRAM = 3
 #: Hash buckets for the n-grams' presence: two to this power.
 GRAM_BITS = 13
-#: Texts per language from which the model is fitted, about, and landmarks among them.
+#: Distinct texts per language from which the model is fitted, and landmarks among them.
 FIT_TEXTS, LANDMARKS = 150, 24
 RIDGE = 1e-2
 
@@ -55,18 +55,26 @@ def _packed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Fit on a sample of ``text`` and ``lang``: about ``FIT_TEXTS`` texts of each language.
+    """Fit on a sample of ``text`` and ``lang``: ``FIT_TEXTS`` distinct texts of each language.
 
-    The sample depends on the rows only. Rows without text or language are left out.
+    A language with fewer takes part with all of them. The sample depends on the texts only, not
+    on how often each occurs. Rows without text or language are left out.
     """
     rows = (labelled.where("text is not null and lang is not null").select("text", "lang")
-            .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 30))))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+            .withColumn("draw", F.xxhash64("text")))
+    distinct = rows.select("lang", "draw").distinct()
+    counts = {r["lang"]: r["count"] for r in distinct.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), dtype=np.float32))
+    # About twice as many as needed, of which the lowest draws are taken.
     chance = rows.sparkSession.createDataFrame(
-        [(lang, int(min(1.0, FIT_TEXTS / n) * (1 << 30))) for lang, n in counts.items()], "lang string, most long")
-    sample = (rows.join(F.broadcast(chance), "lang").where("draw < most").select("text", "lang", "draw")
+        [(lang, int(min(1.0, 2 * FIT_TEXTS / n) * (1 << 30))) for lang, n in counts.items()], "lang string, most long")
+    drawn = (distinct.withColumn("place", F.pmod("draw", F.lit(1 << 30))).join(F.broadcast(chance), "lang")
+             .where("place < most").select("lang", "place", "draw").toPandas().sort_values(["lang", "place", "draw"]))
+    chosen = rows.sparkSession.createDataFrame(
+        drawn.groupby("lang").head(FIT_TEXTS)[["lang", "draw"]], "lang string, draw long")
+    sample = (rows.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+              .select("text", "lang", "draw")
               .mapInPandas(_packed, "lang string, draw long, grams binary").toPandas()
               .sort_values(["lang", "draw"]))
     found = _unit(np.stack([np.unpackbits(np.frombuffer(g, np.uint8)) for g in sample["grams"]]).astype(np.float32))
