@@ -44,8 +44,8 @@ class Passages(NamedTuple):
 
 def _normal(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Codes in lower case, every white space a blank; positions stay those of the text."""
-    lower = [x if len(x := t.lower()) == len(t) else t for t in texts]
-    codes, owner = char_codes(lower)
+    # The dotted capital I is the only letter whose lower case is longer than one character.
+    codes, owner = char_codes([t.replace("\u0130", "i").lower() for t in texts])
     codes = np.where((codes >= 9) & (codes <= 13) | (codes == 160), np.uint32(32), codes)
     return codes, owner
 
