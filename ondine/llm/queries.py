@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ondine.llm.centroid_clusters import cluster_vectors
 from ondine.llm.decontamination import with_leaks
+from ondine.llm.hard_negatives import hard_negatives
 from ondine.llm.jaccard_join import near_copies
 from ondine.llm.language_id import fit_languages, language_of
 from ondine.llm.line_dedup import remove_repeated_lines
@@ -18,6 +20,7 @@ from ondine.llm.source_mixing import mix_sources
 from ondine.llm.top_k_search import top_k
 from ondine.llm.toxicity import fit_chain, toxicity_of
 from ondine.llm.url_filter import judge_urls
+from ondine.llm.word_bpe import decoder, default_vocabulary, encoder, packed_ids, read_vocabulary
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 #: Labelled texts, toxic and others each, from which toxicity is learned, about.
@@ -113,3 +116,42 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     net = fit_quality(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality_of(net)("text").alias("score"))
             .withColumn("predicted", F.when(F.col("score") >= LEAST_QUALITY, 1).otherwise(0)))
+
+
+def encoded_texts(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of its token ids and of the text decoded from them.
+
+    ``vocabulary`` is the path of a vocabulary file.
+    """
+    known = read_vocabulary(vocabulary or default_vocabulary())
+    encode, decode = encoder(spark, known), decoder(spark, known)
+    ids = _table(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
+    return (ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), packed_ids("ids").alias("packed"),
+                       decode("ids").alias("decoded"))
+            .select("doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def _whole_vectors(spark: SparkSession, root: str, scale: int) -> DataFrame:
+    """``embeddings`` with ``vector``: every component times ``scale``, rounded down.
+
+    Vectors that are null, or hold null or non-finite components, are left out.
+    """
+    rows = _table(spark, root, "embeddings").where(
+        "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))")
+    return rows.withColumn("vector", F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector and its five best positives.
+
+    A seventh of the labels are changed first, as if mislabelled.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_whole_vectors(spark, root, 256).withColumn("label", label), "vec_id % 50 = 0")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster among 16, with a digest of the cluster's centroid."""
+    found = cluster_vectors(_whole_vectors(spark, root, 64))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
