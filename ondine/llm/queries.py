@@ -20,7 +20,7 @@ from ondine.llm.source_mixing import mix_sources
 from ondine.llm.top_k_search import top_k
 from ondine.llm.toxicity import fit_chain, toxicity_of
 from ondine.llm.url_filter import judge_urls
-from ondine.llm.word_bpe import decoder, default_vocabulary, encoder, packed_ids, read_vocabulary
+from ondine.llm.word_bpe import default_vocabulary, encode_texts, read_vocabulary
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 #: Labelled texts, toxic and others each, from which toxicity is learned, about.
@@ -123,13 +123,9 @@ def encoded_texts(spark: SparkSession, root: str, vocabulary: str | None = None)
 
     ``vocabulary`` is the path of a vocabulary file.
     """
-    known = read_vocabulary(vocabulary or default_vocabulary())
-    encode, decode = encoder(spark, known), decoder(spark, known)
-    ids = _table(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
-    return (ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), packed_ids("ids").alias("packed"),
-                       decode("ids").alias("decoded"))
-            .select("doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"),
-                    F.sha2("decoded", 256).alias("decoded_sha256")))
+    found = encode_texts(_table(spark, root, "documents"), read_vocabulary(vocabulary or default_vocabulary()))
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def _whole_vectors(spark: SparkSession, root: str, scale: int) -> DataFrame:

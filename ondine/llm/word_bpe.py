@@ -16,18 +16,18 @@ import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql import DataFrame
+
+from ondine.llm.hashing import runs
 
 #: Words up to this many bytes are merged by scanning, and remembered.
 SHORT_WORD = 64
 #: Words that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 #: Rank of neighbours that don't merge, and a token that has become part of another.
 NEVER, GONE = 1 << 62, -1
 #: Bits for a token id in the key of a pair.
@@ -53,12 +53,27 @@ def _word_patterns(pattern: str) -> list[str]:
         r"\p{N}", _class_of("N", end)) for end in (0x80, 0x10000, sys.maxunicode + 1)]
 
 
-def read_vocabulary(path: str) -> tuple:
-    """Read a vocabulary file: tokens, merges, word patterns, special tokens, word end.
+class Vocabulary(NamedTuple):
+    """What a vocabulary file says, in the form that texts are encoded by."""
+
+    tokens: dict[int, str]
+    #: Rank of each merge by the ids of its two parts, and the id that it makes by rank.
+    ranks: dict[int, int]
+    joined: list[int]
+    #: The token of each byte within a word, and as its last one.
+    inner: list[int]
+    last: list[int]
+    #: Patterns of words: in ASCII, with characters up to U+FFFF, and with any.
+    patterns: list[str]
+    special: dict[str, int]
+
 
-    The file is in the JSON format of public tokenizers. Its normalisation has to be NFC,
-    single spaces and lower case, and its words have to be cut by one pattern and then
-    spelled in bytes. Anything else raises an error, since it would give other tokens.
+def read_vocabulary(path: str) -> Vocabulary:
+    """Read a vocabulary file in the JSON format of public tokenizers.
+
+    Its normalisation has to be NFC, single spaces and lower case, and its words have to be
+    cut by one pattern and then spelled in bytes. Anything else raises an error, since it
+    would give other tokens.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -71,8 +86,13 @@ def read_vocabulary(path: str) -> tuple:
             or spelled["type"] != "ByteLevel" or spelled["add_prefix_space"] or spec["decoder"] is not None
             or model["type"] != "BPE" or model["ignore_merges"] or not plain):
         raise ValueError(f"{path} holds a kind of vocabulary that this module can't apply")
-    merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-    return (model["vocab"] | special, merges, _word_patterns(split["pattern"]["Regex"]), special, model["end_of_word_suffix"] or "")
+    ids, word_end, letters = model["vocab"], model["end_of_word_suffix"] or "", byte_letters()
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    return Vocabulary(
+        {i: token for token, i in (ids | special).items()},
+        {ids[a] << PAIR_BITS | ids[b]: rank for rank, (a, b) in enumerate(merges)}, [ids[a + b] for a, b in merges],
+        [ids[x] for x in letters], [ids[x + word_end] for x in letters],
+        _word_patterns(split["pattern"]["Regex"]), special)
 
 
 def byte_letters() -> list[str]:
@@ -132,92 +152,91 @@ def _merge_by_heap(parts: list[int], ranks: dict[int, int], joined: list[int]) -
 
 
 class _Words(dict):
-    """Token ids by word, worked out when first asked for."""
+    """Packed token ids by word, worked out when first asked for."""
 
-    def __init__(self, tokens: dict[str, int], merges: list[tuple[str, str]], word_end: str):
+    def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.ranks = {tokens[a] << PAIR_BITS | tokens[b]: rank for rank, (a, b) in enumerate(merges)}
-        self.joined = [tokens[a + b] for a, b in merges]
-        letters = byte_letters()
-        self.inner = [tokens[x] for x in letters]
-        self.last = [tokens[x + word_end] for x in letters]
+        self.vocabulary = vocabulary
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
+        _, ranks, joined, inner, last, *_ = self.vocabulary
         spelled = word.encode("utf-8", "replace")
-        parts = [self.inner[b] for b in spelled]
-        parts[-1] = self.last[spelled[-1]]
+        parts = [inner[b] for b in spelled]
+        parts[-1] = last[spelled[-1]]
         if len(parts) > SHORT_WORD:
-            return _merge_by_heap(parts, self.ranks, self.joined)
+            return _packed(_merge_by_heap(parts, ranks, joined))
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids = _merge_by_scan(parts, self.ranks, self.joined)
+        self[word] = ids = _packed(_merge_by_scan(parts, ranks, joined))
         return ids
 
 
-def text_encoder(vocabulary: tuple) -> Callable[[str | None], np.ndarray]:
-    """A function from a text to its token ids; see :func:`encoder`."""
-    tokens, merges, patterns, special, word_end = vocabulary
-    words = _Words(tokens, merges, word_end)
-    find_ascii, find_short, find_any = [re.compile(p).findall for p in patterns]
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u4").tobytes()
+
+
+def text_encoder(vocabulary: Vocabulary) -> Callable[[str | None], bytes]:
+    """A function from a text to its token ids, as little-endian unsigned 32-bit integers."""
+    words, special = _Words(vocabulary), vocabulary.special
+    find_ascii, find_short, find_any = [re.compile(p).findall for p in vocabulary.patterns]
     is_wide = re.compile("[\U00010000-\U0010ffff]").search
     cut = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
 
-    def plain(text: str) -> list[int]:
+    def plain(text: str) -> bytes:
         find = find_ascii
         if not text.isascii():
             # Letter by letter: a capital sigma has the same lower case wherever it stands.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
             find = find_any if is_wide(text) else find_short
-        return list(chain.from_iterable(map(words.__getitem__, find(text.lower()))))
+        return b"".join(map(words.__getitem__, find(text.lower())))
 
-    def encode(text: str | None) -> np.ndarray:
+    def encode(text: str | None) -> bytes:
         if not isinstance(text, str):
-            return np.empty(0, np.int32)
-        ids, start = [], 0
+            return b""
+        parts, start = [], 0
         for found in cut.finditer(text) if cut else ():
-            ids += [*plain(text[start:found.start()]), special[found.group()]]
+            parts += [plain(text[start:found.start()]), _packed([special[found.group()]])]
             start = found.end()
-        return np.array(ids + plain(text[start:]), dtype=np.int32)
+        return b"".join([*parts, plain(text[start:])])
     return encode
 
 
-def encoder(spark: SparkSession, vocabulary: tuple) -> Callable:
-    """A column function from texts to arrays of token ids.
+def decode(ids: bytes | None, tokens: dict[int, str]) -> str:
+    """The text of packed token ids.
 
-    Whole texts are encoded. Special tokens that a text spells out become their own ids. Null
-    and empty texts, and those of white space only, have no tokens. The vocabulary reaches the
-    executors as plain values; its size is that of its file, whatever the number of texts.
+    The vocabulary names no decoder, so this is its tokens in order, with a space between them
+    and with their word ends. Ids without a token are left out; null gives an empty text.
     """
-    shared = spark.sparkContext.broadcast(vocabulary)
+    return " ".join([tokens[i] for i in np.frombuffer(ids or b"", dtype="<u4").tolist() if i in tokens])
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids = text_encoder(shared.value)
-        for texts in batches:
-            yield pd.Series([ids(text) for text in texts], dtype=object)
-    return encode
 
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode every ``text`` whole, and decode it again.
 
-def decoder(spark: SparkSession, vocabulary: tuple) -> Callable:
-    """A column function from arrays of token ids to text.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``,
+    ``ids`` (binary: little-endian unsigned 32-bit integers, as training files hold them) and
+    ``decoded``, one row per input row. Special tokens that a text spells out become their own
+    ids. Null and empty texts, and those of white space only, have no tokens. An empty table
+    gives an empty result.
 
-    The vocabulary names no decoder, so the text is its tokens in order, with a space between
-    them and with their word ends. Ids without a token are left out. Null gives an empty text.
+    Letters are those of Python's version of Unicode, so newer ones count as signs. The
+    vocabulary is sent to all tasks; it is as large as its file, whatever the number of texts.
     """
-    shared = spark.sparkContext.broadcast({i: token for token, i in vocabulary[0].items()})
-
-    @F.pandas_udf("string")
-    def decode(column: pd.Series) -> pd.Series:
-        tokens = shared.value
-        return pd.Series([" ".join([tokens[i] for i in ids.tolist() if i in tokens]) if ids is not None else ""
-                          for ids in column], dtype=object)
-    return decode
-
-
-@F.pandas_udf(BinaryType())
-def packed_ids(column: pd.Series) -> pd.Series:
-    """Token ids as little-endian unsigned 32-bit integers, as training files hold them."""
-    return pd.Series([np.asarray([] if ids is None else ids, dtype="<u4").tobytes() for ids in column], dtype=object)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = Vocabulary(*shared.value)
+        encoded = text_encoder(known)
+        for batch in batches:
+            at = 0
+            for texts in runs(batch["text"]):  # results are handed on a few at a time, to bound memory
+                ids = [encoded(text) for text in texts]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[at:at + len(texts)].to_numpy(), "ids": ids,
+                                    "decoded": [decode(i, known.tokens) for i in ids]})
+                at += len(texts)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {id_type}, ids binary, decoded string")
 
 
 def default_vocabulary() -> str:

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ondine.llm import queries
-from ondine.llm.word_bpe import _merge_by_heap, _merge_by_scan, _Words, default_vocabulary, read_vocabulary, text_encoder
+from ondine.llm.word_bpe import _merge_by_heap, _merge_by_scan, default_vocabulary, read_vocabulary, text_encoder
 
 ODD = [None, "", " \n\t", "-" * 9000, "a" * 3000, "=-" * 40 + "!?" * 300, "Don't WE'LL we'Re", "ΑΣ ΑΣΑ İI ǅ", "éa 漢字 🙂🙂",
        "<|startoftext|>a<|endoftext|>b", "<|endoftext", "x<|endoftext|>́", "\x00\x1c a\x85b", "1234,5", "﻿a b"]
@@ -34,17 +34,16 @@ def test_ids_equal_the_library(library):
     encode = text_encoder(read_vocabulary(default_vocabulary()))
     texts = [text or "" for text in ODD] + made_up_texts()
     for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
-        assert encode(text).tolist() == expected.ids, text[:80]
-    assert encode(None).tolist() == []
+        assert np.frombuffer(encode(text), "<u4").tolist() == expected.ids, text[:80]
+    assert encode(None) == b""
 
 
 def test_scan_and_heap_merge_alike():
-    tokens, merges, _, _, word_end = read_vocabulary(default_vocabulary())
-    words = _Words(tokens, merges, word_end)
+    known = read_vocabulary(default_vocabulary())
     rng = random.Random(12)
     for _ in range(500):
-        parts = [words.inner[ord(c)] for c in rng.choices("aeinorst-=", k=rng.randrange(1, 120))]
-        assert _merge_by_scan(parts.copy(), words.ranks, words.joined) == _merge_by_heap(parts, words.ranks, words.joined)
+        parts = [known.inner[ord(c)] for c in rng.choices("aeinorst-=", k=rng.randrange(1, 120))]
+        assert _merge_by_scan(parts.copy(), known.ranks, known.joined) == _merge_by_heap(parts, known.ranks, known.joined)
 
 
 def test_every_document_gets_digests(spark, library, tmp_path):
