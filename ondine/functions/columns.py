@@ -33,8 +33,14 @@ def json_keys(text) -> Column:
 
 
 def is_one_json_value(text) -> Column:
-    """True when the text is exactly one JSON value, with nothing behind it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col_(text), F.lit("]"))) == 1, F.lit(False))
+    """True when the text is exactly one JSON value, with nothing behind it.
+
+    The parser stops behind the first whole value. So the text is tried inside an array and
+    inside an object: what closes one of them early doesn't close the other.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), col_(text), F.lit("]"))) == 1
+    named = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), col_(text), F.lit("}")))) == 1
+    return F.coalesce(listed & named, F.lit(False))
 
 
 def has_key(keys, name: str) -> Column:

@@ -65,6 +65,13 @@ def triage_responses(responses: DataFrame) -> DataFrame:
                     "counted_request", F.col("n_steps").cast("int").alias("n_steps")))
 
 
+def failed_responses(triaged: DataFrame) -> DataFrame:
+    """Responses of :func:`with_triage` without usable steps, with their status and day."""
+    return triaged.filter(F.col("status") != "ok").select(
+        "station_id", "polled_at", "cycle_id", "http_status", "status", "counted_request",
+        F.to_date("polled_at").alias("snapshot_date"))
+
+
 def local_roster(stations: DataFrame) -> DataFrame:
     """Roster rows of the local group with their coordinates.
 

@@ -12,7 +12,7 @@ greatest offset wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,22 +22,6 @@ from ondine.functions import columns as C
 REJECT_REASONS = ("null_value", "invalid_json", "missing_keys")
 
 
-TRANSPORT_COLUMNS = ("@version", "message")
-
-
-def drop_metadata(df: DataFrame) -> DataFrame:
-    """Remove transport bookkeeping columns (``@version``, ``message``) when present."""
-    return df.drop(*[c for c in TRANSPORT_COLUMNS if c in df.columns])
-
-
-def union_feeds(*frames: DataFrame) -> DataFrame:
-    """Concatenate feeds by column name, keeping duplicates; missing columns become null."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def distinct_records(messages: DataFrame) -> DataFrame:
     """Records equal in (partition, offset) are copies of one topic record."""
     return messages.dropDuplicates(["partition", "offset"])
@@ -152,20 +136,23 @@ def enrich(decoded: DataFrame) -> DataFrame:
 def documents(messages: DataFrame) -> DataFrame:
     """Enriched documents for every accepted, distinct topic record.
 
-    Copies are removed first: the (partition, offset) shuffle also spreads the records
-    evenly, so the JSON decoding after it runs on every core however few splits the
-    input arrived in.
+    Copies are removed after decoding, so only the fields that a query uses are shuffled.
     """
-    return enrich(with_decoded(distinct_records(messages)))
+    return distinct_records(enrich(with_decoded(messages)))
 
 
 DOCUMENT_COLUMNS = [name for name in schemas.DOCUMENT.fieldNames()]
 
 
-def as_index_document(docs: DataFrame) -> DataFrame:
-    """Project enriched records onto the stored document layout."""
+def as_stored_document(docs: DataFrame) -> DataFrame:
+    """Index documents with their ``_version``: later records of a station have greater offsets."""
+    return as_index_document(docs, F.col("offset").alias("_version"))
+
+
+def as_index_document(docs: DataFrame, *more: Column) -> DataFrame:
+    """Project enriched records onto the stored document layout, and columns ``more``."""
     return docs.select(
-        "doc_id", "snapshot_date", "station_id", C.scrub_placeholder("station_name").alias("station_name"),
+        "doc_id", "snapshot_date", *[C.scrub_placeholder(c).alias(c) for c in ("station_id", "station_name")],
         F.col("step_id_out").alias("step_id"), "snapshot_time", "event_time",
         *[C.scrub_placeholder(c).alias(c) for c in ("broadcast_start", "broadcast_end")],
         "broadcast_start_time", "broadcast_end_time", F.col("content_type_out").alias("content_type"), "is_local_station", "location",
@@ -173,6 +160,7 @@ def as_index_document(docs: DataFrame) -> DataFrame:
         "has_podcast", "is_current", "show_title", "episode_title", "show_url",
         "description", "track_title", "artist", "album", "release_year", "music_label",
         "is_currently_live", "theme_count", "theme_categories", "station_brand",
+        *more,
     )
 
 
@@ -198,9 +186,18 @@ def upsert(history: DataFrame, new_docs: DataFrame) -> DataFrame:
     return kept.unionByName(new_docs)
 
 
+def latest_documents(messages: DataFrame) -> DataFrame:
+    """The enriched document of each poll: that of its last record.
+
+    Copies of a record give the same document, so they needn't be removed first, and only
+    decoded fields are shuffled.
+    """
+    return latest_per_doc(enrich(with_decoded(messages)))
+
+
 def index_snapshots(messages: DataFrame, history: DataFrame) -> DataFrame:
     """The index after upserting the topic's documents into the stored history."""
-    new_docs = as_index_document(latest_per_doc(documents(messages)))
+    new_docs = as_index_document(latest_documents(messages))
     return upsert(history, new_docs)
 
 
@@ -209,7 +206,7 @@ def reindex_days(messages: DataFrame, history: DataFrame, days=None) -> DataFram
 
     ``days`` is a list of dates; by default every day that accepted records fall on.
     """
-    new_docs = as_index_document(latest_per_doc(documents(messages)))
+    new_docs = as_index_document(latest_documents(messages))
     if days is None:
         touched = enrich(with_decoded(messages)).select("snapshot_date").distinct()
     else:

@@ -55,6 +55,23 @@ def encode_messages(observations: DataFrame) -> DataFrame:
                     "snapshot_time", F.col("step_pos").cast("int").alias("step_pos"))
 
 
+#: Most steps of one poll that :func:`as_topic_records` can keep apart.
+STEPS_PER_POLL = 1024
+
+
+def as_topic_records(messages: DataFrame) -> DataFrame:
+    """Messages with the place in a topic that a broker would give them.
+
+    For a folder that stands in for a topic. Every station is a partition, and an offset
+    follows from the poll's instant and the step's place in the grid. So offsets rise in
+    publishing order, and a message published again is a copy of the same record.
+    """
+    return messages.withColumns({
+        "partition": F.pmod(F.xxhash64("key"), F.lit(2**31 - 1)).cast("int"),
+        "offset": F.unix_micros("snapshot_time") * STEPS_PER_POLL + F.col("step_pos"),
+        "timestamp": F.current_timestamp()})
+
+
 def first_observations(observations: DataFrame, stations, n: int = 2) -> DataFrame:
     """The first ``n`` observations of each chosen station, ranked from 1.
 

@@ -127,7 +127,10 @@ def topic_duplicates(messages: DataFrame) -> DataFrame:
 
 
 def payload_audit(records: DataFrame) -> DataFrame:
-    """Records, invalid JSON, bytes and field counts per content type of the payload."""
+    """Records, invalid JSON, bytes and field counts per content type of the payload.
+
+    With a ``partition`` and ``offset``, copies of a record count once.
+    """
     v = records.filter(F.col("value").isNotNull()).withColumn(
         "_keys", F.when(C.is_one_json_value("value"), F.json_object_keys("value")))
     ct = F.when(F.expr("schema_of_variant(try_variant_get(try_parse_json(value), "
@@ -135,11 +138,11 @@ def payload_audit(records: DataFrame) -> DataFrame:
                 F.expr("try_variant_get(try_parse_json(value), '$.content_type', 'string')"))
     v = v.withColumn("content_type",
                      F.when(F.col("_keys").isNull(), F.lit("invalid")).otherwise(ct))
-    return v.groupBy("content_type").agg(
-        F.count("*").alias("records"),
-        F.sum(F.octet_length("value")).alias("total_bytes"),
-        F.max(F.octet_length("value")).cast("bigint").alias("max_bytes"),
-        F.avg(F.array_size("_keys")).alias("avg_fields"))
+    place = [c for c in ("partition", "offset") if c in records.columns]
+    v = v.select(*place, "content_type", F.octet_length("value").alias("_bytes"), F.array_size("_keys").alias("_fields"))
+    return (v.dropDuplicates(place) if place else v).groupBy("content_type").agg(
+        F.count("*").alias("records"), F.sum("_bytes").alias("total_bytes"),
+        F.max("_bytes").cast("bigint").alias("max_bytes"), F.avg("_fields").alias("avg_fields"))
 
 
 def late_records(docs: DataFrame, limit_s: float = 600) -> DataFrame:
@@ -188,17 +191,30 @@ def new_podcast_episodes(docs: DataFrame) -> DataFrame:
             .select("episode_id", "_f.*"))
 
 
-def with_lateness(docs: DataFrame, delay_s: int = 600, tick_s: int = 60) -> DataFrame:
+def arrival_ticks(docs: DataFrame, tick_s: int = 60) -> DataFrame:
+    """Greatest snapshot time per arrival tick, ``tick_s`` seconds of broker time."""
+    return docs.groupBy(F.floor(F.unix_seconds("timestamp") / tick_s).alias("_tick")).agg(
+        F.max("snapshot_ts").alias("_tmax"))
+
+
+def with_lateness(docs: DataFrame, delay_s: int = 600, tick_s: int = 60,
+                  earlier: DataFrame | None = None) -> DataFrame:
     """Flag records that arrive more than ``delay_s`` behind the stream's event time.
 
     The stream's event time is replayed the way a streaming watermark advances: records
     are grouped into arrival ticks of ``tick_s`` seconds of broker time (micro-batches);
     the watermark of a tick is the greatest snapshot time seen in earlier ticks minus
     ``delay_s``. A record whose snapshot time is below its tick's watermark is
-    dropped. The running maximum runs over one row per tick, not per record.
+    dropped. The running maximum runs over one row per tick, not per record. ``earlier`` are
+    ticks of records before these, if there were any.
     """
     d = docs.withColumn("_tick", F.floor(F.unix_seconds("timestamp") / tick_s))
-    ticks = d.groupBy("_tick").agg(F.max("snapshot_ts").alias("_tmax"))
+    ticks = arrival_ticks(docs, tick_s)
+    if earlier is not None:
+        # Of the ticks before these records', only the greatest time matters.
+        start = ticks.agg(F.min("_tick")).first()[0]
+        ticks = (ticks.unionByName(earlier).groupBy(F.greatest("_tick", F.lit((start or 0) - 1)).alias("_tick"))
+                 .agg(F.max("_tmax").alias("_tmax")))
     w = Window.orderBy("_tick").rowsBetween(Window.unboundedPreceding, -1)
     ticks = ticks.withColumn(
         "watermark", F.max("_tmax").over(w) - F.expr(f"INTERVAL {int(delay_s)} SECONDS"))

@@ -35,12 +35,15 @@ def theme_airing_counts(airings: DataFrame, level: str = "theme") -> DataFrame:
             .groupBy("value").agg(F.count("*").alias("airings")))
 
 
+def _beside_total(counts: DataFrame) -> DataFrame:
+    """Counts of :func:`theme_airing_counts` by value, each beside ``_N``, that of airings with any theme."""
+    total = counts.filter(F.col("value").isNull()).agg(F.max("airings").alias("_N"))
+    return counts.filter(F.col("value").isNotNull()).crossJoin(F.broadcast(total))  # one row
+
+
 def theme_distribution(airings: DataFrame, level: str = "theme", k: int = 20) -> DataFrame:
     """The ``k`` most aired values with their share of airings that have any theme."""
-    counts = theme_airing_counts(airings, level)
-    with_theme = F.max(F.when(F.col("value").isNull(), F.col("airings"))).over(Window.partitionBy())
-    shared = counts.withColumn("share", F.col("airings") / with_theme).filter(
-        F.col("value").isNotNull())
+    shared = _beside_total(theme_airing_counts(airings, level)).withColumn("share", F.col("airings") / F.col("_N"))
     return _top_k(shared, [], [F.col("airings").desc(), F.col("value")], k).select(
         "value", "airings", "share", "rank")
 
@@ -88,9 +91,7 @@ def theme_graph(airings: DataFrame) -> DataFrame:
     theme and ``n(x)`` airings with ``x``. Node tables hold one row per theme.
     """
     pairs = theme_cooccurrence(airings)
-    counts = theme_airing_counts(airings)
-    n_total = F.max(F.when(F.col("value").isNull(), F.col("airings"))).over(Window.partitionBy())
-    nodes = counts.withColumn("_N", n_total).filter(F.col("value").isNotNull())
+    nodes = _beside_total(theme_airing_counts(airings))
     degree = (pairs.select(F.explode(F.array(F.col("theme_a"), F.col("theme_b"))).alias("value"))
               .groupBy("value").agg(F.count("*").alias("degree")))
     nodes = nodes.join(degree, "value", "left")

@@ -156,10 +156,7 @@ def write_observations(spark: SparkSession, root: str, observations_path: str,
     rerun over the same responses leaves both tables unchanged. Returns rows added."""
     from ondine.sources import sinks
     t = triaged(spark, root)
-    failed = (t.filter(F.col("status") != "ok")
-              .select("station_id", "polled_at", "cycle_id", "http_status", "status",
-                      "counted_request").withColumn("snapshot_date", F.to_date("polled_at")))
-    sinks.append_new(failed, triage_path, ["station_id", "polled_at"])
+    sinks.append_new(CO.failed_responses(t), triage_path, ["station_id", "polled_at"])
     obs = collect_observations(spark, root).withColumn("snapshot_date", F.to_date("snapshot_time"))
     return sinks.append_new(obs, observations_path, ["station_id", "snapshot_time", "step_pos"])
 

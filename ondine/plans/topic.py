@@ -13,7 +13,8 @@ from ondine.operators import search as SE
 from ondine.operators import upkeep as U
 from ondine.plans.airings import airings, documents, saved_airings
 from ondine.plans.reference_queries import DECODED_RECORDS_CTE, DOCUMENTS_CTE
-from ondine.session import checkpoint_root
+from ondine.session import scratch_tables
+from ondine.sources import sinks
 from ondine.sources import tables as T
 
 
@@ -46,11 +47,11 @@ def reindex_days(spark: SparkSession, root: str, days=None) -> DataFrame:
 
 
 def payload_audit(spark: SparkSession, root: str) -> DataFrame:
-    return MO.payload_audit(_records(spark, root))
+    return MO.payload_audit(T.read_messages(spark, root))
 
 
 def rejects_report(spark: SparkSession, root: str) -> DataFrame:
-    return MO.rejects_report(I.with_decoded(_records(spark, root)))
+    return MO.rejects_report(I.distinct_records(I.with_decoded(T.read_messages(spark, root))))
 
 
 def topic_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -158,19 +159,18 @@ def backfill_days(spark: SparkSession, path: str) -> list:
 
     Only days with a changed document are rewritten; returns them.
     """
-    from ondine.sources import sinks
-    updated = U.with_derived_fields(T.read_days(spark, path))
+    updated = U.with_derived_fields(T.read_versions(spark, path))
     days = [r[0] for r in updated.where("changed").select("snapshot_date").distinct().collect()]
     if days:
         dated = F.col("snapshot_date").isin([d for d in days if d is not None])
         rows = updated.where(dated | F.col("snapshot_date").isNull() if None in days else dated).drop("changed")
-        checkpoint_root(spark)
-        sinks.overwrite_days(rows.checkpoint(), path)
+        with scratch_tables(spark, "backfill") as keep:
+            sinks.overwrite_days(keep(rows), path)
     return days
 
 
 def _compared(spark: SparkSession, root: str) -> DataFrame:
-    fresh = I.as_index_document(I.latest_per_doc(I.documents(T.read_messages(spark, root))))
+    fresh = I.as_index_document(I.latest_documents(T.read_messages(spark, root)))
     return U.compare_with_topic(fresh, history(spark, root))
 
 
@@ -307,34 +307,27 @@ FROM (SELECT *, row_number() OVER (PARTITION BY podcast_id
 def write_index(spark: SparkSession, root: str, index_path: str, rejects_path: str) -> None:
     """Upsert the topic's documents into the day-partitioned index at ``index_path``.
 
-    Only the days that receive documents are rewritten; rejected records are merged into
-    ``rejects_path`` by (partition, offset). Running it twice leaves both unchanged.
+    New versions are appended; :func:`ondine.sources.tables.read_index` reads the latest of
+    each document. Rejected records are merged into ``rejects_path`` by (partition, offset).
+    Running it twice leaves both unchanged for readers.
     """
-    from ondine.sources import sinks
-    records = _records(spark, root)
-    decoded = I.with_decoded(records)
+    decoded = I.with_decoded(T.read_messages(spark, root))
     bad = (decoded.filter(F.col("reason").isNotNull())
            .select("partition", "offset", "key", "value", "timestamp", "reason")
            .withColumn("snapshot_date", F.to_date("timestamp")))
     sinks.append_new(bad, rejects_path, ["partition", "offset"])
-    docs = I.as_index_document(I.latest_per_doc(I.enrich(decoded)))
-    sinks.upsert_by_key(docs, index_path, ["doc_id"])
+    sinks.append_versions(I.as_stored_document(I.latest_per_doc(I.enrich(decoded))), index_path)
 
 
 def rebuild_days(spark: SparkSession, root: str, index_path: str, days=None) -> list:
     """Rebuild ``days`` of the index at ``index_path`` from the topic (other days untouched)."""
-    from ondine.sources import sinks
-    docs = I.as_index_document(I.latest_per_doc(documents(spark, root)))
+    docs = I.as_stored_document(I.latest_documents(T.read_messages(spark, root)))
     if days is None:
         days = [r[0] for r in docs.select("snapshot_date").distinct().collect()]
     sinks.replace_days(docs, index_path, list(days))
     return list(days)
 
 
-def expire_days(spark: SparkSession, index_path: str, as_of=None, days: int = 7) -> list:
-    """Delete day partitions older than ``days`` before ``as_of``; returns them."""
-    from ondine.sources import sinks
-    return sinks.drop_expired_days(spark, index_path, as_of, days)
 
 # Latest record per document id among accepted records, as stored index columns.
 _NEW_DOCS_CTE = DOCUMENTS_CTE + """,

@@ -83,3 +83,6 @@ DOCUMENT = _struct(
     ("release_year", I), ("music_label", S), ("is_currently_live", B), ("theme_count", I),
     ("theme_categories", T.ArrayType(S)), ("station_brand", S),
 )
+
+# The same with the version of the row; stored documents that were never replaced have none.
+STORED_DOCUMENT = T.StructType([*DOCUMENT.fields, T.StructField("_version", L)])

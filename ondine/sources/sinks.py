@@ -1,18 +1,26 @@
 """Writers: day-partitioned index upserts, idempotent appends, retention and exports.
 
-The index is plain Parquet partitioned by ``snapshot_date``. An upsert rewrites only the
-days that received documents (dynamic partition overwrite), so other days stay
-byte-for-byte untouched. The merged days are first checkpointed into the session's
-checkpoint folder, which both cuts lineage and lets the job overwrite the folders it
-read from. One writer per index is assumed.
+Tables are plain Parquet partitioned by day. There are two ways to replace rows by key:
+
+* :func:`append_versions` only appends, each row with its version. Readers keep the latest
+  version of each key, and :func:`compact_days` merges a day's files now and then. A batch
+  costs what it brings, however large its days are. The document index is written like this.
+* :func:`upsert_by_key` rewrites the days that received rows (dynamic partition overwrite);
+  it suits small tables, such as reports. The merged days are first written to a scratch
+  table, so that the job can overwrite the files it read from.
+
+Days that receive nothing stay byte-for-byte untouched. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ondine.session import checkpoint_root
+from ondine.session import scratch_tables
 
 
 def _fs(spark: SparkSession, path: str):
@@ -26,17 +34,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def delete_folder(spark: SparkSession, path: str) -> bool:
-    """Delete one folder (a partition this package wrote); returns whether it existed."""
-    fs, p = _fs(spark, path)
-    return fs.delete(p, True)
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def overwrite_days(df: DataFrame, path: str, day_col: str = "snapshot_date",
                    files_per_day: int | None = None) -> None:
     """Replace the day partitions present in ``df``; leave every other day as it is.
@@ -78,62 +75,106 @@ def upsert_by_key(new_rows: DataFrame, path: str, key: list[str],
     if not exists(spark, path):
         overwrite_days(new_rows, path, day_col)
         return
-    new_rows = _materialise(new_rows)
-    if new_rows.isEmpty():
-        return
-    stored = _on_days_of(spark.read.parquet(path), new_rows, day_col)
-    kept = _without(stored, new_rows, key)
-    merged = _materialise(kept.unionByName(new_rows.select(*stored.columns)))
-    overwrite_days(merged, path, day_col)
+    with scratch_tables(spark, "upsert") as keep:
+        new_rows = keep(new_rows)
+        if new_rows.isEmpty():
+            return
+        stored = _on_days_of(spark.read.parquet(path), new_rows, day_col)
+        kept = _without(stored, new_rows, key)
+        overwrite_days(keep(kept.unionByName(new_rows.select(*stored.columns))), path, day_col)
 
 
 def append_new(rows: DataFrame, path: str, key: list[str], day_col: str = "snapshot_date") -> int:
     """Append the rows whose key is not stored yet (only their days are read)."""
     spark = rows.sparkSession
-    rows = _materialise(rows.dropDuplicates(key))
-    if exists(spark, path):
-        rows = _materialise(_without(rows, _on_days_of(spark.read.parquet(path), rows, day_col), key))
-    n = rows.count()
-    if n:
-        rows.write.mode("append").partitionBy(day_col).parquet(path)
-    return n
+    with scratch_tables(spark, "append") as keep:
+        rows = keep(rows.dropDuplicates(key))
+        if exists(spark, path):
+            rows = keep(_without(rows, _on_days_of(spark.read.parquet(path), rows, day_col), key))
+        n = rows.count()
+        if n:
+            rows.write.mode("append").partitionBy(day_col).parquet(path)
+        return n
 
 
 def replace_days(rows: DataFrame, path: str, days: list, day_col: str = "snapshot_date") -> None:
     """Rebuild exactly ``days``: their folders hold ``rows`` afterwards, others untouched.
 
-    A listed day without rows is emptied (its folder is removed).
+    A listed day without rows is emptied.
     """
     spark = rows.sparkSession
-    rows = _materialise(rows.filter(F.col(day_col).isin(days)))
-    present = {r[0] for r in rows.select(day_col).distinct().collect()}
-    for day in days:
-        if day not in present:
-            delete_folder(spark, f"{path.rstrip('/')}/{day_col}={day}")
-    if present:
-        overwrite_days(rows, path, day_col)
+    with scratch_tables(spark, "rebuild") as keep:
+        rows = keep(rows.filter(F.col(day_col).isin(days)))
+        present = {r[0] for r in rows.select(day_col).distinct().collect()}
+        for day in set(days) - present:
+            rows.drop(day_col).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={day}")
+        if present:
+            overwrite_days(rows, path, day_col)
+
+
+def expired_days(spark: SparkSession, path: str, as_of=None, days: int = 7,
+                 day_col: str = "snapshot_date") -> list[str]:
+    """Folders of the day partitions that are older than the retention window.
+
+    The window's ``days`` end with ``as_of``, by default the newest day. Nothing is deleted
+    here: whoever owns the storage removes the folders, or has a lifecycle rule do it. Only
+    partition values are read, no data.
+    """
+    listed = sorted({r[0] for r in spark.read.parquet(path).select(day_col).distinct().collect() if r[0] is not None})
+    if not listed:
+        return []
+    last = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of or listed[-1]
+    return [f"{path.rstrip('/')}/{day_col}={day}" for day in listed if day <= last - dt.timedelta(days=days)]
+
+
+#: Column that holds a row's version in tables written by :func:`append_versions`.
+VERSION = "_version"
 
 
-def drop_expired_days(spark: SparkSession, path: str, as_of=None, days: int = 7,
-                      day_col: str = "snapshot_date") -> list:
-    """Delete day partitions older than the retention window; returns the expired days.
+def append_versions(rows: DataFrame, path: str, day_col: str = "snapshot_date") -> None:
+    """Append ``rows``, which have a ``_version`` (long), to the day-partitioned table.
 
-    Only the partition folders are listed and removed; no data file is read.
+    Nothing stored is read. The same rows appended again change nothing for readers.
     """
-    table = spark.read.parquet(path)
-    listed = sorted({r[0] for r in table.select(day_col).distinct().collect()})
-    if not listed:
-        return []
-    import datetime as dt
-    if as_of is None:
-        as_of = listed[-1]
-    if isinstance(as_of, str):
-        as_of = dt.date.fromisoformat(as_of)
-    cut = as_of - dt.timedelta(days=days)
-    expired = [d for d in listed if d <= cut]
-    for d in expired:
-        delete_folder(spark, f"{path.rstrip('/')}/{day_col}={d}")
-    return expired
+    rows.hint("rebalance", day_col).write.mode("append").partitionBy(day_col).parquet(path)
+
+
+def latest_versions(table: DataFrame, key: list[str], day_col: str = "snapshot_date") -> DataFrame:
+    """The row of the greatest version for each ``key``; rows without a version come first.
+
+    A key must always fall on the same day; so filters on the day still skip whole folders.
+    """
+    values = [c for c in table.columns if c not in (*key, day_col)]
+    order = F.coalesce(VERSION, F.lit(-(2**63)).cast("long"))
+    return (table.groupBy(day_col, *key).agg(F.max_by(F.struct(*values), order).alias("_latest"))
+            .select(*key, day_col, "_latest.*"))
+
+
+def compact_days(table: DataFrame, path: str, key: list[str], most_files: int = 64,
+                 day_col: str = "snapshot_date") -> list:
+    """Merge the days of ``table``, read from ``path``, that lie in more than ``most_files`` files.
+
+    Afterwards they hold each key's latest version only. Returns the merged days.
+    """
+    files = table.select(day_col, F.col("_metadata.file_path").alias("file")).distinct()
+    days = [r[0] for r in files.groupBy(day_col).count().where(F.col("count") > most_files).collect()]
+    if days:
+        listed = F.col(day_col).isin([d for d in days if d is not None])
+        chosen = table.where(listed | F.col(day_col).isNull() if None in days else listed)
+        with scratch_tables(table.sparkSession, "compact") as keep:
+            overwrite_days(keep(latest_versions(chosen, key, day_col)), path, day_col, files_per_day=max(1, most_files // 4))
+    return days
+
+
+def print_rows(rows: DataFrame, show: Callable[[str], None] = print) -> None:
+    """Print every row as a line of JSON from the task that holds it.
+
+    On a cluster the lines are in the executors' logs; nothing passes through the driver.
+    """
+    def show_all(part: Iterable[Row]) -> None:
+        for row in part:
+            show(row[0])
+    rows.select(F.to_json(F.struct("*"))).foreachPartition(show_all)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

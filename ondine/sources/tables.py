@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ondine import schemas
 from ondine.session import prepare
+from ondine.sources.sinks import latest_versions
 
 
 def table_path(root: str, name: str) -> str:
@@ -52,16 +53,33 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return read_days(spark, table_path(root, "snapshot_history"))
 
 
-def read_days(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
-    """Scan a day-partitioned index folder as one table.
+def read_index(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """The document index at ``path``: the latest version of each document.
 
-    Bounds on ``snapshot_date`` become partition filters, so only the matching day
-    folders are listed and read.
+    Reads tables that jobs append versions to as well as plain ones.
     """
-    prepare(spark)
-    df = spark.read.parquet(path)
+    return latest_versions(_between(read_versions(spark, path), first_day, last_day), ["doc_id"]).select(
+        *schemas.DOCUMENT.fieldNames())
+
+
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """All stored versions of the index's documents, each with its ``_version``."""
+    return prepare(spark).read.schema(schemas.STORED_DOCUMENT).parquet(path)
+
+
+def _between(df: DataFrame, first_day, last_day) -> DataFrame:
     if first_day is not None:
         df = df.filter(F.col("snapshot_date") >= F.lit(first_day).cast("date"))
     if last_day is not None:
         df = df.filter(F.col("snapshot_date") <= F.lit(last_day).cast("date"))
     return df
+
+
+def read_days(spark: SparkSession, path: str, first_day=None, last_day=None) -> DataFrame:
+    """Scan a day-partitioned index folder as one table.
+
+    Bounds on ``snapshot_date`` become partition filters, so only the matching day
+    folders are listed and read.
+    """
+    prepare(spark)
+    return _between(spark.read.parquet(path), first_day, last_day)

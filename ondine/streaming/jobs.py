@@ -1,9 +1,9 @@
 """Structured Streaming jobs: the same DataFrame functions as the batch jobs, run on
 newly landed files (or a Kafka topic), with checkpointed progress.
 
-Every job writes through ``foreachBatch`` into a keyed Parquet table, so that a replayed
-micro-batch (after a failure between the write and the commit of progress) rewrites the
-same rows instead of adding them twice. Windowed reports append each batch's records once to
+Every job writes through ``foreachBatch`` into a Parquet table in such a way that a replayed
+micro-batch (after a failure between the write and the commit of progress) changes nothing
+for readers. Windowed reports append each batch's records once to
 a day-partitioned table beside the report, compute the windows that the batch touches from
 it, and upsert those. Nothing is dropped for being late, no state grows with the history,
 and the final table equals the batch aggregate.
@@ -22,8 +22,15 @@ from ondine.functions import columns as C
 from ondine.operators import airings as A
 from ondine.operators import collect as CO
 from ondine.operators import index as I
+from ondine.operators import messages as M
+from ondine.operators import monitoring as MO
 from ondine.session import prepare
 from ondine.sources import sinks
+from ondine.sources import tables as T
+
+
+#: Micro-batches after which the index's days are checked for many small files.
+COMPACT_EVERY = 100
 
 
 # ---------------------------------------------------------------------------- sources
@@ -65,28 +72,31 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, trigger: dict | None,
 # ------------------------------------------------------------------------- indexing
 
 def index_stream(spark: SparkSession, topic_path: str, index_path: str, rejects_path: str,
-                 checkpoint: str, trigger: dict | None = None, echo: bool = False,
+                 checkpoint: str, trigger: dict | None = None, echo: bool | Callable[[str], None] = False,
                  kafka: dict | None = None, max_files_per_trigger: int | None = None):
     """Continuously decode, enrich and upsert topic records into the day-partitioned index.
 
-    Each micro-batch keeps the record with the greatest offset per document id and
-    replaces stored documents with the same id; only the days it touches are rewritten.
-    Rejected records are merged into ``rejects_path`` by (partition, offset), so a replay
-    never writes them twice. ``is_currently_live`` uses each document's own snapshot time.
+    Each micro-batch appends a version of every document that it has records of; read the
+    index with :func:`ondine.sources.tables.read_index`. Days with many files are merged every
+    ``COMPACT_EVERY`` batches. Rejected records are merged into ``rejects_path`` by (partition,
+    offset), so a replay never writes them twice. ``is_currently_live`` uses each document's
+    own snapshot time. ``echo`` prints every enriched document where it is processed; it may be
+    a function that takes the lines.
     """
     records = read_topic_stream(spark, topic_path, kafka, max_files_per_trigger)
 
-    def batch(df: DataFrame, _epoch: int) -> None:
-        decoded = I.with_decoded(I.distinct_records(df))
+    def batch(df: DataFrame, epoch: int) -> None:
+        decoded = I.with_decoded(df).persist()
         bad = (decoded.filter(F.col("reason").isNotNull())
                .select("partition", "offset", "key", "value", "timestamp", "reason")
                .withColumn("snapshot_date", F.to_date("timestamp")))
         sinks.append_new(bad, rejects_path, ["partition", "offset"])
-        docs = I.as_index_document(I.latest_per_doc(I.enrich(decoded)))
         if echo:
-            for row in I.as_index_document(I.enrich(decoded)).toJSON().toLocalIterator():
-                print(row)
-        sinks.upsert_by_key(docs, index_path, ["doc_id"])
+            sinks.print_rows(I.as_index_document(I.enrich(decoded)), print if echo is True else echo)
+        sinks.append_versions(I.as_stored_document(I.latest_per_doc(I.enrich(decoded))), index_path)
+        decoded.unpersist()
+        if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
+            sinks.compact_days(T.read_versions(df.sparkSession, index_path), index_path, ["doc_id"])
 
     return _start(records, batch, checkpoint, trigger)
 
@@ -111,11 +121,7 @@ def collect_stream(spark: SparkSession, responses_path: str, stations: DataFrame
 
     def batch(df: DataFrame, _epoch: int) -> None:
         triaged = CO.with_triage(CO.distinct_responses(df))
-        failed = (triaged.filter(F.col("status") != "ok")
-                  .select("station_id", "polled_at", "cycle_id", "http_status", "status",
-                          "counted_request")
-                  .withColumn("snapshot_date", F.to_date("polled_at")))
-        sinks.append_new(failed, triage_path, ["station_id", "polled_at"])
+        sinks.append_new(CO.failed_responses(triaged), triage_path, ["station_id", "polled_at"])
         obs = CO.normalize_steps(CO.explode_steps(triaged), stations).select(
             *CO.OBSERVATION_COLUMNS).withColumn("snapshot_date", F.to_date("snapshot_time"))
         sinks.append_new(obs, observations_path, ["station_id", "snapshot_time", "step_pos"])
@@ -129,7 +135,7 @@ def _accepted(records: DataFrame) -> DataFrame:
     """Accepted, enriched records; ``airing`` is null where a record doesn't identify one."""
     docs = A.with_airing_key(I.enrich(I.with_decoded(records)), keep_all=True)
     return docs.withColumn("airing", F.when(
-        F.coalesce("step_id", "start_key").isNotNull(), F.to_json(F.struct("step_id", "start_key"))))
+        F.coalesce("step_id", "start_key").isNotNull(), F.to_json(F.struct("station_id", "step_id", "start_key"))))
 
 
 def _upsert_stream(agg: DataFrame, out_path: str, key: list[str], checkpoint: str,
@@ -263,49 +269,46 @@ def dedup_airings_stream(records: DataFrame, out_path: str, checkpoint: str,
                          trigger: dict | None = None):
     """Emit each airing once, with the values of its record of least offset.
 
-    The first micro-batch that sees an airing appends that record; later ones find it
-    stored under its starting day. However late an airing's first record comes, it counts.
+    Spark's state store remembers every airing by its identity: an airing whose start moves to
+    another day, or that is reported again after any time, isn't emitted again. Each
+    micro-batch writes the airings that it is the first to see into a folder of its own, so a
+    replayed one replaces what it wrote. The state is one small row per airing, on disk.
     """
-    first = F.min_by(F.struct("broadcast_start", "content_type", F.col("snapshot_time").alias("first_snapshot"),
-                              "offset", F.to_date("broadcast_start_time").alias("snapshot_date")),
+    first = F.min_by(F.struct("broadcast_start", "content_type", F.col("snapshot_time").alias("first_snapshot"), "offset"),
                      F.struct("offset", "partition"))
+    # The current time is that of the micro-batch, also when it is replayed.
+    new = (_accepted(records).filter("airing is not null").withColumn("_now", F.current_timestamp())
+           .groupBy("station_id", "step_id", "start_key")
+           .agg(first.alias("_first"), F.min("_now").alias("_seen")).where(F.col("_seen") == F.current_timestamp())
+           .select("station_id", "step_id", "start_key", "_first.*"))
 
-    def batch(df: DataFrame, _epoch: int) -> None:
-        airings = (_accepted(df).filter("airing is not null").groupBy("station_id", "step_id", "start_key")
-                   .agg(first.alias("_f")).select("station_id", "step_id", "start_key", "_f.*"))
-        sinks.append_new(airings, out_path, ["station_id", "step_id", "start_key"])
-    return _start(records, batch, checkpoint, trigger)
+    def batch(df: DataFrame, epoch: int) -> None:
+        df.hint("rebalance").write.mode("overwrite").parquet(f"{out_path}/batch={epoch}")
+    return _start(new, batch, checkpoint, trigger, mode="update")
 
 
 def lateness_stream(records: DataFrame, out_path: str, checkpoint: str,
-                    trigger: dict | None = None, delay: str = "10 minutes"):
-    """Keep records no more than ``delay`` behind the stream's event time.
+                    trigger: dict | None = None, delay_s: int = 600, tick_s: int = 60):
+    """Keep records no more than ``delay_s`` behind the stream's event time, and those dropped apart.
 
-    The watermark trails the greatest snapshot time seen by ``delay``; the stateful
-    de-duplication of (partition, offset) drops rows behind it, and Spark reports them
-    as ``numRowsDroppedByWatermark`` in the query progress (see :func:`dropped_rows`).
+    The watermark follows the greatest snapshot time of earlier arrival ticks, as in
+    :func:`ondine.operators.monitoring.with_lateness`. Each micro-batch stores its ticks in
+    ``<out_path>_ticks``, from which the next ones and restarts go on. So the same records are
+    dropped whatever the micro-batches' sizes. Dropped records go to ``<out_path>_dropped``.
     """
-    a = (_accepted(records).withWatermark("event_time", delay)
-         .dropDuplicatesWithinWatermark(["partition", "offset"])
-         .select("partition", "offset", "station_id", "snapshot_time", "event_time",
-                 "timestamp"))
-
     def batch(df: DataFrame, _epoch: int) -> None:
-        sinks.append_new(df.withColumn("snapshot_date", F.to_date("event_time")), out_path,
-                         ["partition", "offset"])
-    return _start(a, batch, checkpoint, trigger)
-
-
-def dropped_rows(query: StreamingQuery) -> int:
-    """Rows a query's stateful operators dropped as too late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else \
-                (progress.stateOperators or []):
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else \
-                op.numRowsDroppedByWatermark
-            total += n or 0
-    return total
+        spark = df.sparkSession
+        docs = _accepted(df).select("partition", "offset", "station_id", "snapshot_time", "snapshot_ts", "event_time",
+                                    "timestamp", F.to_date("timestamp").alias("snapshot_date")).persist()
+        ticks_path = f"{out_path}_ticks"
+        earlier = spark.read.parquet(ticks_path) if sinks.exists(spark, ticks_path) else None
+        flagged = MO.with_lateness(docs, delay_s, tick_s, earlier).persist()
+        for path, rows in ((out_path, ~F.col("dropped")), (f"{out_path}_dropped", F.col("dropped"))):
+            sinks.append_new(flagged.where(rows).drop("dropped", "snapshot_ts"), path, ["partition", "offset"])
+        MO.arrival_ticks(docs, tick_s).coalesce(1).write.mode("append").parquet(ticks_path)
+        flagged.unpersist()
+        docs.unpersist()
+    return _start(records, batch, checkpoint, trigger)
 
 
 # Metrics kept per (hour window, station) from the set of distinct on-air airings seen.
@@ -383,7 +386,7 @@ def metrics_stream(records: DataFrame, metric: str, out_path: str, checkpoint: s
 def publish_stream(spark: SparkSession, responses_path: str, stations: DataFrame,
                    checkpoint: str, topic: str | None = None, folder: str | None = None,
                    kafka_options: dict | None = None, trigger: dict | None = None,
-                   max_files_per_trigger: int | None = None):
+                   max_files_per_trigger: int | None = None, failed_path: str | None = None):
     """One collection cycle per micro-batch: read newly landed responses, triage,
     normalise, encode and publish keyed messages.
 
@@ -392,20 +395,86 @@ def publish_stream(spark: SparkSession, responses_path: str, stations: DataFrame
     (snapshot, step position) order, so a poll's steps keep their grid order in the
     station's topic partition. A send that still fails after the producer's retries
     fails the batch, which stops the query with the error instead of retrying forever.
-    With ``folder`` (a stand-in for the topic) messages already written are skipped.
+    ``folder`` stands in for the topic; a message that is published there again, by a
+    replayed batch or a response that landed twice, is a copy of the same record. Responses
+    without usable steps are kept in ``failed_path`` with their triage status.
     """
-    from ondine.operators import messages as M
     stream = read_response_stream(spark, responses_path, max_files_per_trigger)
 
     def batch(df: DataFrame, _epoch: int) -> None:
-        obs = CO.normalize_steps(CO.explode_steps(CO.with_triage(CO.distinct_responses(df))),
-                                 stations)
-        msgs = (M.encode_messages(obs).repartition("key", "snapshot_time")
-                .sortWithinPartitions("key", "snapshot_time", "step_pos"))
+        triaged = CO.with_triage(CO.distinct_responses(df))
+        if failed_path is not None:
+            sinks.append_new(CO.failed_responses(triaged), failed_path, ["station_id", "polled_at"])
+        msgs = (M.encode_messages(CO.normalize_steps(CO.explode_steps(triaged), stations))
+                .repartition("key", "snapshot_time").sortWithinPartitions("key", "snapshot_time", "step_pos"))
         if topic is not None:
             sinks.write_topic(msgs, topic=topic, options=kafka_options)
         else:
-            sinks.append_new(msgs.withColumn("snapshot_date", F.to_date("snapshot_time")),
-                             folder, ["key", "snapshot_time", "step_pos"])
+            sinks.write_topic(M.as_topic_records(msgs), path=folder)
 
     return _start(stream, batch, checkpoint, trigger)
+
+
+def realtime_metrics_stream(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
+                            window: str = "5 minutes") -> StreamingQuery:
+    """Keep all metrics of the live analytics up to date with one run over the topic.
+
+    Per window of snapshot time, one row per metric and subject (see :func:`window_metrics`).
+    Each micro-batch appends the latest state of every airing that it saw in a window to
+    ``<out_path>_airings``, computes the metrics of the windows that it touched from there, and
+    appends those. :func:`read_metrics` reads the last ones of each window. Records may come
+    however late, and a replayed micro-batch changes nothing.
+    """
+    airing = ["snapshot_date", "window_start", "station_id", "airing"]
+    state = ["content_type", "duration_s", "has_podcast", "is_current", "is_local_station", "themes"]
+
+    def latest(df: DataFrame) -> DataFrame:
+        return (df.groupBy(*airing).agg(F.max_by(F.struct(*state), "place").alias("state"), F.max("place").alias("place"))
+                .select(*airing, "state.*", "place"))
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        start = F.window("snapshot_ts", window)["start"]
+        seen = latest(
+            _accepted(df).where("airing is not null and snapshot_ts is not null").withColumn("window_start", start)
+            .withColumns({"snapshot_date": F.to_date("window_start"), "place": F.struct("snapshot_ts", "offset", "partition"),
+                          "duration_s": (F.unix_micros("broadcast_end_time") - F.unix_micros("broadcast_start_time")) / 1e6})).persist()
+        seen.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(f"{out_path}_airings")
+        stored = df.sparkSession.read.schema(seen.schema).parquet(f"{out_path}_airings")
+        touched = seen.select("snapshot_date", "window_start").distinct()
+        metrics = window_metrics(latest(stored.join(touched, ["snapshot_date", "window_start"], "left_semi")))
+        (metrics.withColumns({"snapshot_date": F.to_date("window_start"), "batch": F.lit(epoch)})
+         .hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(out_path))
+        seen.unpersist()
+
+    return _start(records, batch, checkpoint, trigger)
+
+
+def window_metrics(airings: DataFrame) -> DataFrame:
+    """``window_start, metric, subject, value`` from one row per window and airing.
+
+    With a station as subject: ``airings``; ``mean_duration_s``; ``podcast_rate``, the share of
+    shows with a podcast; ``live``, airings on air when polled; ``local_show``, ``local_music``
+    and ``local_blank``, airings of local stations by type. With a theme as subject: ``theme``,
+    the airings that carry it. Counts of zero, and means over nothing, have no row.
+    """
+    is_show = F.col("content_type") == "show"
+    counts = {"airings": F.count("*"), "live": F.count_if("is_current")} | {
+        f"local_{kind}": F.count_if(F.col("is_local_station") & (F.col("content_type") == kind)) for kind in ("show", "music", "blank")}
+    means = {"mean_duration_s": F.avg("duration_s"),
+             "podcast_rate": F.avg(F.when(is_show, F.coalesce(F.col("has_podcast"), F.lit(False)).cast("int")))}
+    per_station = airings.groupBy("window_start", F.col("station_id").alias("subject")).agg(
+        *[F.nullif(n, F.lit(0)).cast("double").alias(name) for name, n in counts.items()],
+        *[mean.alias(name) for name, mean in means.items()])
+    stations = per_station.unpivot(["window_start", "subject"], [*counts, *means], "metric", "value")
+    themes = (airings.select("window_start", F.explode(C.distinct_themes("themes")).alias("subject"))
+              .groupBy("window_start", "subject").agg(F.count("*").cast("double").alias("value")))
+    return (stations.unionByName(themes.withColumn("metric", F.lit("theme"))).where("value is not null and subject is not null")
+            .select("window_start", "metric", "subject", "value"))
+
+
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """The metrics at ``path``, each window as the last micro-batch that touched it left it."""
+    stored = spark.read.parquet(path)
+    last = stored.groupBy("snapshot_date", "window_start").agg(F.max("batch").alias("batch"))
+    return (stored.join(last, ["snapshot_date", "window_start", "batch"]).select("window_start", "metric", "subject", "value")
+            .distinct())

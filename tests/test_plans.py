@@ -32,3 +32,11 @@ def test_recent_documents_read_only_the_days_they_need(spark, small_dir, tmp_pat
     want = {r.doc_id for r in history.select("doc_id", "event_time").collect()
             if r.event_time is not None and (newest - r.event_time).total_seconds() <= 300}
     assert want and {r.doc_id for r in found.collect()} == want
+
+
+def test_index_shuffles_no_raw_messages(spark, small_dir):
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    for df in (topic.index_snapshots(spark, small_dir), topic.enrich_observations(spark, small_dir)):
+        text = df._jdf.queryExecution().explainString(formatted)
+        shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: (.*)", text)
+        assert shuffled and not [columns for columns in shuffled if re.search(r"\bvalue#", columns)]

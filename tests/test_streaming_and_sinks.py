@@ -11,6 +11,7 @@ import pytest
 from ondine.operators import collect as CO
 from ondine.operators import index as I
 from ondine.plans import collector, topic
+from ondine.sources import sinks
 from ondine.sources import tables as T
 from ondine.streaming import jobs as J
 from tests.compare import spark_rows
@@ -54,10 +55,10 @@ def test_index_stream_with_restart_equals_batch(spark, small_dir, scratch):
     J.seed_index(T.read_history(spark, small_dir), index)
     _publish(files[:2])
     J.index_stream(spark, landing, index, rejects, ckpt, max_files_per_trigger=1).awaitTermination()
-    assert spark.read.parquet(index).count() < topic.index_snapshots(spark, small_dir).count()
+    assert T.read_index(spark, index).count() < topic.index_snapshots(spark, small_dir).count()
     _publish(files[2:])   # new files land while the job is stopped; it resumes after them
     J.index_stream(spark, landing, index, rejects, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(index)
+    got = T.read_index(spark, index)
     want = topic.index_snapshots(spark, small_dir)
     cols = ["doc_id", "snapshot_date", "station_id", "snapshot_time", "content_type",
             "station_brand", "theme_count", "is_currently_live"]
@@ -107,9 +108,9 @@ def test_write_index_twice_is_unchanged_and_untouched_days_stay(spark, small_dir
     index, rejects = os.path.join(scratch, "index"), os.path.join(scratch, "rejects")
     J.seed_index(T.read_history(spark, small_dir), index)
     topic.write_index(spark, small_dir, index, rejects)
-    first = spark_rows(spark.read.parquet(index), ["doc_id", "content_type", "snapshot_time"])
+    first = spark_rows(T.read_index(spark, index), ["doc_id", "content_type", "snapshot_time"])
     topic.write_index(spark, small_dir, index, rejects)
-    again = spark_rows(spark.read.parquet(index), ["doc_id", "content_type", "snapshot_time"])
+    again = spark_rows(T.read_index(spark, index), ["doc_id", "content_type", "snapshot_time"])
     assert first == again
     want = spark_rows(topic.index_snapshots(spark, small_dir),
                       ["doc_id", "content_type", "snapshot_time"])
@@ -125,14 +126,14 @@ def test_write_observations_rerun_adds_nothing(spark, small_dir, scratch):
     assert "ok" not in statuses and statuses
 
 
-def test_expire_days_deletes_only_old_partitions(spark, small_dir, scratch):
+def test_expired_days_are_named_and_left_alone(spark, small_dir, scratch):
     index = os.path.join(scratch, "index")
     J.seed_index(T.read_history(spark, small_dir), index)
     days = sorted(r[0] for r in spark.read.parquet(index).select("snapshot_date").distinct().collect())
-    expired = topic.expire_days(spark, index, as_of=days[-1], days=1)
-    assert expired == days[:-1]
-    left = {r[0] for r in spark.read.parquet(index).select("snapshot_date").distinct().collect()}
-    assert left == {days[-1]}
+    expired = sinks.expired_days(spark, index, as_of=days[-1], days=1)
+    assert expired == [f"{index}/snapshot_date={day}" for day in days[:-1]]
+    assert all(os.path.isdir(folder) for folder in expired)
+    assert sinks.expired_days(spark, index, as_of=str(days[0])) == []
 
 
 def test_station_sample_file_keeps_accents(spark, small_dir, scratch):
@@ -179,7 +180,7 @@ def _docs(spark, small_dir):
     from ondine.operators import airings as A
     from pyspark.sql import functions as F
     d = A.with_airing_key(I.documents(T.read_messages(spark, small_dir)))
-    return d.withColumn("airing", F.to_json(F.struct("step_id", "start_key")))
+    return d.withColumn("airing", F.to_json(F.struct("station_id", "step_id", "start_key")))
 
 
 def _run_stream(job, spark, landing, scratch):
@@ -315,7 +316,6 @@ def test_reports_run_from_materialised_airings(spark, small_dir, scratch):
 
 
 def test_writers_keep_rows_with_null_keys_and_days_once(spark, scratch):
-    from ondine.sources import sinks
     rows = spark.createDataFrame([("a", 1, None), (None, 2, None), ("b", 3, "2021-05-04")],
                                  "name string, value int, day string")
     appended, merged = os.path.join(scratch, "appended"), os.path.join(scratch, "merged")
@@ -331,11 +331,13 @@ def test_text_behind_a_json_object_is_rejected(spark):
     from ondine.operators import collect, monitoring
     from ondine.operators import index as I
     texts = ['{"station_id": "a", "snapshot_time": "2021-05-04T10:00:00+00:00"}']
-    texts += [texts[0] + " junk", texts[0] + texts[0]]  # made up: broken on purpose
+    # Made up: broken on purpose.
+    texts += [texts[0] + junk for junk in (" junk", texts[0], "] junk", "} junk", ', "a": 1', ', {}] junk', '}, "b": {}')]
     records = spark.createDataFrame([(t,) for t in texts], "value string")
-    assert [r.reason for r in I.with_decoded(records).collect()] == [None, "invalid_json", "invalid_json"]
+    assert [r.reason for r in I.with_decoded(records).collect()] == [None] + ["invalid_json"] * 7
     audit = {r.content_type: r.records for r in monitoring.payload_audit(records).collect()}
-    assert audit["invalid"] == 2
+    assert audit["invalid"] == 7
     body = '{"data": {"grid": [{"id": "x"}]}}'
-    responses = spark.createDataFrame([(200, body), (200, body + " junk")], "http_status int, body string")
-    assert [r.status for r in collect.with_triage(responses).collect()] == ["ok", "no_data"]
+    responses = spark.createDataFrame([(200, body), (200, body + " junk"), (200, body + "] junk")],
+                                      "http_status int, body string")
+    assert [r.status for r in collect.with_triage(responses).collect()] == ["ok", "no_data", "no_data"]
