@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ondine.llm.hashing import mix, runs, shingle_sets
@@ -34,6 +34,8 @@ SKETCH_WORDS = 8
 FINE_BITS = 2
 #: Vertical fragments in which the overlaps of a pair are counted.
 OVERLAP_FRAGMENTS = 4
+#: Of a set's marks, so many of the least travel with it, to compare a pair under one of them only.
+LEAST_MARKS = 8
 
 
 def _differences(size: int, percent: int) -> int:
@@ -47,6 +49,8 @@ def _size_classes(size: int, percent: int) -> Iterator[tuple[int, int, int]]:
     A pair belongs to the class of its smaller set; classes double in size. A set just
     over a class's upper end can still be the larger partner there.
     """
+    if percent >= 100:
+        return
     low = -(-percent // (100 - percent))  # smaller sets link only when equal
     if size < low:
         return
@@ -100,7 +104,7 @@ def _summaries(n_words: int, percent: int) -> Callable:
                     marks = None if key in marked else _marks(grams, percent).view(np.int64)
                     marked.add(key)
                     rows.append((len(grams), key, _sketch(grams), _fine_sketch(grams), marks))
-                ids = batch[["doc_id", "text_key"]].iloc[at:at + len(texts)]
+                ids = batch[["doc_id", "text_key", "row_key"]].iloc[at:at + len(texts)]
                 at += len(texts)
                 made = pd.DataFrame(rows, columns=["n_shingles", "set_key", "sketch", "fine", "marks"])
                 yield pd.concat([ids.reset_index(drop=True), made], axis=1)
@@ -146,9 +150,12 @@ def _alike(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b, a_size, b_size, a_text, b_text) whose sets link."""
-    wanted = pairs.select(F.explode(F.array("a_text", "b_text")).alias("text_key")).distinct()
-    pieces = (texts.hint("merge").join(wanted, "text_key", "left_semi").select("text").distinct()
+    """Those of ``pairs`` (a, b, a_size, b_size, a_row, b_row) whose sets link.
+
+    Each set's text is read from one row, however many copies of it there are.
+    """
+    wanted = pairs.select(F.explode(F.array("a_row", "b_row")).alias("row_key")).distinct()
+    pieces = (texts.hint("merge").join(wanted, "row_key", "left_semi").select("text").distinct()
               .mapInPandas(_fragments(n_words), "set_key long, fragment int, grams array<long>")
               .dropDuplicates(["set_key", "fragment"]))
     overlap = (pairs.select("a", "b", "a_size", "b_size")
@@ -164,29 +171,48 @@ def _linked(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> D
 
 
 def _may_link(percent: int) -> F.Column:
-    """Whether sizes and sketches of x and y allow a link; false only where there is none."""
+    """Whether sizes and sketches of x and y allow a link; false only where there is none.
+
+    With a similarity of p, sets differ in at most (1 - p) / (1 + p) of both sizes' sum.
+    """
     small, large = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
     unlike = sum(F.bit_count(F.col(f"x.sketch{i}").bitwiseXOR(F.col(f"y.sketch{i}"))) for i in range(SKETCH_WORDS))
-    return (100 * small >= percent * large) & (unlike * percent <= (100 - percent) * small)
+    return (100 * small >= percent * large) & (unlike * (100 + percent) <= (100 - percent) * (small + large))
+
+
+def _in_several(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Those of ``rows`` whose ``group`` has different values of ``value``.
+
+    Groups are aggregated before they are shuffled, and large ones can be split in the join.
+    """
+    mixed = (rows.groupBy(group).agg(F.min(value).alias("least"), F.max(value).alias("most"))
+             .where("least < most").select(group))
+    return rows.join(mixed, group, "left_semi")
+
+
+def _under_one_mark() -> F.Column:
+    """Whether x and y, which meet under each of their common marks, count under this one.
+
+    They do under the least common one of those that travel with them. Without any, which is
+    rare in sets that are alike, they count under all common marks.
+    """
+    common = F.array_min(F.array_intersect("x.least_marks", "y.least_marks"))
+    return F.coalesce(common == F.col("x.mark"), F.lit(True))
 
 
 def _grouped(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Every row's ``doc_id, text_key, n_shingles`` and the ``label`` of its component."""
     with scratch_tables(docs.sparkSession, "near-copies") as keep:
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                            F.xxhash64("text").alias("text_key"))
-        by_mark = Window.partitionBy("mark")
+                            F.xxhash64("text").alias("text_key")).withColumn("row_key", F.xxhash64("doc_id", "text_key"))
         with scratch_tables(docs.sparkSession, "near-copies") as keep_marks:
             marked = keep_marks(texts.mapInPandas(
-                _summaries(n_words, percent), "doc_id long, text_key long, n_shingles long, "
+                _summaries(n_words, percent), "doc_id long, text_key long, row_key long, n_shingles long, "
                 "set_key long, sketch array<long>, fine array<long>, marks array<long>"))
             summaries = keep(marked.drop("marks"))
-            shared = keep(marked.select("set_key", F.explode("marks").alias("mark"))
-                          .withColumn("least", F.min("set_key").over(by_mark))
-                          .withColumn("most", F.max("set_key").over(by_mark)).where("least < most")
-                          .select("mark", "set_key").distinct())
+            shared = keep(_in_several(marked.select("set_key", F.explode("marks").alias("mark")), "mark", "set_key").distinct())
         known = keep(summaries.where("n_shingles > 0").select(
-            "set_key", "text_key", F.col("n_shingles").alias("size"), "fine",
+            "set_key", "row_key", F.col("n_shingles").alias("size"), "fine",
             *[F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_WORDS)]).dropDuplicates(["set_key"]))
         brief = known.drop("fine")
 
@@ -194,7 +220,7 @@ def _grouped(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
             """Links among pairs of rows x and y of ``known``."""
             return keep(_linked(keep(_alike(pairs.select(*[
                 F.col(f"{side}.{c}").alias(name) for side, end in (("x", "a"), ("y", "b"))
-                for c, name in (("set_key", end), ("size", f"{end}_size"), ("text_key", f"{end}_text"))])
+                for c, name in (("set_key", end), ("size", f"{end}_size"), ("row_key", f"{end}_row"))])
                 .distinct(), known, percent)), texts, n_words, percent))
 
         def components(links: DataFrame) -> DataFrame:
@@ -219,16 +245,15 @@ def _grouped(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                     F.struct("common_marks", "a", "b")).alias("best")).select("best.*")
             found = tested(near)
             links = found if links is None else links.unionByName(found)
-            apart = keep(shared.join(components(links), "set_key", "left")
-                         .withColumn("label", F.coalesce("label", "set_key"))
-                         .withColumn("least", F.min("label").over(by_mark))
-                         .withColumn("most", F.max("label").over(by_mark)).where("least < most")
-                         .select("mark", "label", "set_key"))
+            labelled = keep(shared.join(components(links), "set_key", "left")
+                            .select("mark", F.coalesce("label", "set_key").alias("label"), "set_key"))
+            apart = keep(_in_several(labelled, "mark", "label"))
 
         # What is left: documents with a common mark in different components.
-        rest = keep(apart.join(brief, "set_key"))
+        least = apart.groupBy("set_key").agg(F.slice(F.sort_array(F.collect_list("mark")), 1, LEAST_MARKS).alias("least_marks"))
+        rest = keep(apart.join(brief.join(least, "set_key"), "set_key"))
         links = links.unionByName(tested(rest.alias("x").join(rest.alias("y"), F.expr(
-            "x.mark = y.mark and x.set_key < y.set_key and x.label <> y.label") & _may_link(percent))))
+            "x.mark = y.mark and x.set_key < y.set_key and x.label <> y.label") & _may_link(percent) & _under_one_mark())))
         labels = components(links)
         return keep_table(summaries.select("doc_id", "text_key", "n_shingles", "set_key").join(labels, "set_key", "left")
                           .withColumn("label", F.coalesce("label", "set_key")).drop("set_key"), "near-copies")
