@@ -92,10 +92,12 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
     The labels don't tell kinds of toxicity apart, so the languages in which documents were
     labelled toxic serve as the chain's first categories: the eight with most of them, and
-    ``toxic_other`` for all further ones and for documents without a language.
+    ``toxic_other`` for all further ones and for documents without a language. Codes that
+    differ only in case or signs, like pt-BR and pt_br, are one language.
     """
-    docs = _table(spark, root, "documents")
-    labelled = labelled_sample(docs.select("doc_id", "text", "lang"), _table(spark, root, "labels").select(
+    code = F.regexp_replace(F.lower("lang"), "[^a-z0-9]+", "_")
+    docs = _table(spark, root, "documents").select("doc_id", "text", code.alias("lang"))
+    labelled = labelled_sample(docs, _table(spark, root, "labels").select(
         "doc_id", "toxic"), "toxic", TOXICITY_TEXTS)
     found = [r["lang"] for r in labelled.where("toxic = 1").groupBy("lang").count()
              .orderBy(F.col("lang").isNull(), F.desc("count"), "lang").limit(9).collect()]

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ondine.llm.fields import fields
 from ondine.session import keep_table, scratch_tables
 
+#: Multiples of this, modulo 1, fill the range from 0 to 1 evenly.
+GOLDEN = 0.6180339887498949
 #: Documents of one source are sampled in groups of about this size.
 GROUP_DOCS = 200
 WORD = r"[^\x20\x09-\x0D]+"
@@ -68,12 +71,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, cycle: tuple[
     ``max_epochs`` rounded up); columns of ``docs`` with these names are replaced.
 
     The result depends on the rows and the seed only. Null and empty texts have size 0 and
-    follow their source's whole epochs. Exact copies of a row get the same number of copies
-    or differ by one. A null source is a source of its own. An empty table stays empty.
+    follow their source's whole epochs. Exact copies of a row are sampled one by one, so their
+    numbers of copies may differ by one. A null source is a source of its own. An empty table stays empty.
     """
     added = ("size", "source_size", "target", "copies")
     kept = [c for c in docs.columns if c.lower() not in added]
-    packed = docs.select(F.struct(*kept).alias("doc"), F.col("source").alias("of"),
+    packed = docs.select(F.struct(*fields(kept)).alias("doc"), F.col("source").alias("of"),
                          F.xxhash64("doc_id", "text").alias("key"),
                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     with scratch_tables(docs.sparkSession, "source-mixing") as keep:
@@ -96,13 +99,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, cycle: tuple[
         draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
         group = F.floor(F.pmod(F.xxhash64("key", F.lit(seed), F.lit("group")), F.lit(1 << 30))
                         / (1 << 30) * F.ceil(F.col("docs") / GROUP_DOCS))
+        open_share = F.col("epochs") - F.floor("epochs")
+        sampled = keep(sizes.where("size > 0").groupBy("of", "key", "size").agg(F.count(F.lit(1)).alias("rows"))
+                       .join(plan, F.expr("of <=> source")).where(open_share > 0))
         one_more = keep_table(
-            sizes.where("size > 0").distinct().join(plan, F.expr("of <=> source")).where("epochs > floor(epochs)")
-            .groupBy("of", group.alias("group"))
+            sampled.where("rows = 1").groupBy("of", group.alias("group"))
             .agg(F.sort_array(F.collect_list(F.struct(
                 F.col("size").cast("double").alias("size"), draw.alias("draw"), "key",
-                (F.col("epochs") - F.floor("epochs")).alias("share"))), asc=False).alias("docs"))
-            .select(F.explode(_sampled(F.col("docs"))).alias("key"), F.lit(1).alias("more")), "source-mixing")
+                open_share.alias("share"))), asc=False).alias("docs"))
+            .select(F.explode(_sampled(F.col("docs"))).alias("key"), F.lit(1.0).alias("more"))
+            .unionByName(sampled.where("rows > 1").select("key", open_share.alias("more"))), "source-mixing")
+    # Copies of a row follow each other after the join, so this takes their share of them.
+    more = (F.monotonically_increasing_id() * GOLDEN) % 1 < F.coalesce("more", F.lit(0.0))
     return (packed.hint("merge").join(one_more, "key", "left").join(plan, F.expr("of <=> source"), "left")
             .select(*[F.col("doc")[c].alias(c) for c in kept], "size", "source_size", "target",
-                    (F.floor("epochs") + F.coalesce("more", F.lit(0))).cast("int").alias("copies")))
+                    (F.floor("epochs") + more.cast("int")).cast("int").alias("copies")))

@@ -14,13 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ondine.llm.fields import fields
 from ondine.session import scratch_tables
 
-#: Terms that the models may use, and documents of a category in which a term must occur.
-MAX_TERMS, LEAST_DOCS = 500, 3
+#: Terms that the models may use for each category, and documents of it in which a term must occur.
+MAX_TERMS, LEAST_DOCS = 150, 3
 STEM_CHARS = 4
 FOLDS, RIDGE, STEPS = 3, 0.3, 60
 _WORD = re.compile(r"\w+")
@@ -54,19 +56,21 @@ def _counted(categories: list[str]) -> Callable:
 
 
 def _telling_terms(sample: DataFrame, categories: list[str], sizes: dict[str, int]) -> dict[str, int]:
-    """Terms that are much more frequent in a category than elsewhere, best first."""
+    """The terms that are most above their frequency elsewhere in each category, numbered."""
     counts = (sample.mapInPandas(_counted(categories), "category string, term string, docs long")
               .groupBy("term").pivot("category", ["", *categories]).agg(F.sum("docs")).na.fill(0)
               .withColumnRenamed("", "all_docs"))
-    best = None
+    gains = []
     for category in categories:
         inside, total = sizes[category], sizes[""]
         rate = (F.col(category) + 0.1) / (inside + 1)
         others = (F.col("all_docs") - F.col(category) + 0.5) / (total - inside + 1)
         gain = F.log(rate / others) * F.sqrt(F.col(category))
-        value = F.when((F.col(category) >= LEAST_DOCS) & (rate > 3 * others), gain).otherwise(0.0)
-        best = value if best is None else F.greatest(best, value)
-    top = counts.select("term", best.alias("gain")).where("gain > 0").orderBy(F.desc("gain"), "term").limit(MAX_TERMS)
+        telling = (F.col(category) >= LEAST_DOCS) & (rate > 3 * others) & (gain > 0)
+        gains.append(F.when(telling, F.struct(F.lit(category).alias("category"), gain.alias("gain"))))
+    place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("gain"), "term"))
+    top = (counts.select("term", F.inline(F.array_compact(F.array(*gains)))).withColumn("place", place)
+           .where(F.col("place") <= MAX_TERMS).select("term").distinct().orderBy("term"))
     return {row["term"]: i for i, row in enumerate(top.collect())}
 
 
@@ -103,15 +107,16 @@ def fit_chain(labelled: DataFrame, categories: list[str], weight: str | None = N
     Where some rows were sampled more thinly than others, the column ``weight`` says how many
     rows each stands for, so that the chances are those among all rows.
     Rows without a text, or with a null in any category, are left out. Without rows, every
-    chance is 1/2.
+    chance is 1/2. Categories may have any names.
     """
-    known = labelled.where(" and ".join(f"`{c}` is not null" for c in ["text", *categories])).select(
-        "text", *categories, (F.col(weight) if weight else F.lit(1.0)).alias("row weight"))
+    names, categories = categories, [f"category{i}" for i in range(len(categories))]
+    known = labelled.select("text", *[c.alias(own) for c, own in zip(fields(names), categories, strict=True)], (F.col(weight) if weight else F.lit(1.0)).alias("row weight")).dropna(
+        subset=["text", *categories])
     with scratch_tables(labelled.sparkSession, "toxicity") as keep:
         sample = keep(known)
         sums = sample.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
         if not sums["n"]:
-            return Chain(categories, {}, [np.zeros(i + 1, np.float32) for i in range(len(categories))])
+            return Chain(names, {}, [np.zeros(i + 1, np.float32) for i in range(len(categories))])
         terms = _telling_terms(sample, categories, {"": sums["n"], **{c: int(sums[c]) for c in categories}})
 
         def numbered(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,7 +139,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], weight: str | None = N
             if (fold != k).any():
                 unseen[fold == k] = _chance(x[fold == k] @ _fit_linear(x[fold != k], y[fold != k], times[fold != k]))
         x = np.insert(x, -1, unseen, axis=1)
-    return Chain(categories, terms, weights)
+    return Chain(names, terms, weights)
 
 
 def toxicity_of(chain: Chain) -> Callable:
@@ -142,7 +147,7 @@ def toxicity_of(chain: Chain) -> Callable:
 
     Null and empty texts hold no telling terms and get the chances of such a text.
     """
-    @F.pandas_udf(", ".join(f"`{c}` double" for c in chain.categories))
+    @F.pandas_udf(StructType([StructField(c, DoubleType()) for c in chain.categories]))
     def predict(texts: pd.Series) -> pd.DataFrame:
         known = chain.terms.keys()
         x = _features(([chain.terms[t] for t in terms_of(text) & known] for text in texts), len(known))
