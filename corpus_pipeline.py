@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ondine.llm.decontamination import with_leaks
+from ondine.llm.fields import fields
 from ondine.llm.jaccard_join import one_of_each
 from ondine.llm.line_dedup import remove_repeated_lines
 from ondine.llm.quality_classifier import fit_quality, quality_of
@@ -28,7 +29,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of several lines that an earlier document has."""
-    return remove_repeated_lines(docs).select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select("doc_id", "text", F.struct(*fields(others)).alias("others"))
+    return remove_repeated_lines(packed).select(
+        *[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +43,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     found = with_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), name="found leaks")
-    return found.where(F.size("found leaks") == 0).select(*docs.columns)
+    return found.where(F.size("found leaks") == 0).drop("found leaks")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that the sources meet their weights; ``copy`` counts from 1."""
-    mixed = mix_sources(docs, cycle=MIX_WEIGHTS, budget_share=MIX_SHARE, max_epochs=MIX_EPOCHS)
-    return mixed.where("copies > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    """Repeat documents so that the sources meet their weights.
+
+    A last column, ``copy``, counts from 1. If ``docs`` has one of that name, it is ``copy_``.
+    """
+    name = "copy"
+    while name in [c.lower() for c in docs.columns]:
+        name += "_"
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select("doc_id", "text", "source", F.struct(*fields(others)).alias("others"))
+    mixed = mix_sources(packed, cycle=MIX_WEIGHTS, budget_share=MIX_SHARE, max_epochs=MIX_EPOCHS)
+    return mixed.where("copies > 0").select(
+        *[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns],
+        F.explode(F.sequence(F.lit(1), "copies")).alias(name))
 
 
 STAGES = [
