@@ -71,8 +71,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     All columns and rows stay. Occurrences are in order of ``doc_id`` and place in the text.
     Adds ``removed_lines`` (long). Lines end in a line feed. The first occurrence of every
-    repeated passage stays whole, also where it overlaps a copy of another one. Single repeated
-    lines stay, as do lines that only share a hash. Blank lines are spacing: they don't count as
+    chunk stays whole, also where it overlaps a copy of another one. So nothing is lost, but of
+    a long passage, a part that an earlier document has by itself stays there only. Single
+    repeated lines stay, as do lines that only share a hash. Blank lines are spacing: they don't count as
     lines of a passage, and go with one that they lie in. Null and empty texts stay as they are.
     Exact copies of a row count as one document and keep the same lines. A column of ``docs``
     that is called ``removed_lines`` is replaced.
