@@ -64,7 +64,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     ``edges`` holds ``src, dst, weight`` once per unordered pair. A node spreads its rank
     over its neighbours in proportion to the weights; a node without edges spreads it
-    evenly over all nodes. Ranks sum to 1.
+    evenly over all nodes. Ranks sum to 1. Raises an error if they haven't settled within
+    ``max_iter`` iterations, as with a ``damping`` very near 1.
 
     Nodes without edges all receive the same rank at every step (only the uniform
     share reaches them); their common value has a closed-form fixed point, computed on
@@ -104,6 +105,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             prev = ranks
             if delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations; allow more")
     ranks = _cut(ranks)
     isolated = nodes.join(linked, "node", "left_anti").withColumn("rank", F.lit(iso))
     return ranks.unionByName(isolated)
