@@ -104,14 +104,6 @@ def retain_days(index: DataFrame, as_of=None, days: int = 7) -> DataFrame:
     return index.filter(F.col("snapshot_date") > F.date_sub(F.lit(str(as_of)).cast("date"), days))
 
 
-def expired_days(index: DataFrame, as_of=None, days: int = 7) -> DataFrame:
-    """Days that :func:`retain_days` drops."""
-    if as_of is None:
-        as_of = index.agg(F.max("snapshot_date")).first()[0]
-    cut = F.date_sub(F.lit(str(as_of)).cast("date"), days)
-    return index.filter(F.col("snapshot_date") <= cut).select("snapshot_date").distinct()
-
-
 def index_daily_counts(index: DataFrame) -> DataFrame:
     """Documents per day and brand (null brand is its own group), with breakdowns."""
     def n(t):
