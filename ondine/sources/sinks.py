@@ -98,16 +98,14 @@ def append_new(rows: DataFrame, path: str, key: list[str], day_col: str = "snaps
 
 
 def replace_days(rows: DataFrame, path: str, days: list, day_col: str = "snapshot_date") -> None:
-    """Rebuild exactly ``days``: their folders hold ``rows`` afterwards, others untouched.
+    """Rebuild those of ``days`` that have ``rows``; others stay untouched.
 
-    A listed day without rows is emptied.
+    A listed day without rows stays as it is: removing its data is up to the storage's owner.
     """
     spark = rows.sparkSession
     with scratch_tables(spark, "rebuild") as keep:
         rows = keep(rows.filter(F.col(day_col).isin(days)))
         present = {r[0] for r in rows.select(day_col).distinct().collect()}
-        for day in set(days) - present:
-            rows.drop(day_col).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={day}")
         if present:
             overwrite_days(rows, path, day_col)
 
