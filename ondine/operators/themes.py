@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ondine.functions import columns as C
+from ondine.operators import nearest as N
 from ondine.operators.airing_stats import _top_k
+from ondine.operators.search import airing_text
 
 
 def theme_values(airings: DataFrame, level: str = "theme") -> DataFrame:
@@ -150,26 +152,75 @@ def special_events(airings: DataFrame, span_hours: int = 24, min_airings: int =
                     "airings", "baseline"))
 
 
+def _members(rows: DataFrame, order: list, k: int) -> DataFrame:
+    """The first ``k`` rows of each ``profile``: no more of them can be among the ``k`` nearest."""
+    first = Window.partitionBy("profile").orderBy(*order)
+    return (rows.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= k).drop("_n")
+            .withColumnRenamed("profile", "item_id"))
+
+
 def similar_shows(airings: DataFrame, k: int = 5) -> DataFrame:
     """For each show, the ``k`` shows closest to it in themes.
 
     A show's profile counts its airings per theme; similarity is the cosine of two profiles,
-    rounded to 9 decimals. Ties go to the lesser id. Profiles are summed up before the join,
-    so its size depends on the catalogue of shows and not on the number of airings.
+    rounded to 9 decimals. Ties go to the lesser id. Shows with one profile are compared once,
+    and profiles are only paired where they can still be among the ``k`` nearest.
     """
     shows = airings.where("content_type = 'show' and show_id is not null")
-    profile = (shows.select("show_id", F.explode(C.distinct_themes("themes")).alias("theme")).where("theme is not null")
-               .groupBy("show_id", "theme").agg(F.count("*").alias("n")))
-    norms = profile.groupBy("show_id").agg(F.sum(F.col("n") * F.col("n")).alias("square"))
-    dots = (profile.alias("a").join(profile.alias("b"), F.expr("a.theme = b.theme and a.show_id <> b.show_id"))
-            .groupBy(F.col("a.show_id").alias("show_id"), F.col("b.show_id").alias("suggested_id"))
-            .agg(F.sum(F.col("a.n") * F.col("b.n")).alias("dot")))
-    scored = (dots.join(norms, "show_id")
-              .join(norms.select(F.col("show_id").alias("suggested_id"), F.col("square").alias("other")), "suggested_id")
-              .withColumn("similarity", F.round(F.col("dot") / F.sqrt(F.col("square").cast("double") * F.col("other")), 9))
-              .where("similarity > 0"))
+    counted = (shows.select("show_id", F.explode(C.distinct_themes("themes")).alias("theme")).where("theme is not null")
+               .groupBy("show_id", "theme").agg(F.count("*").alias("n"))
+               .groupBy("show_id").agg(F.array_sort(F.collect_list(F.struct("theme", "n"))).alias("counts"))
+               .withColumn("profile", F.sha2(F.to_json("counts"), 256)).checkpoint())
+    vectors = N.unit_vectors(
+        counted.dropDuplicates(["profile"]).select(F.col("profile").alias("id"), F.inline("counts"))
+        .select("id", F.col("theme").alias("feature"), F.col("n").cast("double").alias("weight"))).checkpoint()
+    suggested = _members(counted.select("profile", F.col("show_id").alias("suggested_id")), ["suggested_id"], k + 1)
+    # A show's own profile takes one of the places.
+    scored = (counted.select("show_id", F.col("profile").alias("query_id"))
+              .join(N.nearest(vectors, vectors, k + 1), "query_id").join(suggested, "item_id")
+              .where("show_id <> suggested_id"))
     best = Window.partitionBy("show_id").orderBy(F.col("similarity").desc(), "suggested_id")
     titles = shows.groupBy(F.col("show_id").alias("suggested_id")).agg(F.max("show_title").alias("suggested_title"))
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .join(titles, "suggested_id", "left")
             .select("show_id", "suggested_id", "suggested_title", "similarity", "rank"))
+
+
+def suggest_themes(airings: DataFrame, k: int = 3, neighbours: int = 10) -> DataFrame:
+    """The ``k`` likeliest themes of each show airing that carries none.
+
+    They come from the ``neighbours`` airings with themes whose texts are most similar: a theme
+    scores the share of their similarity that belongs to airings with it. Texts are compared by
+    the cosine of their tokens' counts, each weighted by how rare the token is among airings with
+    themes. Ties go to the least station, step id and start, nulls last. Airings without similar
+    ones get no suggestion. Airings with equal texts are compared once.
+    """
+    key = ["station_id", "step_id", "start_time"]
+    themes = F.filter(C.distinct_themes("themes"), lambda t: t.isNotNull())
+    shows = (airing_text(airings.where("content_type = 'show'"))
+             .select(*key, themes.alias("themes"), F.array_sort("tokens").alias("tokens"))
+             .withColumns({"profile": F.sha2(F.array_join("tokens", " "), 256), "tagged": F.size("themes") > 0})
+             .checkpoint())
+    texts = shows.groupBy("profile").agg(F.first("tokens").alias("tokens"), F.count_if("tagged").alias("tagged"),
+                                         F.count_if(~F.col("tagged")).alias("untagged"))
+    words = (texts.select("profile", "tagged", F.explode("tokens").alias("feature"))
+             .groupBy("profile", "feature").agg(F.count("*").alias("n"), F.first("tagged").alias("tagged")))
+    holders = words.groupBy("feature").agg(F.sum("tagged").alias("holders"))
+    total = shows.where("tagged").count()
+    weights = words.join(holders, "feature").select(
+        F.col("profile").alias("id"), "feature",
+        (F.col("n") * F.log((F.lit(total) + 1) / (F.col("holders") + 1))).alias("weight"))
+    vectors = (N.unit_vectors(weights).join(texts.select(F.col("profile").alias("id"), "tagged", "untagged"), "id")
+               .checkpoint())
+    order = ["station_id", F.col("step_id").asc_nulls_last(), F.col("start_time").asc_nulls_last()]
+    near = (N.nearest(vectors.where("untagged > 0"), vectors.where("tagged > 0"), neighbours)
+            .join(_members(shows.where("tagged").drop("tokens", "tagged"), order, neighbours), "item_id"))
+    closest = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), *order)
+    near = (near.withColumn("_n", F.row_number().over(closest)).where(F.col("_n") <= neighbours)
+            .withColumn("_all", F.sum("similarity").over(Window.partitionBy("query_id"))))
+    scores = (near.select("query_id", "similarity", "_all", F.explode("themes").alias("theme"))
+              .groupBy("query_id", "theme")
+              .agg(F.round(F.sum("similarity") / F.first("_all"), 9).alias("score")))
+    best = _top_k(scores, ["query_id"], [F.col("score").desc(), F.col("theme")], k)
+    return (shows.where("not tagged").select(*key, F.col("profile").alias("query_id"))
+            .join(best, "query_id").select(*key, "theme", "score", "rank"))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ondine.operators import airing_stats as S
 from ondine.operators import airings as A
+from ondine.operators import history as H
 from ondine.operators import index as I
+from ondine.operators import programme_log as L
 from ondine.operators import schedule as P
 from ondine.operators import transitions as TR
 from ondine.plans.reference_queries import AIRINGS_CTE
@@ -167,6 +169,18 @@ def schedule_adherence(spark: SparkSession, root: str) -> DataFrame:
     return P.schedule_adherence(airings(spark, root), T.read_schedule(spark, root))
 
 
+def airing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each version of each airing's published data, with the time it held and what changed."""
+    return H.airing_history(I.with_decoded(T.read_messages(spark, root)))
+
+
+def programme_log(spark: SparkSession, root: str) -> DataFrame:
+    """What each station broadcast, as one log without overlaps or holes."""
+    aired = saved_airings(spark, root, "station_id", "step_id", "start_key", "start_time", "end_time",
+                          "content_type", "title")
+    return L.programme_log(aired, T.read_schedule(spark, root))
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 AIRINGS_SQL = "WITH " + AIRINGS_CTE + """

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ondine.operators import catalogue as CA
 from ondine.operators import collect as CO
 from ondine.operators import messages as M
 from ondine.operators import monitoring as MO
 from ondine.operators import schedule as P
 from ondine.plans.reference_queries import OBSERVATIONS_CTE, TRIAGED_CTE
+from ondine.session import scratch_path, scratch_tables
 from ondine.sources import tables as T
 
 
@@ -79,6 +83,30 @@ def lookback_grid(spark: SparkSession, root: str, lookback_s: int = 3600) -> Dat
     return P.lookback_grid(polls, T.read_schedule(spark, root), lookback_s)
 
 
+def write_catalogue(responses: DataFrame, path: str) -> None:
+    """Write the catalogue that the responses name: one table per kind of object under ``path``
+    (``show``, ``episode``, ``podcast``, ``track``, ``theme``, ``tag``, ``dossier``), and
+    ``episode_links`` from episodes to their themes, tags and dossiers.
+
+    ``path`` must not hold a catalogue yet; each run writes a new one.
+    """
+    usable = CO.explode_steps(CO.with_triage(CO.distinct_responses(responses)))
+    with scratch_tables(responses.sparkSession, "catalogue_mentions") as keep:
+        found = keep(CA.mentions(usable))
+        objects = keep(CA.catalogue(found))
+        for kind in CA.KINDS:
+            objects.filter(F.col("kind") == kind).drop("kind").write.parquet(f"{path}/{kind}")
+        CA.episode_links(found).write.parquet(f"{path}/episode_links")
+
+
+def build_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """The network's catalogue: shows, episodes, podcasts, tracks and the whole taxonomy."""
+    path = scratch_path(spark, "catalogue")
+    write_catalogue(T.read_responses(spark, root), path)
+    kinds = [spark.read.parquet(f"{path}/{kind}").select(F.lit(kind).alias("kind"), "*") for kind in CA.KINDS]
+    return functools.reduce(DataFrame.unionByName, kinds)
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 TRIAGE_SQL = "WITH " + TRIAGED_CTE + """

@@ -9,6 +9,7 @@ from ondine.functions import columns as C
 from ondine.operators import graph as G
 from ondine.operators import themes as TH
 from ondine.plans.airings import airings, saved_airings
+from ondine.session import checkpoint_root
 
 
 def theme_distribution(spark: SparkSession, root: str, level: str = "theme",
@@ -49,6 +50,12 @@ def recommend_shows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return TH.similar_shows(saved_airings(spark, root, "content_type", "show_id", "show_title", "themes"), k)
 
 
+def suggest_themes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Themes for aired shows that carry none, from the shows with the most similar texts."""
+    checkpoint_root(spark)
+    return TH.suggest_themes(airings(spark, root), k)
+
+
 def _theme_nodes(a: DataFrame) -> DataFrame:
     return (a.select(F.explode(F.filter(C.distinct_themes("themes"), lambda t: t.isNotNull()))
                      .alias("node")).distinct())
