@@ -8,6 +8,8 @@ executor recomputes at most a few iterations.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,14 +60,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce("dst", "node").alias("label")))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 500, check_every: int = 10) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, accuracy: float = 1e-10,
+             max_iter: int | None = None, check_every: int = 10) -> DataFrame:
     """Weighted PageRank on an undirected graph; returns ``node, rank``.
 
     ``edges`` holds ``src, dst, weight`` once per unordered pair. A node spreads its rank
     over its neighbours in proportion to the weights; a node without edges spreads it
-    evenly over all nodes. Ranks sum to 1. Raises an error if they haven't settled within
-    ``max_iter`` iterations, as with a ``damping`` very near 1.
+    evenly over all nodes. Ranks sum to 1. Each differs from its fixed point by at most
+    ``accuracy`` times itself, or all of them by 1e-15 together where doubles allow no better: a
+    step shrinks the sum of all errors by ``damping``, so the last change bounds what is left, and
+    no rank is below ``(1 - damping) / n``. Iterates as long as that takes; with ``max_iter``,
+    raises an error if so many iterations don't suffice.
 
     Nodes without edges all receive the same rank at every step (only the uniform
     share reaches them); their common value has a closed-form fixed point, computed on
@@ -93,20 +98,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return nodes.select("node").withColumn("rank", F.lit(1.0 / n))
     ranks = _cut(linked.withColumn("rank", F.lit((1.0 - dangling) / n_linked)))
     prev = ranks
-    for i in range(1, max_iter + 1):
+    shrunk = damping ** check_every
+    allowed = max(accuracy * base, 1e-15) * (1 - shrunk) / shrunk if shrunk else float("inf")
+    for i in itertools.count(1):
         ranks = (arcs.join(ranks.withColumnRenamed("node", "src"), "src")
                  .groupBy(F.col("dst").alias("node"))
                  .agg((F.lit(base) + F.lit(damping) * (F.sum(F.col("rank") * F.col("_p"))
                                                        + F.lit(dangling / n))).alias("rank")))
         if i % check_every == 0:
             ranks = _cut(ranks)
-            delta = (ranks.join(prev.withColumnRenamed("rank", "_old"), "node")
-                     .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0)
+            change = (ranks.join(prev.withColumnRenamed("rank", "_old"), "node")
+                      .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0)
             prev = ranks
-            if delta < tol:
+            if change <= allowed:
                 break
-    else:
-        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations; allow more")
-    ranks = _cut(ranks)
+            if max_iter is not None and i >= max_iter:
+                raise RuntimeError(f"ranks still change by {change} in all after {i} iterations; allow more")
     isolated = nodes.join(linked, "node", "left_anti").withColumn("rank", F.lit(iso))
     return ranks.unionByName(isolated)

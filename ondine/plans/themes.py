@@ -74,12 +74,21 @@ def theme_communities(spark: SparkSession, root: str, min_pairs: int = 2) -> Dat
         F.col("node").alias("theme"), F.col("label").alias("community"), "size")
 
 
-def theme_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
-    """PageRank of themes in the co-occurrence graph weighted by shared airings."""
+def theme_rank(spark: SparkSession, root: str, damping: float = 0.85, accuracy: float = 1e-10) -> DataFrame:
+    """PageRank of themes in the co-occurrence graph weighted by shared airings.
+
+    Each score differs from the exact one by at most ``accuracy`` times itself, so results of
+    different runs can be compared.
+    """
     a = saved_airings(spark, root, "themes")
     nodes = _theme_nodes(a)
     edges = TH.theme_cooccurrence(a).select(
         F.col("theme_a").alias("src"), F.col("theme_b").alias("dst"),
         F.col("airings").cast("double").alias("weight"))
-    ranks = G.pagerank(nodes, edges, damping)
+    ranks = G.pagerank(nodes, edges, damping, accuracy)
     return ranks.select(F.col("node").alias("theme"), F.col("rank").alias("rank_score"))
+
+
+def comparable_theme_rank(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`theme_rank` to within a ten-millionth of each score, in fewer iterations."""
+    return theme_rank(spark, root, accuracy=1e-7)

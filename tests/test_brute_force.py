@@ -154,6 +154,8 @@ def test_theme_rank_matches_dense_power_iteration(spark, small_dir, broadcast_ro
     for t in nodes:
         assert got[t] == pytest.approx(r[idx[t]], abs=1e-12)
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
+    rough = {x.theme: x.rank_score for x in themes.comparable_theme_rank(spark, small_dir).collect()}
+    assert rough == pytest.approx({t: r[idx[t]] for t in nodes}, rel=1e-7)
 
 
 def test_approx_distinct_artists_within_five_percent(spark, small_dir, broadcast_rows):

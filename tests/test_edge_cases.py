@@ -236,6 +236,24 @@ def test_pagerank_without_edges_and_with_isolated_nodes(spark):
     assert sum(ranks.values()) == pytest.approx(1.0, abs=1e-12)
 
 
+def test_pagerank_is_as_accurate_as_asked_on_a_slow_graph(spark):
+    """Two far ends of a path exchange rank slowly; the exact ranks come from a linear system."""
+    import numpy as np
+
+    from ondine.operators import graph as G
+    n = 12
+    w = np.zeros((n, n))
+    for i in range(n - 1):
+        w[i, i + 1] = w[i + 1, i] = 1 + 50 * (i % 2)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * w / w.sum(axis=0), np.full(n, 0.15 / n))
+    nodes = spark.range(n).withColumnRenamed("id", "node")
+    edges = spark.createDataFrame([(i, i + 1, float(w[i, i + 1])) for i in range(n - 1)], "src long, dst long, weight double")
+    ranks = {r.node: r.rank for r in G.pagerank(nodes, edges, accuracy=1e-3).collect()}
+    assert ranks == pytest.approx(dict(enumerate(exact)), rel=1e-3)
+    with pytest.raises(RuntimeError):
+        G.pagerank(nodes, edges, max_iter=10)
+
+
 def test_components_of_a_small_graph(spark):
     from ondine.operators import graph as G
     nodes = spark.createDataFrame([(x,) for x in "abcdef"], "node string")
