@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Vectors in a tile and queries in a block, at most.
 TILE_ROWS, BLOCK_ROWS = 4096, 4096
+#: Tiles that one task multiplies with a block, about.
+TASK_TILES = 16
 #: First-step merges per query.
 MERGE_FANOUT = 16
 
@@ -96,10 +98,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return df.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(key)).agg(
             F.collect_list("vec_id").alias(f"{key}_ids"), F.collect_list("vector").alias(f"{key}_vectors"))
 
-    # Every tile meets every block: the query set against all rows, in blocks.
-    work = (packed(vectors, tiles, "tile").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-            .withColumn("block", F.col("block").cast("long"))
-            .join(packed(queries, blocks, "block"), "block")
+    # Every tile meets every block: the query set against all rows, in blocks. The tiles are
+    # dealt to groups, each with its own copy of the blocks, so that a block isn't one task's work.
+    groups = -(-tiles // TASK_TILES)
+    work = (packed(vectors, tiles, "tile").withColumn("group", F.col("tile") % groups)
+            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+            .join(packed(queries, blocks, "block").withColumn(
+                "group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))), ["block", "group"])
             .select("block", "tile_ids", "tile_vectors", "block_ids", "block_vectors"))
     lists = work.mapInPandas(_search(k), "query_id long, top array<struct<lost:long,vec_id:long>>")
 
