@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -138,13 +138,6 @@ def _accepted(records: DataFrame) -> DataFrame:
         F.coalesce("step_id", "start_key").isNotNull(), F.to_json(F.struct("station_id", "step_id", "start_key"))))
 
 
-def _upsert_stream(agg: DataFrame, out_path: str, key: list[str], checkpoint: str,
-                   trigger: dict | None, part: Column) -> StreamingQuery:
-    def batch(df: DataFrame, _epoch: int) -> None:
-        sinks.upsert_by_key(df.withColumn("snapshot_date", part), out_path, key)
-    return _start(agg, batch, checkpoint, trigger, mode="update")
-
-
 def _window_stream(records: DataFrame, report: Callable[[DataFrame], DataFrame], window: str,
                    key: list[str], out_path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     """Keep ``report`` up to date per event-time window (of a day at most), late records included.
@@ -244,25 +237,27 @@ def cycle_report_stream(responses: DataFrame, out_path: str, checkpoint: str,
                         trigger: dict | None = None):
     """Per-cycle collector counters maintained as response files land.
 
-    Each response contributes one small struct (station, poll instant, kept steps,
-    counted request), computed inside the row; the cycle's state is the set of those
-    structs, so a response landed twice counts once and every counter derives from the
-    set. State is one row per cycle (about 40 entries each).
+    Each response is kept once, by station and poll instant, as a small row in
+    ``<out_path>_responses``. A micro-batch counts those cycles again that it has new
+    responses of, so a response may land twice or at any time later, and no state grows.
     """
-    per = CO.with_triage(responses).withColumn("_docs", CO.kept_step_count())
-    seen = F.collect_set(F.struct("station_id", "polled_at", F.col("_docs").alias("docs"),
-                                  F.col("counted_request").alias("req"))).alias("_s")
-    agg = per.groupBy("cycle_id").agg(seen).select(
-        "cycle_id",
-        F.size("_s").cast("bigint").alias("stations_polled"),
-        F.size(F.array_distinct(F.transform(F.filter("_s", lambda x: x["docs"] > 0),
-                                            lambda x: x["station_id"]))).cast("bigint")
-        .alias("stations_with_docs"),
-        F.aggregate("_s", F.lit(0).cast("bigint"), lambda acc, x: acc + x["docs"])
-        .alias("documents"),
-        F.size(F.filter("_s", lambda x: x["req"])).cast("bigint").alias("requests"))
-    # Partitions of 288 cycles, a day of them: a batch rewrites only those that it touches.
-    return _upsert_stream(agg, out_path, ["cycle_id"], checkpoint, trigger, F.expr("cycle_id div 288"))
+    def batch(df: DataFrame, _epoch: int) -> None:
+        spark = df.sparkSession
+        # Partitions of 288 cycles, a day of them: a batch rewrites only those that it touches.
+        seen = CO.with_triage(df).select(
+            "cycle_id", "station_id", "polled_at", CO.kept_step_count().cast("bigint").alias("docs"), "counted_request",
+            F.expr("cycle_id div 288").alias("snapshot_date")).persist()
+        sinks.append_new(seen, f"{out_path}_responses", ["station_id", "polled_at"])
+        if not seen.isEmpty():
+            whole = spark.read.parquet(f"{out_path}_responses").join(
+                seen.select("snapshot_date", "cycle_id").distinct(), ["snapshot_date", "cycle_id"], "left_semi")
+            sinks.upsert_by_key(whole.groupBy("snapshot_date", "cycle_id").agg(
+                F.count(F.lit(1)).alias("stations_polled"),
+                F.count_distinct(F.when(F.col("docs") > 0, F.col("station_id"))).alias("stations_with_docs"),
+                F.sum("docs").alias("documents"), F.count_if("counted_request").alias("requests")), out_path, ["cycle_id"])
+        seen.unpersist()
+
+    return _start(responses, batch, checkpoint, trigger)
 
 
 def dedup_airings_stream(records: DataFrame, out_path: str, checkpoint: str,
