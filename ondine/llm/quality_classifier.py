@@ -21,8 +21,11 @@ from ondine.llm.samples import labelled_sample
 WIDTH, FILTERS, HIDDEN = 4, 16, 16
 #: A chunk is two neighbouring blocks of this many bytes; the next starts one block later.
 BLOCK = 128
-#: Labelled texts of either class for fitting, about, and chunks taken from each of them.
-FIT_TEXTS, FIT_CHUNKS = 1500, 6
+#: Labelled texts of either class for fitting, about, and chunks known of each of them: all of a
+#: text up to 8 KB, and as many spread over a longer one (up to 50 MB in all).
+FIT_TEXTS, FIT_CHUNKS = 1500, 64
+#: Chunks of a text that one step of the fitting looks at, drawn anew each time.
+STEP_CHUNKS = 6
 EPOCHS, BATCH, RATE = 14, 48, 0.01
 
 
@@ -72,7 +75,7 @@ def score_texts(net: Network, texts: list[str]) -> np.ndarray:
 
 
 def _train(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> Network:
-    """Fit by Adam. ``chunks``: texts x FIT_CHUNKS x bytes, of which ``counts`` are in use."""
+    """Fit by Adam. ``chunks``: texts x FIT_CHUNKS x bytes, of which the first ``counts`` are in use."""
     rng = np.random.default_rng(0)
     shapes = [(WIDTH, 256, FILTERS), (FILTERS,), (FILTERS, HIDDEN), (HIDDEN,), (HIDDEN,), ()]
     scales = [0.3, 0.0, FILTERS ** -0.5, 0.0, HIDDEN ** -0.5, 0.0]
@@ -83,11 +86,13 @@ def _train(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> Networ
     order = np.concatenate([rng.permutation(len(chunks)) for _ in range(steps * BATCH // len(chunks) + 1)])
     for step in range(steps):
         rows = order[step * BATCH:(step + 1) * BATCH]
-        net, data, used = Network(*values), chunks[rows], in_use[rows][..., None]
+        drawn = np.where(in_use[rows], rng.random((len(rows), chunks.shape[1])), 1).argsort(axis=1)[:, :STEP_CHUNKS]
+        net, data, number = Network(*values), chunks[rows[:, None], drawn], np.minimum(counts[rows], STEP_CHUNKS)
+        used = (np.arange(drawn.shape[1]) < number[:, None])[..., None]
         answers = _answers(net.filters, data)
         place = answers.argmax(axis=2)
         highest = np.take_along_axis(answers, place[:, :, None], axis=2)[:, :, 0] + net.bias
-        share = used / counts[rows][:, None, None]
+        share = used / number[:, None, None]
         pooled = (np.maximum(highest, 0) * share).sum(axis=1)
         hidden, chance = _combine(net, pooled)
         error = (chance - labels[rows]) / len(rows)
@@ -125,7 +130,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Network | None:
     """Fit on the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``) marks.
 
     A label is 1 for good and 0 for bad. About ``FIT_TEXTS`` texts of either class are used,
-    and ``FIT_CHUNKS`` chunks spread over each; which ones depends on the ids only. Null texts
+    and up to ``FIT_CHUNKS`` chunks of each; which ones depends on the ids only. Null texts
     are left out. The scores keep to the classes' shares among all labels, also where one class
     was sampled more thinly. Without texts of both classes, the result is None.
     """
